@@ -138,16 +138,23 @@ def tumbling_author_chars(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def author_minute_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Messages and characters per account and UTC minute; null text counts 0 characters."""
-    p = posts(spark, base_dir)
-    return p.groupBy(msg.minute_start().alias("minute_start"), F.col("user.id").alias("user_id")).agg(
+    return author_minute_counts_of(posts(spark, base_dir))
+
+
+def author_minute_counts_of(p: DataFrame) -> DataFrame:
+    counts = p.groupBy(msg.minute_window(), F.col("user.id").alias("user_id")).agg(
         F.count(F.lit(1)).alias("messages"),
         F.coalesce(F.sum(F.length("text")), F.lit(0)).cast("bigint").alias("chars"),
     )
+    return counts.select(F.col("_w.start").alias("minute_start"), "user_id", "messages", "chars")
 
 
 def author_posting_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per account: messages, characters, first and last posting time."""
-    p = posts(spark, base_dir)
+    return author_posting_totals_of(posts(spark, base_dir))
+
+
+def author_posting_totals_of(p: DataFrame) -> DataFrame:
     return p.groupBy(F.col("user.id").alias("user_id")).agg(
         F.count(F.lit(1)).alias("messages"),
         F.coalesce(F.sum(F.length("text")), F.lit(0)).cast("bigint").alias("chars"),
@@ -175,24 +182,37 @@ def deduplicated_posts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def late_post_report(spark: SparkSession, base_dir: str, max_delay_seconds: float = 60.0) -> DataFrame:
     """Deliveries more than ``max_delay_seconds`` after posting, with the delay in seconds."""
-    p = posts(spark, base_dir)
+    return late_posts_of(posts(spark, base_dir), max_delay_seconds)
+
+
+def late_posts_of(p: DataFrame, max_delay_seconds: float = 60.0) -> DataFrame:
     late = p.select("msg_id", "created_at", "received_at", msg.delay_seconds().alias("delay_seconds"))
     return late.where(F.col("delay_seconds") > F.lit(float(max_delay_seconds)))
 
 
 def term_hits_per_minute(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per UTC minute and tracked keyword, the messages mentioning it (once per message)."""
-    keywords = msg.load_keywords(spark, base_dir)
-    p = posts(spark, base_dir)
-    hits = p.select(msg.minute_start().alias("minute_start"), F.explode(matched_keywords("text", keywords)).alias("term"))
-    return hits.groupBy("minute_start", "term").agg(F.count(F.lit(1)).alias("hits"))
+    return term_hits_of(posts(spark, base_dir), msg.load_keywords(spark, base_dir))
+
+
+def term_hits_of(p: DataFrame, keywords: list[str]) -> DataFrame:
+    hits = p.select("created_at", F.explode(matched_keywords("text", keywords)).alias("term"))
+    counts = hits.groupBy(msg.minute_window(), "term").agg(F.count(F.lit(1)).alias("hits"))
+    return counts.select(F.col("_w.start").alias("minute_start"), "term", "hits")
 
 
 def hashtag_trends(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
     """The ``k`` most used hashtags in each 5-minute tumbling window."""
-    p = posts(spark, base_dir)
-    tags = p.select(F.window("created_at", "5 minutes").start.alias("window_start"), F.explode(hashtags("text")).alias("tag"))
-    counts = tags.groupBy("window_start", "tag").agg(F.count(F.lit(1)).alias("n"))
+    return top_hashtags(hashtag_counts_of(posts(spark, base_dir)), k)
+
+
+def hashtag_counts_of(p: DataFrame) -> DataFrame:
+    tags = p.select("created_at", F.explode(hashtags("text")).alias("tag"))
+    counts = tags.groupBy(F.window("created_at", "5 minutes").alias("_w"), "tag").agg(F.count(F.lit(1)).alias("n"))
+    return counts.select(F.col("_w.start").alias("window_start"), "tag", "n")
+
+
+def top_hashtags(counts: DataFrame, k: int = 10) -> DataFrame:
     return ranking.top_k_per_group(counts, "window_start", k, desc=["n"], asc=["tag"]).select(
         "window_start", "rank", "tag", "n"
     )
@@ -200,22 +220,32 @@ def hashtag_trends(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame
 
 def mention_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per account and mentioned handle, the messages naming it (once per message)."""
-    p = posts(spark, base_dir)
+    return mention_counts_of(posts(spark, base_dir))
+
+
+def mention_counts_of(p: DataFrame) -> DataFrame:
     handles = p.select(F.col("user.id").alias("user_id"), F.explode(mentions("text")).alias("handle"))
     return handles.groupBy("user_id", "handle").agg(F.count(F.lit(1)).alias("n"))
 
 
 def approx_distinct_authors_per_minute(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per UTC minute, a Theta-sketch count of distinct accounts (exact below 16,384)."""
-    p = posts(spark, base_dir)
-    return p.groupBy(msg.minute_start().alias("minute_start")).agg(
+    return distinct_authors_of(posts(spark, base_dir))
+
+
+def distinct_authors_of(p: DataFrame) -> DataFrame:
+    counts = p.groupBy(msg.minute_window()).agg(
         sketches.distinct_estimate(F.col("user.id"), 14).cast("bigint").alias("authors")
     )
+    return counts.select(F.col("_w.start").alias("minute_start"), "authors")
 
 
 def stream_word_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Occurrences of each lower-cased, white-space-separated word over all messages."""
-    p = posts(spark, base_dir)
+    return word_counts_of(posts(spark, base_dir))
+
+
+def word_counts_of(p: DataFrame) -> DataFrame:
     words = p.select(F.explode(white_space_words("text")).alias("word"))
     return words.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
 
@@ -235,11 +265,12 @@ def arrival_delay_percentiles(spark: SparkSession, base_dir: str, accuracy: int
     ``percentile_approx`` keeps a mergeable quantile summary per task; each value is an
     actual delay whose rank is within ``n / accuracy`` of the exact rank.
     """
-    p = posts(spark, base_dir)
+    return delay_percentiles_of(posts(spark, base_dir), accuracy)
+
+
+def delay_percentiles_of(p: DataFrame, accuracy: int = 1000) -> DataFrame:
     q = F.percentile_approx(msg.delay_seconds(), [0.5, 0.95, 0.99], accuracy)
-    agg = p.groupBy(msg.minute_start().alias("minute_start")).agg(
-        F.count(F.lit(1)).alias("rows"), q.alias("_q")
-    )
+    agg = p.groupBy(msg.minute_window()).agg(F.count(F.lit(1)).alias("rows"), q.alias("_q"))
     return agg.select(
-        "minute_start", "rows", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p95"), F.col("_q")[2].alias("p99")
+        F.col("_w.start").alias("minute_start"), "rows", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p95"), F.col("_q")[2].alias("p99")
     )

@@ -170,6 +170,11 @@ def minute_start(ts: str | Column = "created_at") -> Column:
     return F.window(c, "1 minute").start
 
 
+def minute_window(ts: str = "created_at") -> Column:
+    """The UTC-minute tumbling window of ``ts`` as grouping column ``_w`` (keeps stream watermarks)."""
+    return F.window(ts, "1 minute").alias("_w")
+
+
 def delay_seconds() -> Column:
     """``received_at - created_at`` in seconds, with microsecond precision."""
     return (F.unix_micros("received_at") - F.unix_micros("created_at")) / F.lit(1_000_000.0)
