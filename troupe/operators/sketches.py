@@ -12,6 +12,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from troupe.session import ensure_checkpoint_dir
+
 
 def distinct_estimate(col: str | Column, lg_nominal_entries: int = 16) -> Column:
     """Aggregate: number of distinct values from a Theta sketch.
@@ -26,36 +28,52 @@ def distinct_estimate(col: str | Column, lg_nominal_entries: int = 16) -> Column
 
 def frequent_items(
     df: DataFrame, item: str, counters: int = 20000, out: str = "n_estimate"
-) -> DataFrame:
-    """Misra-Gries summary of ``item``: ``item, n_estimate`` for at most ``counters`` items.
+) -> tuple[DataFrame, int]:
+    """Misra-Gries summary of ``item``: (``item, n_estimate`` rows, total number of items).
 
     Every task counts its own items, keeps the ``counters`` largest and subtracts the
-    next-largest count (a mergeable Misra-Gries summary). The summaries are summed per
-    item with a shuffle of at most ``counters`` rows per task, and pruned once more the
-    same way. Each estimate is a lower bound of the true count and falls short of it by at
-    most ``total / (counters + 1)``; items missing from the result have true counts of at
-    most that bound.
+    next-largest count (a mergeable Misra-Gries summary); it also reports how many items
+    it saw. The summaries are summed per item with a shuffle of at most ``counters`` rows
+    per task, stored with ``checkpoint()`` (their size is bounded by ``counters`` times the
+    number of tasks), and pruned once more the same way. Each estimate is a lower bound of
+    the true count and falls short of it by at most ``total / (counters + 1)``; items
+    missing from the result have true counts of at most that bound.
     """
 
     def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts: pd.Series | None = None
+        counts = pd.Series(dtype="int64")
+        pending: list[pd.Series] = []
+        pending_rows = 0
+        seen = 0
+
+        def fold(counts: pd.Series, pending: list[pd.Series]) -> pd.Series:
+            vc = pd.concat(pending, ignore_index=True).value_counts()
+            merged = vc if counts.empty else pd.concat([counts, vc]).groupby(level=0, sort=False).sum()
+            return _prune(merged, counters)
+
         for batch in batches:
-            vc = batch[item].value_counts()
-            counts = vc if counts is None else counts.add(vc, fill_value=0)
-            if len(counts) > 4 * counters:
-                counts = _prune(counts, counters)
-        if counts is not None and len(counts):
-            pruned = _prune(counts, counters)
-            yield pd.DataFrame({item: pruned.index.astype(object), "_n": pruned.values.astype("int64")})
-
-    partial = df.select(item).where(F.col(item).isNotNull()).mapInPandas(
-        summarize, f"{item} string, _n long"
-    )
-    merged = partial.groupBy(item).agg(F.sum("_n").alias("_n"))
+            values = batch[item].dropna()
+            seen += len(values)
+            pending.append(values)
+            pending_rows += len(values)
+            if pending_rows >= 1_000_000:
+                counts, pending, pending_rows = fold(counts, pending), [], 0
+        if pending:
+            counts = fold(counts, pending)
+        if len(counts):
+            yield pd.DataFrame({item: counts.index.astype(object), "_n": counts.values.astype("int64")})
+        yield pd.DataFrame({item: [None], "_n": [seen]})
+
+    ensure_checkpoint_dir(df.sparkSession)
+    partial = df.select(item).mapInPandas(summarize, f"{item} string, _n long")
+    merged = partial.groupBy(item).agg(F.sum("_n").alias("_n")).checkpoint()
+    total = merged.where(F.col(item).isNull()).select(F.coalesce(F.sum("_n"), F.lit(0))).first()[0]
+    summary = merged.where(F.col(item).isNotNull())
     # Second prune: subtract the (counters + 1)-th largest merged count, keep positives.
-    cutoff = merged.select(F.col("_n")).orderBy(F.col("_n").desc()).offset(counters).limit(1)
-    threshold = F.coalesce(cutoff.select(F.max("_n")).scalar(), F.lit(0))
-    return merged.select(item, (F.col("_n") - threshold).alias(out)).where(F.col(out) > 0)
+    cutoff = summary.select("_n").orderBy(F.col("_n").desc()).offset(counters).limit(1).collect()
+    threshold = cutoff[0][0] if cutoff else 0
+    result = summary.select(item, (F.col("_n") - F.lit(threshold)).alias(out)).where(F.col(out) > 0)
+    return result, int(total)
 
 
 def _prune(counts: pd.Series, counters: int) -> pd.Series:

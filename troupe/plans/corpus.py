@@ -201,9 +201,8 @@ def approx_heavy_words(spark: SparkSession, base_dir: str, share: float = 0.001,
     ``total / (counters + 1)`` (1/20,001 of the tokens by default).
     """
     toks = book_lines(spark, base_dir).select(F.explode(space_tokens("value")).alias("word"))
-    total = toks.select(F.count(F.lit(1))).scalar()
-    summary = sketches.frequent_items(toks, "word", counters)
-    slack = total / F.lit(counters + 1)
-    return summary.where(F.col("n_estimate") >= F.lit(share) * total - slack).select(
+    summary, total = sketches.frequent_items(toks, "word", counters)
+    floor = share * total - total / (counters + 1)
+    return summary.where(F.col("n_estimate") >= F.lit(floor)).select(
         "word", F.col("n_estimate").cast("bigint").alias("n_estimate")
     )
