@@ -18,7 +18,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from troupe.plans import catalog, corpus, feed, graph, quality, roster
+from troupe.plans import catalog, corpus, feed, graph, language, quality, roster
 from troupe.session import JOB_SETTINGS, scratch_path
 from troupe.sources.tables import read_table
 from troupe.streaming import jobs as stream_jobs
@@ -75,6 +75,7 @@ WRITERS: dict[str, Callable[[SparkSession, str, str], None]] = {
     "roster_parse": roster.write_roster,
     "most_prolific": roster.write_most_prolific,
     "catalog_validation": quality.write_catalog_validation,
+    "post_language_classifier": language.write_language_labels,
 }
 
 STREAMS = (
