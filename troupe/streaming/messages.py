@@ -110,23 +110,41 @@ def window_scores(
     length_us, slide_us = _micros(_seconds(length)), _micros(_seconds(slide))
     if length_us % slide_us:
         raise ValueError("window length must be a multiple of the slide")
-    per_window = length_us // slide_us
-    pane = F.floor(F.unix_micros("created_at") / F.lit(slide_us)).cast("long")
-    panes = texts.groupBy(pane.alias("_pane"), key).agg(
+    panes = texts.groupBy(_pane(slide_us).alias("_pane"), key).agg(
         F.count(F.lit(1)).alias("_n"), F.sum("chars").alias("_chars")
     )
-    spread = panes.select(
-        F.explode(F.sequence(F.col("_pane") - (per_window - 1), F.col("_pane"))).alias("_w"), key, "_n", "_chars"
-    )
-    windows = spread.groupBy("_w", key).agg(F.sum("_n").alias("n"), F.sum("_chars").alias("_chars"))
-    start_us = F.col("_w") * F.lit(slide_us)
+    spread = _spread(panes, length_us, slide_us, [key, "_n", "_chars"])
+    windows = spread.groupBy("window_start", key).agg(F.sum("_n").alias("n"), F.sum("_chars").alias("_chars"))
     return windows.select(
-        F.timestamp_micros(start_us).alias("window_start"),
-        F.timestamp_micros(start_us + F.lit(length_us)).alias("window_end"),
-        key, "n", (F.col("_chars") + F.col("n") - 1).alias("score"),
+        "window_start", _window_end(length_us), key, "n", (F.col("_chars") + F.col("n") - 1).alias("score"),
+    )
+
+
+def _pane(slide_us: int) -> Column:
+    """Index of the slide-sized pane holding ``created_at`` (exact integer arithmetic)."""
+    micros = F.unix_micros("created_at")
+    return ((micros - F.pmod(micros, F.lit(slide_us))) / F.lit(slide_us)).cast("long")
+
+
+def _spread(panes: DataFrame, length_us: int, slide_us: int, cols: list[str]) -> DataFrame:
+    """Copy each pane row to every window covering it, hash-partitioned by window start.
+
+    Rows of one window from different panes sit in different partitions, so a map-side
+    partial sum would merge nothing; one exchange on ``window_start`` instead serves both
+    the per-window sums and any later ranking within windows.
+    """
+    per_window = length_us // slide_us
+    first = F.col("_pane") - F.lit(per_window - 1)
+    spread = panes.select(F.explode(F.sequence(first, F.col("_pane"))).alias("_w"), *cols)
+    return spread.select(F.timestamp_micros(F.col("_w") * F.lit(slide_us)).alias("window_start"), *cols).repartition(
+        "window_start"
     )
 
 
+def _window_end(length_us: int) -> Column:
+    return F.timestamp_micros(F.unix_micros("window_start") + F.lit(length_us)).alias("window_end")
+
+
 def window_texts(texts: DataFrame, key: str = "author", length: str = "30 seconds", slide: str = "2 seconds") -> DataFrame:
     """Per window and key, the texts ordered by (created_at, msg_id, received_at), joined by spaces.
 
@@ -143,23 +161,15 @@ def window_texts(texts: DataFrame, key: str = "author", length: str = "30 second
             F.array_join(F.transform("_items", lambda i: i["text"]), " ").alias("text"),
         )
     length_us, slide_us = _micros(_seconds(length)), _micros(_seconds(slide))
-    per_window = length_us // slide_us
-    pane = F.floor(F.unix_micros("created_at") / F.lit(slide_us)).cast("long")
-    panes = texts.groupBy(pane.alias("_pane"), key).agg(
+    panes = texts.groupBy(_pane(slide_us).alias("_pane"), key).agg(
         F.transform(F.array_sort(F.collect_list(order_item)), lambda i: i["text"]).alias("_texts")
     )
-    spread = panes.select(
-        F.explode(F.sequence(F.col("_pane") - (per_window - 1), F.col("_pane"))).alias("_w"),
-        key, "_pane", "_texts",
-    )
-    windows = spread.groupBy("_w", key).agg(
+    spread = _spread(panes, length_us, slide_us, [key, "_pane", "_texts"])
+    windows = spread.groupBy("window_start", key).agg(
         F.array_sort(F.collect_list(F.struct("_pane", "_texts"))).alias("_parts")
     )
-    start_us = F.col("_w") * F.lit(slide_us)
     return windows.select(
-        F.timestamp_micros(start_us).alias("window_start"),
-        F.timestamp_micros(start_us + F.lit(length_us)).alias("window_end"),
-        key,
+        "window_start", _window_end(length_us), key,
         F.array_join(F.flatten(F.transform("_parts", lambda p: p["_texts"])), " ").alias("text"),
     )
 
