@@ -13,8 +13,6 @@ from pyspark.sql import functions as F
 
 # Java regex for runs of Unicode white space (the White_Space property under (?U)).
 WHITE_SPACE_RUN = r"(?U)\s+"
-# Leading or trailing characters that are neither Unicode letters nor decimal digits.
-EDGE_NON_WORD = r"^[^\p{L}\p{Nd}]+|[^\p{L}\p{Nd}]+$"
 # '#' or '@' followed by the longest run of Unicode letters, decimal digits and '_'.
 HASHTAG = r"#([\p{L}\p{Nd}_]+)"
 MENTION = r"@([\p{L}\p{Nd}_]+)"
@@ -33,15 +31,19 @@ def space_tokens(text: str | Column) -> Column:
     return F.filter(F.split(_col(text), " "), lambda t: t != F.lit(""))
 
 
+# A word: within one white-space-free piece, the span from its first to its last Unicode
+# letter or decimal digit (edge punctuation falls outside; inner punctuation stays).
+NORMALIZED_WORD = r"(?U)[\p{L}\p{Nd}](?:\S*[\p{L}\p{Nd}])?"
+
+
 def normalized_words(text: str | Column) -> Column:
     """Lower-cased words split at runs of Unicode white space, edge punctuation removed.
 
     Lower-casing uses full Unicode case mapping; inner punctuation such as an apostrophe
-    stays; pieces left empty are dropped.
+    stays; pieces with no letter or digit give no word. One regular-expression scan per
+    line finds every word, so no per-piece function runs.
     """
-    pieces = F.split(F.lower(_col(text)), WHITE_SPACE_RUN)
-    stripped = F.transform(pieces, lambda p: F.regexp_replace(p, EDGE_NON_WORD, ""))
-    return F.filter(stripped, lambda w: w != F.lit(""))
+    return F.regexp_extract_all(F.lower(_col(text)), F.lit(NORMALIZED_WORD), 0)
 
 
 def white_space_words(text: str | Column) -> Column:
