@@ -20,7 +20,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from troupe.plans import catalog, corpus, feed, graph, language, quality, roster
 from troupe.session import JOB_SETTINGS, scratch_path
-from troupe.sources.tables import read_table
 from troupe.streaming import jobs as stream_jobs
 from troupe.streaming.messages import load_keywords
 
@@ -52,7 +51,6 @@ RESULTS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "namesake_groups": quality.namesake_groups,
     "cast_size_stats": quality.cast_size_stats,
     "duplicate_work_titles": quality.duplicate_work_titles,
-    "word_frequencies": corpus.word_frequencies,
     "book_tokens": corpus.book_tokens,
     "top_words": corpus.top_words,
     "word_frequencies_per_book": corpus.word_frequencies_per_book,
@@ -75,6 +73,7 @@ WRITERS: dict[str, Callable[[SparkSession, str, str], None]] = {
     "roster_parse": roster.write_roster,
     "most_prolific": roster.write_most_prolific,
     "catalog_validation": quality.write_catalog_validation,
+    "word_frequencies": corpus.write_word_frequencies,
     "post_language_classifier": language.write_language_labels,
 }
 
@@ -137,6 +136,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--trigger", default="available_now")
     parser.add_argument("--terms", help="folder holding track_terms.parquet, for keyword streams")
     parser.add_argument("--keyword", action="append", default=[], help="keyword to track (repeatable)")
+    parser.add_argument("--text-lines", action="store_true", help="read plain text files instead of a table")
     args = parser.parse_args(argv)
 
     builder = SparkSession.builder.appName(f"troupe-{args.job}")
@@ -144,7 +144,9 @@ def main(argv: list[str] | None = None) -> int:
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
     out = args.output.rstrip("/")
-    if args.job in WRITERS:
+    if args.job in ("word_frequencies", "roster_parse") and args.text_lines:
+        WRITERS[args.job](spark, args.input, out, text_lines=True)
+    elif args.job in WRITERS:
         WRITERS[args.job](spark, args.input, out)
     elif args.job in RESULTS:
         RESULTS[args.job](spark, args.input).write.mode("overwrite").parquet(f"{out}/{args.job}")
@@ -158,4 +160,3 @@ def main(argv: list[str] | None = None) -> int:
 if __name__ == "__main__":
     sys.exit(main())
 
-__all__ = ["main", "RESULTS", "WRITERS", "STREAMS", "read_table"]

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from troupe.functions.text import code_points, normalized_words, space_tokens
 from troupe.operators import aggregates, ranking, sketches
+from troupe.sources.files import scan_text
 from troupe.sources.tables import read_table
 
 TOKENS_SQL = """
@@ -101,6 +102,21 @@ def word_frequencies(spark: SparkSession, base_dir: str) -> DataFrame:
     return ranking.sort_desc(word_counts(book_lines(spark, base_dir)), desc=["n"], asc=["word"])
 
 
+def write_word_frequencies(spark: SparkSession, input_path: str, output_dir: str, text_lines: bool = False) -> None:
+    """Job: count tokens and write them sorted by count (descending), then word.
+
+    ``input_path`` is the folder holding the ``book_lines`` table, or with ``text_lines``
+    a text file or folder of text files read one row per line. The sorted result is
+    written as Parquet part files whose order follows the sort.
+    """
+    if text_lines:
+        lines = scan_text(spark, input_path)
+    else:
+        lines = book_lines(spark, input_path)
+    counts = ranking.sort_desc(word_counts(lines), desc=["n"], asc=["word"])
+    counts.write.mode("overwrite").parquet(f"{output_dir.rstrip('/')}/word_frequencies")
+
+
 def top_words(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
     """The ``k`` most frequent tokens: ``rank, word, n``."""
     counts = word_counts(book_lines(spark, base_dir))
