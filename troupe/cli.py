@@ -18,7 +18,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from troupe.plans import catalog, corpus, feed, graph, language, quality, roster
+from troupe.plans import catalog, corpus, feed, graph, language, quality, roster, topics
 from troupe.session import JOB_SETTINGS, scratch_path
 from troupe.streaming import jobs as stream_jobs
 from troupe.streaming.messages import load_keywords
@@ -64,6 +64,8 @@ RESULTS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "costar_components": graph.costar_components,
     "separation_from_person": graph.separation_from_person,
     "similar_casts": graph.similar_casts,
+    "post_topic_clusters": topics.post_topic_clusters,
+    "word_vectors": topics.word_vectors,
 }
 
 # Batch jobs with side outputs: name -> function of (spark, input folder, output folder).
