@@ -120,3 +120,18 @@ def test_minute_aggregate_and_late_split(spark, feed_files):
     _same(jobs.read_batches(spark, f"{out2}/quarantine"), feed.late_post_report(spark, base))
     total = jobs.read_batches(spark, f"{out2}/posts").count() + jobs.read_batches(spark, f"{out2}/quarantine").count()
     assert total == feed.posts(spark, base).count()
+
+
+def test_first_posts_and_sessions_streams(spark, feed_files):
+    base, chunks = feed_files
+    src = _feed_dir(spark, chunks, 4)
+    out, ckpt = tempfile.mkdtemp(prefix="troupe-out-"), tempfile.mkdtemp(prefix="troupe-ck-")
+    jobs.run_first_posts(spark, src, out, ckpt, max_files_per_trigger=1).awaitTermination()
+    latest = jobs.read_latest(spark, out, ["user_id"])
+    _same(feed.new_authors_from_first_posts(latest), feed.new_authors_per_minute(spark, base))
+    out2, ckpt2 = tempfile.mkdtemp(prefix="troupe-out-"), tempfile.mkdtemp(prefix="troupe-ck-")
+    jobs.run_author_sessions(spark, src, out2, ckpt2, max_files_per_trigger=1).awaitTermination()
+    streamed = jobs.read_batches(spark, out2)
+    batch = feed.author_sessions(spark, base)
+    assert streamed.count() > 0.5 * batch.count()
+    _same(streamed, batch.join(streamed.select("user_id", "session_start"), ["user_id", "session_start"], "left_semi"))

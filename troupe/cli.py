@@ -84,7 +84,7 @@ STREAMS = (
     "late_post_report", "stream_word_counts", "author_posting_totals", "author_window_chars",
     "author_window_message_count", "author_window_text", "tumbling_author_chars", "account_activity",
     "term_hits_per_minute", "hashtag_trends", "approx_distinct_authors_per_minute",
-    "arrival_delay_percentiles", "author_minute_counts",
+    "arrival_delay_percentiles", "author_minute_counts", "new_authors_per_minute", "author_sessions",
 )
 
 
@@ -114,6 +114,10 @@ def run_stream(spark: SparkSession, name: str, source: str, output: str, checkpo
         return [stream_jobs.run_window_scores(spark, source, output, checkpoint, key="user_id", **kw)]
     if name == "tumbling_author_chars":
         return [stream_jobs.run_window_scores(spark, source, output, checkpoint, slide=None, **kw)]
+    if name == "new_authors_per_minute":
+        return [stream_jobs.run_first_posts(spark, source, output, checkpoint, **kw)]
+    if name == "author_sessions":
+        return [stream_jobs.run_author_sessions(spark, source, output, checkpoint, **kw)]
     if name == "author_window_text":
         return [stream_jobs.run_window_texts(spark, source, output, checkpoint, **kw)]
     builds = {

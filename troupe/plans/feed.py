@@ -252,8 +252,16 @@ def word_counts_of(p: DataFrame) -> DataFrame:
 
 def new_authors_per_minute(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per UTC minute, accounts whose earliest message falls in it."""
-    p = posts(spark, base_dir)
-    first = p.groupBy(F.col("user.id").alias("user_id")).agg(F.min("created_at").alias("first_at"))
+    return new_authors_from_first_posts(first_posts_of(posts(spark, base_dir)))
+
+
+def first_posts_of(p: DataFrame) -> DataFrame:
+    """Each account's earliest posting time: ``user_id, first_at``."""
+    return p.groupBy(F.col("user.id").alias("user_id")).agg(F.min("created_at").alias("first_at"))
+
+
+def new_authors_from_first_posts(first: DataFrame) -> DataFrame:
+    """Accounts counted in the UTC minute of their first post: ``minute_start, new_authors``."""
     return first.groupBy(msg.minute_start("first_at").alias("minute_start")).agg(
         F.count(F.lit(1)).alias("new_authors")
     )

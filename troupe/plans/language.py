@@ -44,26 +44,37 @@ def held_out(msg_id: str = "msg_id", fraction: float = 0.2, seed: int = 7) -> Co
     return bucket < F.lit(int(fraction * 1_000_000))
 
 
-def language_pipeline(num_features: int = 1 << 18) -> Pipeline:
+def language_pipeline(num_features: int = 1 << 16) -> Pipeline:
     index = StringIndexer(inputCol="lang", outputCol="label", stringOrderType="alphabetAsc").setHandleInvalid("skip")
     features = HashingTF(inputCol="grams", outputCol="features", numFeatures=num_features)
     model = NaiveBayes(modelType="multinomial", smoothing=0.5, featuresCol="features", labelCol="label")
     return Pipeline(stages=[index, features, model])
 
 
-def train(spark: SparkSession, base_dir: str, fraction: float = 0.2) -> tuple[PipelineModel, float]:
-    """Fit on the labelled messages outside the held-out fifth; return the model and held-out accuracy."""
+def fit(spark: SparkSession, base_dir: str, fraction: float = 0.2) -> PipelineModel:
+    """Fit on the labelled messages outside the held-out fraction."""
     labelled = messages(spark, base_dir).where(F.col("lang").isin(*LANGUAGES))
     # Fitting reads the training rows several times (label index, then the model); keep them
     # in executor memory, spilling to disk, only while fitting.
     training = labelled.where(~held_out(fraction=fraction)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        model = language_pipeline().fit(training)
+        return language_pipeline().fit(training)
     finally:
         training.unpersist()
+
+
+def heldout_accuracy(model: PipelineModel, spark: SparkSession, base_dir: str, fraction: float = 0.2) -> float:
+    """Share of held-out labelled messages whose predicted language equals their label."""
+    labelled = messages(spark, base_dir).where(F.col("lang").isin(*LANGUAGES))
     scored = model.transform(labelled.where(held_out(fraction=fraction)))
     acc = scored.agg(F.avg((F.col("prediction") == F.col("label")).cast("double"))).first()[0]
-    return model, float(acc or 0.0)
+    return float(acc or 0.0)
+
+
+def train(spark: SparkSession, base_dir: str, fraction: float = 0.2) -> tuple[PipelineModel, float]:
+    """Fit, then measure accuracy on the held-out fraction: (model, accuracy)."""
+    model = fit(spark, base_dir, fraction)
+    return model, heldout_accuracy(model, spark, base_dir, fraction)
 
 
 def predict(model: PipelineModel, rows: DataFrame) -> DataFrame:
@@ -76,7 +87,7 @@ def predict(model: PipelineModel, rows: DataFrame) -> DataFrame:
 
 def post_language_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
     """Predicted language of every message with text, including those without a label."""
-    model, _ = train(spark, base_dir)
+    model = fit(spark, base_dir)
     return predict(model, messages(spark, base_dir))
 
 

@@ -232,3 +232,37 @@ def run_minute_aggregate(
     """
     stream = read_posts_stream(spark, source, max_files_per_trigger).withWatermark("created_at", delay)
     return write_batches(build(stream), output, checkpoint, trigger, "append", finalize)
+
+
+def run_first_posts(
+    spark: SparkSession, source: str, output: str, checkpoint: str, trigger: str = "available_now",
+    max_files_per_trigger: int | None = None,
+) -> StreamingQuery:
+    """Each account's earliest posting time, kept in checkpointed state.
+
+    Each batch records the accounts whose earliest time changed (late rows can move it
+    earlier); ``feed.new_authors_from_first_posts(read_latest(spark, output, ["user_id"]))``
+    gives the new accounts per minute at any point.
+    """
+    stream = read_posts_stream(spark, source, max_files_per_trigger)
+    return write_batches(feed.first_posts_of(stream), output, checkpoint, trigger, "update")
+
+
+def run_author_sessions(
+    spark: SparkSession, source: str, output: str, checkpoint: str, gap: str = "30 seconds",
+    delay: str = "30 minutes", trigger: str = "available_now", max_files_per_trigger: int | None = None,
+) -> StreamingQuery:
+    """Per account, sessions closed by ``gap`` of silence, written once each session is final.
+
+    Spark's ``session_window`` merges a row into the open session when it comes less than
+    ``gap`` after the session's last row; sessions are emitted in append mode once the
+    watermark (``delay`` behind the latest posting time) passes their end.
+    """
+    stream = read_posts_stream(spark, source, max_files_per_trigger).withWatermark("created_at", delay)
+    sessions = stream.groupBy(F.session_window("created_at", gap).alias("s"), F.col("user.id").alias("user_id")).agg(
+        F.count(F.lit(1)).alias("messages")
+    )
+    shaped = sessions.select(
+        "user_id", F.col("s.start").alias("session_start"), F.col("s.end").alias("session_end"), "messages"
+    )
+    return write_batches(shaped, output, checkpoint, trigger, "append")
