@@ -37,11 +37,12 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make ``checkpoint()`` use the configured root; set a local one only when none is named."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = tempfile.mkdtemp(prefix="troupe-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", root)
+    """Point ``Dataset.checkpoint()`` at the folder named by ``spark.checkpoint.dir``.
+
+    The folder must be shared storage that every executor reaches; a job that cuts lineage
+    fails early when none is named rather than writing to a machine-local folder.
+    """
+    root = checkpoint_root(spark)
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
     return root
@@ -62,5 +63,8 @@ def local_session(cores: int | str = "*", app: str = "troupe", shuffle_partition
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
+    if not spark.conf.get("spark.checkpoint.dir", None) and not spark.sparkContext.getCheckpointDir():
+        # A single machine may keep checkpoints in a local folder; clusters name shared storage.
+        spark.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="troupe-ckpt-"))
     ensure_checkpoint_dir(spark)
     return spark
