@@ -7,6 +7,7 @@ them calls Python per row.
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -48,7 +49,7 @@ def normalized_words(text: str | Column) -> Column:
 
 def white_space_words(text: str | Column) -> Column:
     """Lower-cased pieces split at runs of Unicode white space; punctuation stays."""
-    return F.filter(F.split(F.lower(_col(text)), WHITE_SPACE_RUN), lambda w: w != F.lit(""))
+    return F.regexp_extract_all(F.lower(_col(text)), F.lit(r"(?U)\S+"), 0)
 
 
 def hashtags(text: str | Column) -> Column:
@@ -92,13 +93,26 @@ def keyword_array(keywords: Iterable[str]) -> Column:
     return F.array_distinct(F.array(*[F.lower(F.lit(k)) for k in words]))
 
 
+# Keyword lists up to this size become plain AND/OR chains of ``contains`` (compiled with
+# the rest of the stage); longer lists are tested by one array function instead.
+INLINE_KEYWORDS = 64
+
+
+def _lowered_keywords(keywords: Iterable[str]) -> list[Column]:
+    return [F.lower(F.lit(k)) for k in dict.fromkeys(keywords)]
+
+
 def contains_any(text: str | Column, keywords: Iterable[str]) -> Column:
     """True when the lower-cased text holds at least one keyword; no keywords keeps every row."""
     words = list(keywords)
     if not words:
         return F.lit(True)
     lowered = F.lower(_col(text))
-    return F.coalesce(F.exists(keyword_array(words), lambda k: F.contains(lowered, k)), F.lit(False))
+    if len(words) <= INLINE_KEYWORDS:
+        test = reduce(lambda a, b: a | b, [F.contains(lowered, k) for k in _lowered_keywords(words)])
+    else:
+        test = F.exists(keyword_array(words), lambda k: F.contains(lowered, k))
+    return F.coalesce(test, F.lit(False))
 
 
 def contains_all(text: str | Column, keywords: Iterable[str]) -> Column:
@@ -107,10 +121,20 @@ def contains_all(text: str | Column, keywords: Iterable[str]) -> Column:
     if not words:
         return F.lit(True)
     lowered = F.lower(_col(text))
-    return F.coalesce(F.forall(keyword_array(words), lambda k: F.contains(lowered, k)), F.lit(False))
+    if len(words) <= INLINE_KEYWORDS:
+        test = reduce(lambda a, b: a & b, [F.contains(lowered, k) for k in _lowered_keywords(words)])
+    else:
+        test = F.forall(keyword_array(words), lambda k: F.contains(lowered, k))
+    return F.coalesce(test, F.lit(False))
 
 
 def matched_keywords(text: str | Column, keywords: Iterable[str]) -> Column:
     """The keywords (lower-cased) that the lower-cased text contains, each once."""
+    words = list(keywords)
+    if not words:
+        return F.array().cast("array<string>")
     lowered = F.lower(_col(text))
-    return F.filter(keyword_array(keywords), lambda k: F.coalesce(F.contains(lowered, k), F.lit(False)))
+    if len(words) <= INLINE_KEYWORDS:
+        hits = F.array(*[F.when(F.contains(lowered, k), k) for k in _lowered_keywords(words)])
+        return F.array_distinct(F.array_compact(hits))
+    return F.filter(keyword_array(words), lambda k: F.coalesce(F.contains(lowered, k), F.lit(False)))

@@ -140,13 +140,12 @@ def top_words_per_book(spark: SparkSession, base_dir: str, k: int = 10) -> DataF
 def bigram_frequencies(spark: SparkSession, base_dir: str) -> DataFrame:
     """Adjacent token pairs within lines: ``first, second, n``."""
     toks = book_lines(spark, base_dir).select(space_tokens("value").alias("t"))
+    toks = toks.where(F.size("t") >= 2)
+    # Token i pairs with token i + 1: zip the array without its last item with the array
+    # without its first item.
+    n = F.size("t") - 1
     pairs = toks.select(
-        F.explode(
-            F.filter(
-                F.transform("t", lambda x, i: F.struct(x.alias("first"), F.get(F.col("t"), i + 1).alias("second"))),
-                lambda p: p["second"].isNotNull(),
-            )
-        ).alias("p")
+        F.explode(F.arrays_zip(F.slice("t", 1, n).alias("first"), F.slice("t", 2, n).alias("second"))).alias("p")
     ).select("p.first", "p.second")
     return aggregates.count_by_key(pairs, ["first", "second"])
 
