@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from troupe.plans import catalog, corpus, feed, graph, language, quality, roster, topics
 from troupe.session import JOB_SETTINGS, scratch_path
+from troupe.sources.tables import TABLE_FORMAT_KEY
 from troupe.streaming import jobs as stream_jobs
 from troupe.streaming.messages import load_keywords
 
@@ -143,12 +144,14 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--terms", help="folder holding track_terms.parquet, for keyword streams")
     parser.add_argument("--keyword", action="append", default=[], help="keyword to track (repeatable)")
     parser.add_argument("--text-lines", action="store_true", help="read plain text files instead of a table")
+    parser.add_argument("--format", choices=["parquet", "json"], default="parquet", help="input table format")
     args = parser.parse_args(argv)
 
     builder = SparkSession.builder.appName(f"troupe-{args.job}")
     for key, value in JOB_SETTINGS.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
+    spark.conf.set(TABLE_FORMAT_KEY, args.format)
     out = args.output.rstrip("/")
     if args.job in ("word_frequencies", "roster_parse") and args.text_lines:
         WRITERS[args.job](spark, args.input, out, text_lines=True)

@@ -88,11 +88,26 @@ SCHEMAS = {
 }
 
 
-def table_path(base_dir: str, name: str) -> str:
-    """Location of table ``name`` below ``base_dir``: one Parquet file or folder per table."""
-    return f"{base_dir.rstrip('/')}/{name}.parquet"
+# Session setting naming the storage format of the input tables: "parquet" (default) or
+# "json" (JSON Lines, one file or folder per table named <table>.json).
+TABLE_FORMAT_KEY = "troupe.table.format"
 
 
-def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Read table ``name`` from ``base_dir`` with its fixed schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(base_dir, name))
+def table_path(base_dir: str, name: str, fmt: str = "parquet") -> str:
+    """Location of table ``name`` below ``base_dir``: ``<name>.parquet`` or ``<name>.json``."""
+    return f"{base_dir.rstrip('/')}/{name}.{fmt}"
+
+
+def read_table(spark: SparkSession, base_dir: str, name: str, fmt: str | None = None) -> DataFrame:
+    """Read table ``name`` from ``base_dir`` with its fixed schema.
+
+    Parquet by default; JSON Lines when ``fmt`` (or the session setting
+    ``troupe.table.format``) is "json". Either way the declared schema skips inference.
+    """
+    fmt = fmt or spark.conf.get(TABLE_FORMAT_KEY, "parquet")
+    reader = spark.read.schema(SCHEMAS[name])
+    if fmt == "json":
+        return reader.json(table_path(base_dir, name, "json"))
+    if fmt == "parquet":
+        return reader.parquet(table_path(base_dir, name))
+    raise ValueError(f"unknown table format {fmt!r}")
