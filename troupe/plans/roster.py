@@ -65,6 +65,14 @@ FROM (SELECT name, person_id, movies_count FROM {view}
 """
 
 
+def _register_cached(spark: SparkSession, df: DataFrame, view: str) -> None:
+    """Name ``df`` for SQL and cache it, releasing the cache of an earlier table of that name."""
+    if spark.catalog.tableExists(view) and spark.catalog.isCached(view):
+        spark.catalog.uncacheTable(view)
+    df.createOrReplaceTempView(view)
+    spark.catalog.cacheTable(view)
+
+
 def roster_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "roster_lines")
 
@@ -86,8 +94,7 @@ def most_prolific(spark: SparkSession, base_dir: str, k: int = 10, view: str = "
     whose inner ORDER BY ... LIMIT plans as a take-ordered (each task keeps its own best
     ``k``), so only ``k`` rows per task reach the final merge.
     """
-    roster.parse_roster(roster_lines(spark, base_dir)).createOrReplaceTempView(view)
-    spark.catalog.cacheTable(view)
+    _register_cached(spark, roster.parse_roster(roster_lines(spark, base_dir)), view)
     return spark.sql(TOP_ROSTER_ENTRIES.format(view=view, k=int(k)))
 
 
@@ -145,8 +152,7 @@ def write_most_prolific(spark: SparkSession, input_dir: str, output_dir: str, k:
     """Job: parse the roster, quarantine rejects, rank through SQL and write the top ``k``."""
     out = output_dir.rstrip("/")
     write_roster(spark, input_dir, out)
-    spark.read.parquet(f"{out}/roster_parse").createOrReplaceTempView("roster")
-    spark.catalog.cacheTable("roster")
+    _register_cached(spark, spark.read.parquet(f"{out}/roster_parse"), "roster")
     spark.sql(TOP_ROSTER_ENTRIES.format(view="roster", k=int(k))).write.mode("overwrite").parquet(
         f"{out}/most_prolific"
     )
