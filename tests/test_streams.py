@@ -135,3 +135,28 @@ def test_first_posts_and_sessions_streams(spark, feed_files):
     batch = feed.author_sessions(spark, base)
     assert streamed.count() > 0.5 * batch.count()
     _same(streamed, batch.join(streamed.select("user_id", "session_start"), ["user_id", "session_start"], "left_semi"))
+
+
+@pytest.mark.parametrize("key,slide", [("user_id", "2 seconds"), ("author", None)])
+def test_window_score_streams(spark, feed_files, key, slide):
+    base, chunks = feed_files
+    src = _feed_dir(spark, chunks, 4)
+    out, ckpt = tempfile.mkdtemp(prefix="troupe-out-"), tempfile.mkdtemp(prefix="troupe-ck-")
+    jobs.run_window_scores(spark, src, out, ckpt, key=key, slide=slide, max_files_per_trigger=1).awaitTermination()
+    streamed = jobs.read_batches(spark, out)
+    from troupe.streaming import messages as msg
+
+    batch = msg.window_scores(msg.author_texts(feed.posts(spark, base), key), key, "30 seconds", slide)
+    assert streamed.count() > 0
+    _same(streamed, batch.join(streamed.select("window_start").distinct(), "window_start", "left_semi"))
+
+
+def test_window_text_stream(spark, feed_files):
+    base, chunks = feed_files
+    src = _feed_dir(spark, chunks, 4)
+    out, ckpt = tempfile.mkdtemp(prefix="troupe-out-"), tempfile.mkdtemp(prefix="troupe-ck-")
+    jobs.run_window_texts(spark, src, out, ckpt, max_files_per_trigger=1).awaitTermination()
+    streamed = jobs.read_batches(spark, out)
+    batch = feed.author_window_text(spark, base)
+    assert streamed.count() > 0
+    _same(streamed, batch.join(streamed.select("window_start").distinct(), "window_start", "left_semi"))

@@ -100,9 +100,18 @@ def window_scores(
     """
     slide = slide or length
     if texts.isStreaming:
-        grouped = texts.groupBy(F.window("created_at", length, slide).alias("w"), key).agg(
-            F.count(F.lit(1)).alias("n"), F.sum("chars").alias("_chars")
+        # Two chained event-time aggregations: slide-sized panes first, then the sliding
+        # windows over the panes (keyed by each pane's event time, ``window_time``), so
+        # state and shuffle carry one row per pane and key rather than one per window.
+        panes = texts.groupBy(F.window("created_at", slide).alias("p"), key).agg(
+            F.count(F.lit(1)).alias("_n"), F.sum("chars").alias("_chars")
         )
+        if slide == length:
+            grouped = panes.select(F.col("p").alias("w"), key, F.col("_n").alias("n"), "_chars")
+        else:
+            grouped = panes.select(F.window_time("p").alias("_t"), key, "_n", "_chars").groupBy(
+                F.window("_t", length, slide).alias("w"), key
+            ).agg(F.sum("_n").alias("n"), F.sum("_chars").alias("_chars"))
         return grouped.select(
             F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), key, "n",
             (F.col("_chars") + F.col("n") - 1).alias("score"),
