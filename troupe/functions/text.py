@@ -12,8 +12,9 @@ from functools import reduce
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Java regex for runs of Unicode white space (the White_Space property under (?U)).
-WHITE_SPACE_RUN = r"(?U)\s+"
+# A token: a maximal run of characters other than the space U+0020 (every other character,
+# tabs and line breaks included, belongs to tokens).
+SPACE_TOKEN = "[^ ]+"
 # '#' or '@' followed by the longest run of Unicode letters, decimal digits and '_'.
 HASHTAG = r"#([\p{L}\p{Nd}_]+)"
 MENTION = r"@([\p{L}\p{Nd}_]+)"
@@ -27,9 +28,10 @@ def space_tokens(text: str | Column) -> Column:
     """Tokens split at every single space (U+0020), empty pieces dropped.
 
     Tabs, punctuation and case stay inside tokens. A null text gives a null array,
-    which ``explode`` turns into no rows.
+    which ``explode`` turns into no rows. The tokens are the maximal runs of characters
+    other than U+0020, found in one regular-expression scan.
     """
-    return F.filter(F.split(_col(text), " "), lambda t: t != F.lit(""))
+    return F.regexp_extract_all(_col(text), F.lit(SPACE_TOKEN), 0)
 
 
 # A word: within one white-space-free piece, the span from its first to its last Unicode
