@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+import math
+from collections import Counter
+
 import pytest
+import regex
 from pyspark.sql import functions as F
 
 from tests.conftest import assert_same_as_sql, duck, sf_dir
@@ -54,19 +58,32 @@ def test_normalized_words_laws(spark, tmp_dir):
     assert got == [("hello", 2), ("world", 2), ("don't", 1)]
 
 
-def test_tfidf_against_brute_force(spark):
+def _words(value: str) -> list[str]:
+    out = []
+    for piece in regex.split(r"[\p{White_Space}]+", value.lower()):
+        w = regex.sub(r"^[^\p{L}\p{Nd}]+|[^\p{L}\p{Nd}]+$", "", piece)
+        if w:
+            out.append(w)
+    return out
+
+
+def test_normalized_words_against_brute_force(spark):
     base = sf_dir("sf0.01")
+    lines = duck(base, "SELECT value FROM book_lines WHERE value IS NOT NULL").value
+    want = Counter(w for v in lines for w in _words(v))
+    got = {r.word: r.n for r in corpus.normalized_word_frequencies(spark, base).collect()}
+    assert got == dict(want)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_tfidf_against_brute_force(spark, scale):
+    base = sf_dir(scale)
     got = {(r.book_id, r.word): r.tfidf for r in corpus.word_tfidf_per_book(spark, base).collect()}
     lines = duck(base, "SELECT book_id, value FROM book_lines WHERE value IS NOT NULL")
-    import math
-    import re
-    from collections import Counter
     per_book: dict[str, Counter] = {}
     for book, value in lines.itertuples(index=False):
-        for piece in re.split(r"\s+", value.lower()):
-            w = re.sub(r"^[\W_]+|[\W_]+$", "", piece)
-            if w:
-                per_book.setdefault(book, Counter())[w] += 1
+        for w in _words(value):
+            per_book.setdefault(book, Counter())[w] += 1
     n_books = len(per_book)
     df = Counter(w for c in per_book.values() for w in c)
     want = {}
@@ -74,9 +91,9 @@ def test_tfidf_against_brute_force(spark):
         total = sum(c.values())
         for w, n in c.items():
             want[(book, w)] = n / total * math.log(n_books / df[w])
-    assert len(got) == len(want)
-    mismatched = [k for k in want if abs(got.get(k, -1) - want[k]) > 1e-12]
-    assert len(mismatched) <= len(want) * 0.001, mismatched[:5]
+    assert got.keys() == want.keys()
+    assert all(abs(got[k] - want[k]) <= 1e-12 for k in want)
+    assert n_books == 1 or any(v > 0 for v in want.values())
 
 
 def test_heavy_words_bounds(spark):
