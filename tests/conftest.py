@@ -15,7 +15,6 @@ from troupe.session import local_session
 
 os.environ["TZ"] = "UTC"
 time.tzset()
-from troupe.sources.tables import SCHEMAS, table_path
 
 
 def data_root() -> str:

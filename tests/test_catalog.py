@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import pytest
-from pyspark.sql import Row
 
 from tests.conftest import assert_same_as_sql, sf_dir
 from troupe.plans import catalog
