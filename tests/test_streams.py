@@ -102,7 +102,19 @@ def test_tracked_and_deduplicated_streams(spark, feed_files):
     jobs.run_deduplicated_posts(spark, src, out2, ckpt2, max_files_per_trigger=1).awaitTermination()
     unique = spark.read.parquet(out2)
     assert unique.count() == unique.select("msg_id").distinct().count()
-    _same(unique.select("msg_id"), feed.deduplicated_posts(spark, base).select("msg_id"))
+    _same(unique, feed.deduplicated_posts(spark, base))
+
+
+def test_deduplication_restart_writes_no_id_twice(spark, feed_files):
+    base, chunks = feed_files
+    src = _feed_dir(spark, chunks, 2)
+    out, ckpt = tempfile.mkdtemp(prefix="troupe-out-"), tempfile.mkdtemp(prefix="troupe-ck-")
+    jobs.run_deduplicated_posts(spark, src, out, ckpt, max_files_per_trigger=1).awaitTermination()
+    _feed_dir(spark, chunks, 4, src)
+    jobs.run_deduplicated_posts(spark, src, out, ckpt, max_files_per_trigger=1).awaitTermination()
+    unique = spark.read.parquet(out)
+    assert unique.count() == unique.select("msg_id").distinct().count()
+    _same(unique, feed.deduplicated_posts(spark, base))
 
 
 def test_minute_aggregate_and_late_split(spark, feed_files):

@@ -19,6 +19,8 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 
+import pandas as pd
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -168,19 +170,62 @@ def run_deduplicated_posts(
     spark: SparkSession, source: str, output: str, checkpoint: str, delay: str = "1 hour",
     trigger: str = "available_now", max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """One row per message id, appended to a Parquet table.
-
-    Seen ids live in checkpointed state for ``delay`` behind the latest delivery time, so
-    a restart never writes an id twice. The stream is read in delivery order, so the first
-    delivery seen is the earliest one, except for two deliveries inside one micro-batch,
-    where either may be kept.
+    """One row per message id, its earliest delivery, appended to a Parquet table.
+
+    A keyed stateful step (``applyInPandasWithState`` on ``msg_id``) sees all of a micro-batch's
+    deliveries of an id together, writes the earliest one the first time the id appears and
+    remembers that it did. The memory of an id expires ``delay`` after the delivery
+    watermark passes its last delivery, so state stays bounded; deliveries later than that
+    would count as new. Read in delivery order, the first batch holding an id holds its
+    earliest delivery, and a restart from the checkpoint never writes an id twice.
     """
     stream = read_posts_stream(spark, source, max_files_per_trigger)
-    unique = stream.withWatermark("received_at", delay).dropDuplicatesWithinWatermark(["msg_id"])
-    writer = unique.writeStream.format("parquet").option("path", output).outputMode("append")
+    flat = stream.select(
+        "msg_id", "created_at", "received_at",
+        F.col("user.id").alias("user_id"), F.col("user.name").alias("user_name"),
+        F.col("user.screen_name").alias("user_screen_name"), "text", "lang",
+    ).withWatermark("received_at", delay)
+    delay_ms = _seconds_of(delay) * 1000
+    columns = flat.columns
+
+    def first_delivery(key, batches, state):
+        if state.hasTimedOut:
+            state.remove()
+            return
+        rows = pd.concat(list(batches), ignore_index=True)
+        newest_ms = int(rows["received_at"].max().value // 1_000_000)
+        state_ts = max(newest_ms, state.getCurrentWatermarkMs()) + delay_ms
+        if state.exists:
+            state.update((True,))
+            state.setTimeoutTimestamp(state_ts)
+            return
+        state.update((True,))
+        state.setTimeoutTimestamp(state_ts)
+        yield rows.sort_values("received_at", kind="stable").head(1)[columns]
+
+    unique = flat.groupBy("msg_id").applyInPandasWithState(
+        first_delivery,
+        outputStructType=flat.schema,
+        stateStructType="written boolean",
+        outputMode="append",
+        timeoutConf="EventTimeTimeout",
+    )
+    shaped = unique.select(
+        "msg_id", "created_at", "received_at",
+        F.struct(F.col("user_id").alias("id"), F.col("user_name").alias("name"),
+                 F.col("user_screen_name").alias("screen_name")).alias("user"),
+        "text", "lang",
+    )
+    writer = shaped.writeStream.format("parquet").option("path", output).outputMode("append")
     return _start(writer, checkpoint, trigger, None)
 
 
+def _seconds_of(duration: str) -> int:
+    number, unit = duration.split()
+    factor = {"second": 1, "seconds": 1, "minute": 60, "minutes": 60, "hour": 3600, "hours": 3600}[unit]
+    return int(number) * factor
+
+
 def run_late_post_report(
     spark: SparkSession, source: str, output: str, checkpoint: str, max_delay_seconds: float = 60.0,
     trigger: str = "available_now", max_files_per_trigger: int | None = None,
