@@ -172,3 +172,15 @@ def test_window_text_stream(spark, feed_files):
     batch = feed.author_window_text(spark, base)
     assert streamed.count() > 0
     _same(streamed, batch.join(streamed.select("window_start").distinct(), "window_start", "left_semi"))
+
+
+def test_json_lines_feed(spark, feed_files, tmp_dir):
+    base, _ = feed_files
+    src = f"{tmp_dir}/feed_json"
+    # JSON timestamps keep milliseconds unless a pattern says otherwise.
+    feed.posts(spark, base).write.option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").json(src)
+    out, ckpt = tempfile.mkdtemp(prefix="troupe-out-"), tempfile.mkdtemp(prefix="troupe-ck-")
+    from troupe.streaming.messages import message_log
+
+    jobs.write_batches(message_log(jobs.read_posts_stream(spark, src, fmt="json")), out, ckpt).awaitTermination()
+    _same(jobs.read_batches(spark, out), feed.post_log(spark, base))

@@ -144,7 +144,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--terms", help="folder holding track_terms.parquet, for keyword streams")
     parser.add_argument("--keyword", action="append", default=[], help="keyword to track (repeatable)")
     parser.add_argument("--text-lines", action="store_true", help="read plain text files instead of a table")
-    parser.add_argument("--format", choices=["parquet", "json"], default="parquet", help="input table format")
+    parser.add_argument("--format", choices=["parquet", "json"], default="parquet", help="input table or feed file format")
     args = parser.parse_args(argv)
 
     builder = SparkSession.builder.appName(f"troupe-{args.job}")

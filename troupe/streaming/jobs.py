@@ -27,17 +27,26 @@ from pyspark.sql.streaming import StreamingQuery
 
 from troupe.operators import ranking
 from troupe.plans import feed
-from troupe.sources.tables import POSTS
+from troupe.sources.tables import POSTS, TABLE_FORMAT_KEY
 from troupe.streaming import messages as msg
 
 BatchWriter = Callable[[DataFrame, int], None]
 
 
-def read_posts_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Posts files under ``source`` as a stream, with the fixed schema (no inference)."""
+def read_posts_stream(
+    spark: SparkSession, source: str, max_files_per_trigger: int | None = None, fmt: str | None = None
+) -> DataFrame:
+    """Posts files under ``source`` as a stream, with the fixed schema (no inference).
+
+    Files are taken in the order they arrive (oldest first), Parquet by default or JSON
+    Lines when ``fmt`` (or the session setting ``troupe.table.format``) is "json".
+    """
+    fmt = fmt or spark.conf.get(TABLE_FORMAT_KEY, "parquet")
     reader = spark.readStream.schema(POSTS)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
+    if fmt == "json":
+        return reader.json(source)
     return reader.parquet(source)
 
 
