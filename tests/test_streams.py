@@ -184,3 +184,30 @@ def test_json_lines_feed(spark, feed_files, tmp_dir):
 
     jobs.write_batches(message_log(jobs.read_posts_stream(spark, src, fmt="json")), out, ckpt).awaitTermination()
     _same(jobs.read_batches(spark, out), feed.post_log(spark, base))
+
+
+@pytest.mark.parametrize("build,name", [
+    (feed.author_minute_counts_of, "author_minute_counts"),
+    (feed.distinct_authors_of, "approx_distinct_authors_per_minute"),
+    (feed.delay_percentiles_of, "arrival_delay_percentiles"),
+    ("term_hits", "term_hits_per_minute"),
+], ids=lambda x: x if isinstance(x, str) else "")
+def test_minute_streams_equal_batch(spark, feed_files, build, name):
+    base, chunks = feed_files
+    src = _feed_dir(spark, chunks, 4)
+    if build == "term_hits":
+        from troupe.streaming.messages import load_keywords
+
+        words = load_keywords(spark, base)
+
+        def build(p):
+            return feed.term_hits_of(p, words)
+
+    out, ckpt = tempfile.mkdtemp(prefix="troupe-out-"), tempfile.mkdtemp(prefix="troupe-ck-")
+    jobs.run_minute_aggregate(spark, src, out, ckpt, build, max_files_per_trigger=1).awaitTermination()
+    streamed = jobs.read_batches(spark, out)
+    batch = getattr(feed, name)(spark, base)
+    assert streamed.count() > 0
+    if name == "arrival_delay_percentiles":
+        streamed, batch = streamed.select("minute_start", "rows"), batch.select("minute_start", "rows")
+    _same(streamed, batch.join(streamed.select("minute_start").distinct(), "minute_start", "left_semi"))
