@@ -29,3 +29,23 @@ def test_stream_job_drains_input(spark, tmp_dir):
     out, ckpt = os.path.join(tmp_dir, "out"), os.path.join(tmp_dir, "ckpt")
     assert main(["post_log", "--input", src, "--output", out, "--checkpoint", ckpt]) == 0
     assert spark.read.parquet(out).count() == spark.read.parquet(src).count()
+
+
+def test_writer_jobs_write_side_outputs(spark, tmp_dir):
+    base = sf_dir("sf0.001")
+    assert main(["most_prolific", "--input", base, "--output", tmp_dir]) == 0
+    for table in ("roster_parse", "roster_rejects", "most_prolific"):
+        assert os.path.isdir(os.path.join(tmp_dir, table))
+    top = spark.read.parquet(f"{tmp_dir}/most_prolific").orderBy("rank").collect()
+    assert [r.rank for r in top] == list(range(1, len(top) + 1)) and len(top) <= 10
+    assert main(["catalog_validation", "--input", base, "--output", tmp_dir]) == 0
+    assert spark.read.parquet(f"{tmp_dir}/quarantine").columns == ["catalog", "work_id", "reason"]
+
+
+def test_ranking_stream_job_writes_ranking_and_log(spark, tmp_dir):
+    src = os.path.join(tmp_dir, "feed")
+    spark.read.parquet(os.path.join(sf_dir("sf0.001"), "posts.parquet")).write.parquet(src)
+    out, ckpt = os.path.join(tmp_dir, "out"), os.path.join(tmp_dir, "ckpt")
+    assert main(["author_activity", "--input", src, "--output", out, "--checkpoint", ckpt]) == 0
+    assert spark.read.parquet(f"{out}/messages").count() == spark.read.parquet(src).count()
+    assert os.path.isdir(f"{out}/ranking")
