@@ -102,3 +102,12 @@ def test_long_chain_converges_and_cap_raises(spark, tmp_dir):
     assert dist == {f"p{i:02d}": i for i in range(13)}
     with pytest.raises(RuntimeError):
         ops.min_label_components(chain, "work_id", "person_id", max_iterations=2)
+
+
+@pytest.mark.parametrize("threshold", [0.1, 0.2])
+def test_similar_casts_lower_thresholds_match_all_pairs(spark, threshold):
+    base = sf_dir("sf0.01")
+    sql = graph.SIMILAR_CASTS_SQL.replace(">= 0.5", f">= {threshold}")
+    got = graph.similar_casts(spark, base, threshold=threshold)
+    assert got.count() > 0
+    assert_same_as_sql(got, base, sql)
