@@ -20,6 +20,7 @@ ORACLE_CASES = [
     (feed.approx_distinct_authors_per_minute, feed.APPROX_DISTINCT_AUTHORS_PER_MINUTE_SQL),
     (feed.deduplicated_posts, feed.DEDUPLICATED_POSTS_SQL),
     (feed.author_sessions, feed.AUTHOR_SESSIONS_SQL),
+    (feed.redelivery_report, feed.REDELIVERY_REPORT_SQL),
 ]
 
 

@@ -47,6 +47,7 @@ RESULTS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "roster_count_histogram": roster.roster_count_histogram,
     "roster_vs_credits": roster.roster_vs_credits,
     "dangling_cast_ids": quality.dangling_cast_ids,
+    "redelivery_report": feed.redelivery_report,
     "performers_without_credits": quality.performers_without_credits,
     "title_claim_mismatches": quality.title_claim_mismatches,
     "namesake_groups": quality.namesake_groups,

@@ -61,6 +61,13 @@ SELECT user_id, min(created_at) AS session_start, max(created_at) + INTERVAL 30
 FROM flagged GROUP BY user_id, s
 """
 
+REDELIVERY_REPORT_SQL = """
+SELECT msg_id, count(*) AS deliveries, min(received_at) AS first_received_at,
+       max(received_at) AS last_received_at,
+       (epoch_us(max(received_at)) - epoch_us(min(received_at))) / 1000000.0 AS spread_seconds
+FROM posts GROUP BY msg_id HAVING count(*) > 1
+"""
+
 ARRIVAL_DELAY_ROWS_SQL = """
 SELECT time_bucket(INTERVAL 1 minute, created_at) AS minute_start, count(*) AS rows FROM posts GROUP BY 1
 """
@@ -180,6 +187,22 @@ def deduplicated_posts(spark: SparkSession, base_dir: str) -> DataFrame:
     return first.select("_row.*")
 
 
+def redelivery_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Messages delivered more than once: how often, and how far apart the deliveries were.
+
+    ``msg_id, deliveries, first_received_at, last_received_at, spread_seconds``; identical
+    copies count as deliveries too. One aggregation keyed by message id, combined map-side.
+    """
+    p = posts(spark, base_dir)
+    per_id = p.groupBy("msg_id").agg(
+        F.count(F.lit(1)).alias("deliveries"),
+        F.min("received_at").alias("first_received_at"),
+        F.max("received_at").alias("last_received_at"),
+    )
+    spread = (F.unix_micros("last_received_at") - F.unix_micros("first_received_at")) / F.lit(1_000_000.0)
+    return per_id.where(F.col("deliveries") > 1).withColumn("spread_seconds", spread)
+
+
 def late_post_report(spark: SparkSession, base_dir: str, max_delay_seconds: float = 60.0) -> DataFrame:
     """Deliveries more than ``max_delay_seconds`` after posting, with the delay in seconds."""
     return late_posts_of(posts(spark, base_dir), max_delay_seconds)
