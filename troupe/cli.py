@@ -146,11 +146,17 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--keyword", action="append", default=[], help="keyword to track (repeatable)")
     parser.add_argument("--text-lines", action="store_true", help="read plain text files instead of a table")
     parser.add_argument("--format", choices=["parquet", "json"], default="parquet", help="input table or feed file format")
+    parser.add_argument(
+        "--shuffle-partitions", type=int,
+        help="partitions of each shuffle before adaptive coalescing (size it to input bytes / ~200 MB)",
+    )
     args = parser.parse_args(argv)
 
     builder = SparkSession.builder.appName(f"troupe-{args.job}")
     for key, value in JOB_SETTINGS.items():
         builder = builder.config(key, value)
+    if args.shuffle_partitions:
+        builder = builder.config("spark.sql.shuffle.partitions", str(args.shuffle_partitions))
     spark = builder.getOrCreate()
     spark.conf.set(TABLE_FORMAT_KEY, args.format)
     out = args.output.rstrip("/")
