@@ -211,3 +211,17 @@ def test_minute_streams_equal_batch(spark, feed_files, build, name):
     if name == "arrival_delay_percentiles":
         streamed, batch = streamed.select("minute_start", "rows"), batch.select("minute_start", "rows")
     _same(streamed, batch.join(streamed.select("minute_start").distinct(), "minute_start", "left_semi"))
+
+
+def test_changelog_snapshot_then_more_batches(spark, feed_files):
+    base, chunks = feed_files
+    src = _feed_dir(spark, chunks, 2)
+    out, ckpt = tempfile.mkdtemp(prefix="troupe-out-"), tempfile.mkdtemp(prefix="troupe-ck-")
+    jobs.run_author_posting_totals(spark, src, out, ckpt, max_files_per_trigger=1).awaitTermination()
+    snap = tempfile.mkdtemp(prefix="troupe-snap-") + "/totals"
+    jobs.snapshot_changelog(spark, out, ["user_id"], snap)
+    _feed_dir(spark, chunks, 4, src)
+    jobs.run_author_posting_totals(spark, src, out, ckpt, max_files_per_trigger=1).awaitTermination()
+    from_snapshot = jobs.read_latest(spark, out, ["user_id"], snapshot=snap)
+    _same(from_snapshot, jobs.read_latest(spark, out, ["user_id"]))
+    _same(from_snapshot, feed.author_posting_totals(spark, base))

@@ -85,18 +85,43 @@ def read_batches(spark: SparkSession, output: str) -> DataFrame:
     return spark.read.parquet(output).drop("batch_id")
 
 
-def read_latest(spark: SparkSession, output: str, keys: Iterable[str]) -> DataFrame:
+def read_latest(spark: SparkSession, output: str, keys: Iterable[str], snapshot: str | None = None) -> DataFrame:
     """The current value of every key of a changelog written in update mode.
 
-    Each batch holds the keys it changed; the latest batch's row wins per key.
+    Each batch holds the keys it changed; the latest batch's row wins per key. With
+    ``snapshot`` (written by ``snapshot_changelog``), only batches after the snapshot's
+    batch are read (the batch folders are pruned by their ``batch_id``), so reading stays
+    cheap however long the stream has run.
     """
-    changes = spark.read.parquet(output)
     keys = list(keys)
+    changes = spark.read.parquet(output)
+    if snapshot is not None:
+        base = spark.read.parquet(snapshot)
+        upto = base.select(F.max("batch_id")).first()[0]
+        if upto is not None:
+            changes = changes.where(F.col("batch_id") > F.lit(upto)).unionByName(base)
     values = [c for c in changes.columns if c not in keys and c != "batch_id"]
     latest = changes.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("_v"))
     return latest.select(*keys, "_v.*")
 
 
+def snapshot_changelog(
+    spark: SparkSession, output: str, keys: Iterable[str], snapshot: str, previous: str | None = None
+) -> None:
+    """Write the latest value of every key, tagged with the newest batch id, to ``snapshot``.
+
+    Builds on an earlier snapshot when ``previous`` is given. Nothing is deleted: the batch
+    folders already folded into the snapshot can be removed by whoever manages the storage.
+    """
+    keys = list(keys)
+    changes = spark.read.parquet(output)
+    newest = changes.select(F.max("batch_id")).first()[0]
+    latest = read_latest(spark, output, keys, previous)
+    latest.withColumn("batch_id", F.lit(newest).cast(changes.schema["batch_id"].dataType)).write.mode(
+        "errorifexists"
+    ).parquet(snapshot)
+
+
 def _sub(path: str, name: str) -> str:
     return f"{path.rstrip('/')}/{name}"
 
