@@ -149,6 +149,7 @@ def author_minute_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def author_minute_counts_of(p: DataFrame) -> DataFrame:
+    """Per UTC minute and account: ``messages`` and ``chars`` (batch or stream)."""
     counts = p.groupBy(msg.minute_window(), F.col("user.id").alias("user_id")).agg(
         F.count(F.lit(1)).alias("messages"),
         F.coalesce(F.sum(F.length("text")), F.lit(0)).cast("bigint").alias("chars"),
@@ -162,6 +163,7 @@ def author_posting_totals(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def author_posting_totals_of(p: DataFrame) -> DataFrame:
+    """Per account: messages, characters, first and last posting time (batch or stream)."""
     return p.groupBy(F.col("user.id").alias("user_id")).agg(
         F.count(F.lit(1)).alias("messages"),
         F.coalesce(F.sum(F.length("text")), F.lit(0)).cast("bigint").alias("chars"),
@@ -209,6 +211,7 @@ def late_post_report(spark: SparkSession, base_dir: str, max_delay_seconds: floa
 
 
 def late_posts_of(p: DataFrame, max_delay_seconds: float = 60.0) -> DataFrame:
+    """Rows delivered more than ``max_delay_seconds`` after posting (batch or stream)."""
     late = p.select("msg_id", "created_at", "received_at", msg.delay_seconds().alias("delay_seconds"))
     return late.where(F.col("delay_seconds") > F.lit(float(max_delay_seconds)))
 
@@ -219,6 +222,7 @@ def term_hits_per_minute(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def term_hits_of(p: DataFrame, keywords: list[str]) -> DataFrame:
+    """Per UTC minute and keyword, the rows whose lower-cased text holds it (batch or stream)."""
     hits = p.select("created_at", F.explode(matched_keywords("text", keywords)).alias("term"))
     counts = hits.groupBy(msg.minute_window(), "term").agg(F.count(F.lit(1)).alias("hits"))
     return counts.select(F.col("_w.start").alias("minute_start"), "term", "hits")
@@ -230,12 +234,14 @@ def hashtag_trends(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame
 
 
 def hashtag_counts_of(p: DataFrame) -> DataFrame:
+    """Per 5-minute window and tag, the rows using it, once per row (batch or stream)."""
     tags = p.select("created_at", F.explode(hashtags("text")).alias("tag"))
     counts = tags.groupBy(F.window("created_at", "5 minutes").alias("_w"), "tag").agg(F.count(F.lit(1)).alias("n"))
     return counts.select(F.col("_w.start").alias("window_start"), "tag", "n")
 
 
 def top_hashtags(counts: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` most used tags of each window, ties by tag."""
     return ranking.top_k_per_group(counts, "window_start", k, desc=["n"], asc=["tag"]).select(
         "window_start", "rank", "tag", "n"
     )
@@ -247,6 +253,7 @@ def mention_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def mention_counts_of(p: DataFrame) -> DataFrame:
+    """Per account and handle, the rows mentioning it, once per row (batch or stream)."""
     handles = p.select(F.col("user.id").alias("user_id"), F.explode(mentions("text")).alias("handle"))
     return handles.groupBy("user_id", "handle").agg(F.count(F.lit(1)).alias("n"))
 
@@ -257,6 +264,7 @@ def approx_distinct_authors_per_minute(spark: SparkSession, base_dir: str) -> Da
 
 
 def distinct_authors_of(p: DataFrame) -> DataFrame:
+    """Per UTC minute, a Theta-sketch count of distinct accounts (batch or stream)."""
     counts = p.groupBy(msg.minute_window()).agg(
         sketches.distinct_estimate(F.col("user.id"), 14).cast("bigint").alias("authors")
     )
@@ -269,6 +277,7 @@ def stream_word_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def word_counts_of(p: DataFrame) -> DataFrame:
+    """Running counts of lower-cased white-space-separated words (batch or stream)."""
     words = p.select(F.explode(white_space_words("text")).alias("word"))
     return words.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
 
@@ -300,6 +309,7 @@ def arrival_delay_percentiles(spark: SparkSession, base_dir: str, accuracy: int
 
 
 def delay_percentiles_of(p: DataFrame, accuracy: int = 1000) -> DataFrame:
+    """Per UTC minute, row count and approximate delivery-delay percentiles (batch or stream)."""
     q = F.percentile_approx(msg.delay_seconds(), [0.5, 0.95, 0.99], accuracy)
     agg = p.groupBy(msg.minute_window()).agg(F.count(F.lit(1)).alias("rows"), q.alias("_q"))
     return agg.select(
