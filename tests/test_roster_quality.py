@@ -14,6 +14,7 @@ ORACLE_CASES = [
     (roster.most_prolific, roster.MOST_PROLIFIC_SQL),
     (roster.roster_count_histogram, roster.ROSTER_COUNT_HISTOGRAM_SQL),
     (roster.roster_vs_credits, roster.ROSTER_VS_CREDITS_SQL),
+    (roster.roster_duplicate_lines, roster.ROSTER_DUPLICATE_LINES_SQL),
     (quality.dangling_cast_ids, quality.DANGLING_CAST_IDS_SQL),
     (quality.performers_without_credits, quality.PERFORMERS_WITHOUT_CREDITS_SQL),
     (quality.namesake_groups, quality.NAMESAKE_GROUPS_SQL),

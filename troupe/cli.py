@@ -46,6 +46,7 @@ RESULTS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "roster_rejects": roster.roster_rejects,
     "roster_count_histogram": roster.roster_count_histogram,
     "roster_vs_credits": roster.roster_vs_credits,
+    "roster_duplicate_lines": roster.roster_duplicate_lines,
     "dangling_cast_ids": quality.dangling_cast_ids,
     "redelivery_report": feed.redelivery_report,
     "performers_without_credits": quality.performers_without_credits,

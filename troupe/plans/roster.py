@@ -56,6 +56,12 @@ SELECT s.person_id, s.roster_count, coalesce(c.credited, 0) AS credited,
 FROM stated AS s LEFT JOIN credited AS c USING (person_id)
 """
 
+ROSTER_DUPLICATE_LINES_SQL = """
+SELECT value, count(*) AS copies, count(DISTINCT file) AS files,
+       arg_min(file, (file, line_no)) AS first_file, arg_min(line_no, (file, line_no)) AS first_line_no
+FROM roster_lines GROUP BY value HAVING count(*) > 1
+"""
+
 # Statement run by Spark SQL over the cached, registered roster table.
 TOP_ROSTER_ENTRIES = """
 SELECT CAST(row_number() OVER (ORDER BY movies_count DESC, name, person_id) AS INT) AS rank,
@@ -98,6 +104,24 @@ def most_prolific(spark: SparkSession, base_dir: str, k: int = 10, view: str = "
     return spark.sql(TOP_ROSTER_ENTRIES.format(view=view, k=int(k)))
 
 
+def roster_duplicate_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Roster lines that occur more than once verbatim, before any parsing.
+
+    ``value, copies, files, first_file, first_line_no``: how many times the exact line
+    occurs, in how many export files, and where it first occurs (by file, then line).
+    One aggregation keyed by the line, combined map-side.
+    """
+    lines = roster_lines(spark, base_dir)
+    first = F.min(F.struct("file", "line_no"))
+    grouped = lines.groupBy("value").agg(
+        F.count(F.lit(1)).alias("copies"), F.countDistinct("file").alias("files"), first.alias("_first")
+    )
+    return grouped.where(F.col("copies") > 1).select(
+        "value", "copies", "files", F.col("_first.file").alias("first_file"),
+        F.col("_first.line_no").alias("first_line_no"),
+    )
+
+
 def roster_count_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
     """Parsed lines and distinct ids per bucket of ten career credits: ``bucket, lines, people``."""
     parsed = roster_parse(spark, base_dir)
