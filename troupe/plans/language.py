@@ -15,6 +15,7 @@ from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from troupe.session import ensure_checkpoint_dir
 from troupe.sources.tables import read_table
 
 LANGUAGES = ("de", "en", "es", "fr")
@@ -51,9 +52,10 @@ def language_pipeline(num_features: int = 1 << 16) -> Pipeline:
     return Pipeline(stages=[index, features, model])
 
 
-def fit(spark: SparkSession, base_dir: str, fraction: float = 0.2) -> PipelineModel:
-    """Fit on the labelled messages outside the held-out fraction."""
-    labelled = messages(spark, base_dir).where(F.col("lang").isin(*LANGUAGES))
+def fit(spark: SparkSession, base_dir: str, fraction: float = 0.2, rows: DataFrame | None = None) -> PipelineModel:
+    """Fit on the labelled messages outside the held-out fraction (of ``rows`` when given)."""
+    rows = rows if rows is not None else messages(spark, base_dir)
+    labelled = rows.where(F.col("lang").isin(*LANGUAGES))
     # Fitting reads the training rows several times (label index, then the model); keep them
     # in executor memory, spilling to disk, only while fitting.
     training = labelled.where(~held_out(fraction=fraction)).persist(StorageLevel.MEMORY_AND_DISK)
@@ -86,9 +88,15 @@ def predict(model: PipelineModel, rows: DataFrame) -> DataFrame:
 
 
 def post_language_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Predicted language of every message with text, including those without a label."""
-    model = fit(spark, base_dir)
-    return predict(model, messages(spark, base_dir))
+    """Predicted language of every message with text, including those without a label.
+
+    The deduplicated messages are stored once with ``checkpoint()`` (below the shared
+    checkpoint folder) and read by both the fit and the predictions.
+    """
+    ensure_checkpoint_dir(spark)
+    rows = messages(spark, base_dir).checkpoint()
+    model = fit(spark, base_dir, rows=rows)
+    return predict(model, rows)
 
 
 def write_language_labels(spark: SparkSession, input_dir: str, output_dir: str) -> float:
