@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from troupe.functions.text import normalized_words
 from troupe.operators import ranking
+from troupe.session import ensure_checkpoint_dir
 from troupe.sources.tables import read_table
 
 
@@ -36,18 +37,17 @@ def post_topic_clusters(
     Hashing keeps the feature space at ``num_features`` dimensions; each k-means step is one
     distributed pass that ships only the ``k`` centroids.
     """
-    rows = message_words(spark, base_dir).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        pipeline = Pipeline(stages=[
-            HashingTF(inputCol="words", outputCol="tf", numFeatures=num_features),
-            IDF(inputCol="tf", outputCol="tfidf"),
-            Normalizer(inputCol="tfidf", outputCol="features"),
-            KMeans(k=k, seed=seed, featuresCol="features", predictionCol="topic", maxIter=20),
-        ])
-        model = pipeline.fit(rows)
-    finally:
-        rows.unpersist()
-    return model.transform(message_words(spark, base_dir)).select("msg_id", F.col("topic").cast("int").alias("topic"))
+    ensure_checkpoint_dir(spark)
+    # Stored once below the shared checkpoint folder; fitting and labelling both read it.
+    rows = message_words(spark, base_dir).checkpoint()
+    pipeline = Pipeline(stages=[
+        HashingTF(inputCol="words", outputCol="tf", numFeatures=num_features),
+        IDF(inputCol="tf", outputCol="tfidf"),
+        Normalizer(inputCol="tfidf", outputCol="features"),
+        KMeans(k=k, seed=seed, featuresCol="features", predictionCol="topic", maxIter=20),
+    ])
+    model = pipeline.fit(rows)
+    return model.transform(rows).select("msg_id", F.col("topic").cast("int").alias("topic"))
 
 
 def word_vectors(
