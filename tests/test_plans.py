@@ -40,3 +40,18 @@ def test_filters_reach_the_scan(spark):
     plan = _plan(catalog.film_credits(spark, sf_dir("sf0.001")))
     assert "PushedFilters: [IsNotNull(cast_ids)]" in plan
     assert "IsNotNull(name)" in plan
+
+
+def test_top_k_plans_limit_before_moving_rows(spark):
+    from troupe.plans import corpus, roster
+
+    base = sf_dir("sf0.001")
+    assert "TakeOrderedAndProject" in _plan(corpus.top_words(spark, base))
+    assert "TakeOrderedAndProject" in _plan(roster.most_prolific(spark, base, view="roster_plan_check"))
+    per_book = _plan(corpus.top_words_per_book(spark, base))
+    assert "WindowGroupLimit" in per_book and "Partial" in per_book
+
+
+def test_window_ranking_reuses_the_window_exchange(spark):
+    plan = _plan(feed.author_activity(spark, sf_dir("sf0.001")))
+    assert plan.count("Exchange hashpartitioning") == 2
