@@ -27,3 +27,12 @@ def test_trigrams():
     row = spark.createDataFrame([("Ab",), ("",)], "t string").select(language.char_trigrams("t").alias("g")).collect()
     assert row[0].g == [" ab", "ab "]
     assert row[1].g == []
+
+
+def test_job_writes_accuracy_and_predictions(spark, tmp_dir):
+    base = sf_dir("sf0.01")
+    acc = language.write_language_labels(spark, base, tmp_dir)
+    stored = spark.read.parquet(f"{tmp_dir}/metrics").first().heldout_accuracy
+    assert acc == stored >= 0.9
+    preds = spark.read.parquet(f"{tmp_dir}/post_language_classifier")
+    assert preds.columns == ["msg_id", "predicted"] and preds.count() > 0
