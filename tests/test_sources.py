@@ -27,3 +27,12 @@ def test_text_scan_one_row_per_line(spark, tmp_dir):
     with open(f"{tmp_dir}/a.txt", "w", encoding="utf-8") as f:
         f.write("first line\r\nsecond\n\nlast")
     assert [r.value for r in scan_text(spark, f"{tmp_dir}/a.txt").collect()] == ["first line", "second", "", "last"]
+
+
+def test_unknown_table_format_is_rejected(spark, tmp_dir):
+    import pytest
+
+    from troupe.sources.tables import read_table
+
+    with pytest.raises(ValueError):
+        read_table(spark, tmp_dir, "films", fmt="csv")
