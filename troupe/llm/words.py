@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 
 CHUNK_BYTES = 4 << 20
+CHUNK_TEXTS = 1 << 14
 BASE = np.uint64(0x9E3779B97F4A7C15)
 INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
@@ -15,13 +16,14 @@ LOWER = np.where((np.arange(256) >= 65) & (np.arange(256) <= 90), np.arange(256)
 
 
 def chunks(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Runs of whole texts as (UTF-8 bytes, where each text ends), about ``CHUNK_BYTES`` long; null is empty."""
+    """Runs of whole texts as (UTF-8 bytes, where each text ends), up to ``CHUNK_BYTES`` if there are several; null is empty."""
     texts = texts.fill_null("").cast(pa.large_string())
     offsets = np.frombuffer(texts.buffers()[1], dtype=np.int64)[texts.offset : texts.offset + len(texts) + 1]
     data = np.frombuffer(texts.buffers()[2] or b"", dtype=np.uint8)
     first = 0
     while first < len(texts):
         last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + CHUNK_BYTES, side="right")) - 1)
+        last = min(last, first + CHUNK_TEXTS)
         yield data[offsets[first] : offsets[last]], offsets[first + 1 : last + 1] - offsets[first]
         first = last
 
@@ -56,3 +58,26 @@ class WordHasher:
         sums = np.zeros(len(data) + 1, dtype=np.uint64)
         np.cumsum((data + np.uint64(1)) * self.powers[: len(data)], out=sums[1:])
         return mixed((sums[stops] - sums[starts]) * self.inverses[starts]), starts, stops
+
+
+def shingles(hasher: WordHasher, data: np.ndarray, ends: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct runs of ``size`` words: text number (in order), hash (48 bits, ascending), and how often each occurs.
+
+    A text of fewer words has one run, of all its words; a text without words has none.
+    """
+    hashes, starts, _ = hasher(data, ends)
+    text = np.searchsorted(ends, starts, side="right").astype(np.uint64)
+    total = np.bincount(text.astype(np.int64), minlength=len(ends))
+    padded = np.concatenate([hashes, np.zeros(size, dtype=np.uint64)])
+    home = np.concatenate([text, np.full(size, len(ends), dtype=np.uint64)])
+    runs = np.zeros(len(hashes), dtype=np.uint64)
+    for k in range(size):
+        inside = home[k : k + len(text)] == text
+        runs = runs * BASE + np.where(inside, padded[k : k + len(text)], np.uint64(0))
+    place = np.arange(len(text)) - np.repeat(np.cumsum(total) - total, total)
+    whole = place <= np.maximum(np.repeat(total, total) - size, 0)
+    keys = np.sort((text[whole] << np.uint64(48)) | (mixed(runs[whole]) >> np.uint64(16)))
+    first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[: len(keys)])
+    counts = np.diff(np.append(first, len(keys)))
+    keys = keys[first]
+    return (keys >> np.uint64(48)).astype(np.int64), keys & np.uint64((1 << 48) - 1), counts
