@@ -17,7 +17,7 @@ from troupe.llm.words import BASE, mixed
 
 SPACE_MARK = "▁"
 SEGMENTATIONS = 4
-SLICE_CHARS = 1 << 20  # of distinct words, whose lattices are built together
+SLICE_CHARS = 1 << 18  # of distinct words, whose lattices are built together
 TABLE_BITS = 22
 ENCODED = "struct<ids:array<int>,score:double,alternatives:array<struct<score:double,changes:array<struct<at:int,drop:int,ids:array<int>>>>>>"
 
@@ -59,8 +59,13 @@ class Pieces:
             elif end - start == 1:
                 yield start, self.byte_score * len(text[start].encode()), [self.bytes[b] for b in text[start].encode()]
 
-    def segmentations(self, text: str, n: int) -> list[tuple[float, list[list[int]], list[int]]]:
-        """The ``n`` best ways to cut ``text`` into pieces, as (score, ids of each piece, starts of the pieces).
+    def losses(self, word: str, n: int) -> list[tuple[float, list[int]]]:
+        """The ``n`` best segmentations of ``word``, with what each loses against the best."""
+        found = self.segmentations(word, n)
+        return [(0.0, found[0][1])] + [(min(score - found[0][0], -1e-300), ids) for score, ids in found[1:]]
+
+    def segmentations(self, text: str, n: int) -> list[tuple[float, list[int]]]:
+        """The ``n`` best ways to cut ``text`` into pieces, as score and ids.
 
         A forward Viterbi pass finds the best score up to each place. A search from the end
         then extends the partial path with the best sum of its own score and that of the best
@@ -76,12 +81,12 @@ class Pieces:
             if at == 0:
                 pieces = []
                 while path:
-                    start, ids, path = path
-                    pieces.append((start, ids))
-                found.append((score, [ids for _, ids in pieces], [start for start, _ in pieces]))
+                    ids, path = path
+                    pieces += ids
+                found.append((score, pieces))
             for start, step, ids in edges[at]:
                 turn += 1
-                heapq.heappush(paths, (-(best[start] + step + score), turn, start, score + step, (start, ids, path)))
+                heapq.heappush(paths, (-(best[start] + step + score), turn, start, score + step, (ids, path)))
         return found
 
 
@@ -91,35 +96,33 @@ class Lattices:
     def __init__(self, pieces: Pieces):
         self.pieces = pieces
         names = sorted(pieces.ids)
-        hashes = np.array([self._hash(np.frombuffer(p.encode("utf-32-le"), np.uint32)) for p in names], dtype=np.uint64)
+        begun = {"": np.uint64(0)}  # hashes of all starts of pieces
+        for name in names:
+            for end in range(1, len(name) + 1):
+                if name[:end] not in begun:
+                    begun[name[:end]] = mixed(np.array([begun[name[: end - 1]]]) * BASE + np.uint64(ord(name[end - 1]) + 1))[0]
+        hashes = np.array([begun[name] for name in names])
         order = np.argsort(hashes)
-        self.hashes, self.piece = hashes[order], np.array([pieces.ids[p] for p in names])[order]
+        self.hashes, self.piece = hashes[order], np.array([pieces.ids[p] for p in names], dtype=np.int32)[order]
         self.maybe = np.zeros(1 << TABLE_BITS, dtype=bool)
-        self.maybe[hashes >> np.uint64(64 - TABLE_BITS)] = True
-
-    @staticmethod
-    def _hash(characters: np.ndarray) -> np.uint64:
-        found = np.zeros(1, dtype=np.uint64)
-        for c in characters:
-            found = mixed(found * BASE + np.uint64(c) + np.uint64(1))
-        return found[0]
+        self.maybe[np.array(list(begun.values())) >> np.uint64(64 - TABLE_BITS)] = True
 
     def _edges(self, characters: np.ndarray, room: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Start, length and id of all pieces; a character without a piece has an edge with id -1."""
         starts, lengths, ids = [], [], []
-        at, hashes = np.arange(len(characters)), np.zeros(len(characters), dtype=np.uint64)
+        at, hashes = np.arange(len(characters), dtype=np.int32), np.zeros(len(characters), dtype=np.uint64)
         for length in range(1, self.pieces.longest + 1):
             fits = room[at] >= length
             at, hashes = at[fits], hashes[fits]
             hashes = mixed(hashes * BASE + characters[at + length - 1] + np.uint64(1))
-            likely = np.flatnonzero(self.maybe[hashes >> np.uint64(64 - TABLE_BITS)])
-            place = np.minimum(np.searchsorted(self.hashes, hashes[likely]), len(self.hashes) - 1)
-            exact = self.hashes[place] == hashes[likely]
-            found = np.full(len(at), -1)
-            found[likely[exact]] = self.piece[place[exact]]
+            if length > 1:  # go on only where a piece may have begun
+                begun = self.maybe[hashes >> np.uint64(64 - TABLE_BITS)]
+                at, hashes = at[begun], hashes[begun]
+            place = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
+            found = np.where(self.hashes[place] == hashes, self.piece[place], np.int32(-1))
             keep = slice(None) if length == 1 else found >= 0
             starts.append(at[keep])
-            lengths.append(np.full(len(starts[-1]), length))
+            lengths.append(np.full(len(starts[-1]), length, dtype=np.int32))
             ids.append(found[keep])
         return np.concatenate(starts), np.concatenate(lengths), np.concatenate(ids)
 
@@ -128,11 +131,11 @@ class Lattices:
         characters = np.frombuffer("".join(texts).encode("utf-32-le"), np.uint32).astype(np.uint64)
         sizes = np.array(list(map(len, texts)))
         ends = np.cumsum(sizes)
-        own = np.repeat(np.arange(len(texts)), sizes)
+        own = np.repeat(np.arange(len(texts), dtype=np.int32), sizes)
         start, length, piece = self._edges(characters, ends[own] - np.arange(len(characters)))
         width = np.where(characters < 0x80, 1, np.where(characters < 0x800, 2, np.where(characters < 0x10000, 3, 4)))
         score = np.where(piece >= 0, self.pieces.scores[piece], self.pieces.byte_score * width[start])
-        first = (ends - sizes)[own[start]]
+        first = (ends - sizes).astype(np.int32)[own[start]]
         # Places between characters: text k has one more than characters, so it begins at first + k.
         left = start + own[start]
         right = left + length
@@ -140,9 +143,9 @@ class Lattices:
         def sweep(by: np.ndarray, source: np.ndarray, target: np.ndarray, seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
             best, via = np.full(len(characters) + len(texts), -np.inf), np.full(len(characters) + len(texts), -1)
             best[seeds] = 0
-            order = np.argsort(by, kind="stable")
-            cuts = np.flatnonzero(np.diff(by[order])) + 1
-            for edges in np.split(order, cuts):
+            order = np.argsort(by.astype(np.int16) if sizes.max() < 1 << 15 else by, kind="stable")  # 16 bits sort fastest
+            cuts = np.append(0, np.cumsum(np.bincount(by)))
+            for edges in (order[a:b] for a, b in zip(cuts, cuts[1:])):
                 reached = best[source[edges]] + score[edges]
                 better = reached > best[target[edges]]
                 best[target[edges[better]]], via[target[edges[better]]] = reached[better], edges[better]
@@ -150,7 +153,7 @@ class Lattices:
 
         roots, tips = ends - sizes + np.arange(len(texts)), ends + np.arange(len(texts))
         forward, via = sweep(start - first, left, right, roots)
-        backward, _ = sweep(-(start - first + length), right, left, tips)
+        backward, _ = sweep(sizes.max() - (start - first + length), right, left, tips)
         chosen, at = [], tips.copy()
         while len(at):
             edges = via[at]
@@ -165,10 +168,12 @@ class Lattices:
         np.maximum.at(second, own[start], through)
 
         ids, owner = piece[chosen], own[start[chosen]]
-        if (ids < 0).any():
-            written = [[i] if i >= 0 else [self.pieces.bytes[b] for b in chr(int(c)).encode()] for i, c in zip(ids, characters[start[chosen]])]
-            owner = np.repeat(owner, list(map(len, written)))
-            ids = np.array([i for w in written for i in w])
+        unknown = np.flatnonzero(ids < 0)
+        written = [[self.pieces.bytes[b] for b in chr(c).encode()] for c in characters[start[chosen[unknown]]].tolist()]
+        counts = np.ones(len(ids), dtype=np.int64)
+        counts[unknown] = list(map(len, written))
+        ids, owner = np.repeat(ids, counts), np.repeat(owner, counts)
+        ids[ids < 0] = [i for w in written for i in w]
         return ids, np.searchsorted(owner, np.arange(len(texts)), side="right"), forward[tips], forward[tips] - second
 
 
@@ -188,6 +193,7 @@ def _encode(lattices: Lattices, texts: pa.Array, n: int) -> pa.Array:
             scores.append(found[2])
             losses.append(found[3])
             size, slice_ = 0, []
+    ways = {}
     if not distinct:
         return pa.array([], type=_ARROW)
     ends, scores, losses = map(np.concatenate, (ends, scores, losses))
@@ -197,39 +203,25 @@ def _encode(lattices: Lattices, texts: pa.Array, n: int) -> pa.Array:
     offsets, word_ends = taken.offsets.to_numpy(), np.append(0, ends)
 
     alternatives = []
-    for a, b in zip(cuts, cuts[1:]):
-        loss = losses[order[a:b]]
+    for a, b in zip(cuts.tolist(), cuts[1:].tolist()):
+        own = order[a:b]
+        loss = losses[own]
         # Any of the n best differs from the best only in the n - 1 words that lose least by a change.
-        near = np.sort(np.argsort(loss, kind="stable")[: n - 1])
-        places = [k for k in near if np.isfinite(loss[k])]
-        text = "".join(distinct[order[a + k]] for k in places)
-        starts = np.append(0, np.cumsum([len(distinct[order[a + k]]) for k in places])).tolist()
-        best, *others = pieces.segmentations(text, n) if places else [(0.0, [], [])]
-        kept = _by_word(best, starts)
-        listed = []
-        for other in others:
-            changes = [
-                {"at": int(offsets[a + places[k]] - offsets[a]), "drop": int(word_ends[w + 1] - word_ends[w]), "ids": new}
-                for k, new in enumerate(_by_word(other, starts))
-                if new != kept[k] and (w := order[a + places[k]]) >= 0
-            ]
-            listed.append({"score": other[0] - best[0], "changes": changes})
-        alternatives.append(listed)
+        near = np.argpartition(loss, n - 1)[: n - 1] if b - a >= n else np.arange(b - a)
+        found = [(0.0, [])]
+        for k in np.sort(near[np.isfinite(loss[near])]).tolist():
+            word = int(own[k])
+            if word not in ways:
+                ways[word] = pieces.losses(distinct[word], n)
+            place, drop = int(offsets[a + k] - offsets[a]), int(word_ends[word + 1] - word_ends[word])
+            both = [(x + y, changes + [{"at": place, "drop": drop, "ids": new}] if y else changes) for x, changes in found for y, new in ways[word]]
+            found = sorted(both, key=lambda way: -way[0])[:n]
+        alternatives.append([{"score": score, "changes": changes} for score, changes in found[1:]])
     totals = np.add.reduceat(scores[order], cuts[:-1])
     lists = pa.ListArray.from_arrays(pa.array(offsets[cuts], pa.int32()), taken.flatten())
     return pa.StructArray.from_arrays([lists, pa.array(totals), pa.array(alternatives, _ARROW[2].type)], fields=list(_ARROW))
 
 
-def _by_word(segmentation: tuple[float, list[list[int]], list[int]], starts: list[int]) -> list[list[int]]:
-    words = [[] for _ in starts[1:]]
-    word = 0
-    for ids, start in zip(segmentation[1], segmentation[2], strict=True):
-        while start >= starts[word + 1]:
-            word += 1
-        words[word] += ids
-    return words
-
-
 _CHANGE = pa.struct([("at", pa.int32()), ("drop", pa.int32()), ("ids", pa.list_(pa.int32()))])
 _ARROW = pa.struct(
     [
@@ -249,7 +241,8 @@ def encode_pieces(text: str | Column, model: bytes, n: int = SEGMENTATIONS, rank
     the text, so an empty text is one piece.
 
     A text can be cut before every space, so the best segmentation of each distinct word is
-    found once, and the search for further ones covers just the words that they can differ in.
+    found once. Further ones are searched for in just the words that they can differ in, and
+    combined.
     """
     lattices = []
 
