@@ -69,7 +69,7 @@ def drop_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "doc_id")
     single = marked.where("group_size = 1")
     chosen = marked.where("group_size > 1").dropDuplicates(["_whole"])
     back = {v: k for k, v in clash.items()}
-    return single.unionByName(chosen).withColumnsRenamed(back).select(*docs.columns)
+    return single.unionByName(chosen).drop(*OUTPUTS).withColumnsRenamed(back).select(*docs.columns)
 
 
 def exact_duplicate_report(spark: SparkSession, folder: str) -> DataFrame:

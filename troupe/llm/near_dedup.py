@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from troupe.llm.common import filled, join_stored, read, stored
 from troupe.llm.words import WordHasher, chunks, mixed, shingles
@@ -84,7 +85,7 @@ def _sketched(docs: DataFrame) -> DataFrame:
     return docs.select("id", F.sha2("text", 256).alias("digest"), sketch("text").alias("s")).select("id", "digest", "s.*")
 
 
-@F.arrow_udf("binary")
+@F.arrow_udf(T.BinaryType())
 def shingle_set(texts: pa.Array) -> pa.Array:
     """The distinct shingles of each text, as sorted 64-bit numbers."""
     found = []
@@ -100,7 +101,7 @@ def jaccard(a: np.ndarray, b: np.ndarray) -> float:
     return shared / max(1, len(a) + len(b) - shared)
 
 
-@F.arrow_udf("double")
+@F.arrow_udf(T.DoubleType())
 def similarity(left: pa.Array, right: pa.Array) -> pa.Array:
     """Jaccard similarity of two shingle sets."""
     sets = ((np.frombuffer(x.as_buffer(), np.uint64) for x in pair) for pair in zip(left, right, strict=True))

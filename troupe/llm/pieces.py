@@ -17,7 +17,8 @@ from troupe.llm.words import BASE, mixed
 
 SPACE_MARK = "▁"
 SEGMENTATIONS = 4
-SLICE_CHARS = 1 << 18  # of distinct words, whose lattices are built together
+PART_BYTES = 12 << 20  # of texts, encoded together
+SLICE_CHARS = 1 << 17  # of distinct words, whose lattices are built together
 TABLE_BITS = 22
 ENCODED = "struct<ids:array<int>,score:double,alternatives:array<struct<score:double,changes:array<struct<at:int,drop:int,ids:array<int>>>>>>"
 
@@ -194,8 +195,6 @@ def _encode(lattices: Lattices, texts: pa.Array, n: int) -> pa.Array:
             losses.append(found[3])
             size, slice_ = 0, []
     ways = {}
-    if not distinct:
-        return pa.array([], type=_ARROW)
     ends, scores, losses = map(np.concatenate, (ends, scores, losses))
     order = coded.indices.to_numpy()
     taken = pa.LargeListArray.from_arrays(pa.array(np.append(0, ends)), pa.array(np.concatenate(ids), pa.int32())).take(pa.array(order))
@@ -250,7 +249,10 @@ def encode_pieces(text: str | Column, model: bytes, n: int = SEGMENTATIONS, rank
     def encode(texts: pa.Array) -> pa.Array:
         if not lattices:
             lattices.append(Lattices(Pieces(model, ranked)))
-        return _encode(lattices[0], texts, n)
+        sizes = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(zero_copy_only=False))
+        parts = np.flatnonzero(np.diff(sizes // PART_BYTES, prepend=0)).tolist()  # bounds the memory of a task
+        parts = [_encode(lattices[0], texts[a:b], n) for a, b in zip([0, *parts], [*parts, len(texts)]) if a < b]
+        return pa.concat_arrays(parts) if parts else pa.array([], type=_ARROW)
 
     return encode(text)
 
