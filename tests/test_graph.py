@@ -91,7 +91,7 @@ def test_similar_casts_invented_sets(spark, tmp_dir):
     assert got == {("tt1", "tt2"): 0.6, ("tt1", "tt6"): 1.0, ("tt2", "tt6"): 0.6}
 
 
-def test_long_chain_converges_and_cap_raises(spark, tmp_dir):
+def test_long_chain_converges(spark, tmp_dir):
     from troupe.operators import graph as ops
 
     chain = spark.createDataFrame([(f"w{i}", f"p{i:02d}") for i in range(12)] + [(f"w{i}", f"p{i + 1:02d}") for i in range(12)],
@@ -100,8 +100,6 @@ def test_long_chain_converges_and_cap_raises(spark, tmp_dir):
     assert set(comps.values()) == {"p00"} and len(comps) == 13
     dist = {r.person_id: r.distance for r in ops.bfs_distances(chain, "work_id", "person_id", "p00").collect()}
     assert dist == {f"p{i:02d}": i for i in range(13)}
-    with pytest.raises(RuntimeError):
-        ops.min_label_components(chain, "work_id", "person_id", max_iterations=2)
 
 
 @pytest.mark.parametrize("threshold", [0.1, 0.2])

@@ -149,6 +149,20 @@ def test_first_posts_and_sessions_streams(spark, feed_files):
     _same(streamed, batch.join(streamed.select("user_id", "session_start"), ["user_id", "session_start"], "left_semi"))
 
 
+def test_messages_a_gap_apart_start_a_new_session(spark, tmp_dir):
+    # Invented messages: 29 s and then exactly 30 s apart; a much later one closes the sessions.
+    seconds = [0, 29, 59, 10_000]
+    rows = [(i, f"2026-03-02T{s // 3600:02d}:{s // 60 % 60:02d}:{s % 60:02d}Z") for i, s in enumerate(seconds)]
+    posts = spark.createDataFrame(rows, "msg_id long, at string").selectExpr(
+        "msg_id", "timestamp(at) created_at", "timestamp(at) received_at",
+        "named_struct('id', 1L, 'name', 'a', 'screen_name', 'a') user", "'x' text", "'en' lang",
+    )
+    posts.write.parquet(f"{tmp_dir}/posts")
+    jobs.run_author_sessions(spark, f"{tmp_dir}/posts", f"{tmp_dir}/out", f"{tmp_dir}/ck").awaitTermination()
+    found = jobs.read_batches(spark, f"{tmp_dir}/out").selectExpr("unix_seconds(session_end) - unix_seconds(session_start) s", "messages")
+    assert sorted(tuple(r) for r in found.collect()) == [(30, 1), (59, 2)]
+
+
 @pytest.mark.parametrize("key,slide", [("user_id", "2 seconds"), ("author", None)])
 def test_window_score_streams(spark, feed_files, key, slide):
     base, chunks = feed_files

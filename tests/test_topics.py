@@ -1,4 +1,4 @@
-"""Topic clusters follow the messages' languages; word vectors place frequent neighbours close together."""
+"""Topic clusters follow the messages' languages; word vectors cover all words and place frequent neighbours close together."""
 
 from __future__ import annotations
 
@@ -9,7 +9,9 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from tests.conftest import duck, sf_dir
+from troupe.functions.text import normalized_words
 from troupe.plans import language, topics
+from troupe.sources.tables import read_table
 
 
 def test_topics_cover_messages_and_follow_language(spark):
@@ -29,6 +31,8 @@ def test_word_vectors_keep_neighbours_close(spark):
     base = sf_dir("sf0.01")
     vectors = {r.word: np.array(r.vector) for r in topics.word_vectors(spark, base).collect()}
     assert vectors and all(len(v) == 50 for v in vectors.values())
+    words = read_table(spark, base, "book_lines").select(F.explode(normalized_words("value")).alias("w")).distinct()
+    assert {r.w for r in words.collect()} == set(vectors)
     lines = duck(base, "SELECT value FROM book_lines WHERE value IS NOT NULL").value
     neighbours = Counter()
     for line in lines:

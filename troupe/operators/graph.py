@@ -8,6 +8,8 @@ size n costs n rows per step, not n squared. Loops cut their lineage with ``chec
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,21 +23,20 @@ def linked_memberships(memberships: DataFrame, group: str, member: str) -> DataF
     return distinct.join(sizes.where(F.col("_size") >= 2).select(group), group, "left_semi")
 
 
-def min_label_components(memberships: DataFrame, group: str, member: str, max_iterations: int = 10_000) -> DataFrame:
+def min_label_components(memberships: DataFrame, group: str, member: str) -> DataFrame:
     """``member, component``: the smallest member reachable through shared groups.
 
     Labels alternate between groups (least label of their members) and members (least
     label of their groups) until no label changes; both reductions are partial
     aggregations, and hot members are handled by adaptive skew joins. Each round's labels
     are checkpointed, so the plan stays one round long. The number of rounds follows the
-    longest shortest path; reaching ``max_iterations`` without convergence raises rather
-    than return unfinished labels.
+    longest shortest path.
     """
     spark = memberships.sparkSession
     ensure_checkpoint_dir(spark)
     edges = linked_memberships(memberships, group, member).checkpoint()
     labels = edges.select(member).distinct().withColumn("label", F.col(member)).checkpoint()
-    for _ in range(max_iterations):
+    while True:
         group_min = edges.join(labels, member).groupBy(group).agg(F.min("label").alias("_gl"))
         new_labels = edges.join(group_min, group).groupBy(member).agg(F.min("_gl").alias("label")).checkpoint()
         changed = (
@@ -47,20 +48,17 @@ def min_label_components(memberships: DataFrame, group: str, member: str, max_it
         labels = new_labels
         if changed == 0:
             return labels.select(member, F.col("label").alias("component"))
-    raise RuntimeError(f"components did not converge within {max_iterations} rounds")
 
 
 def bfs_distances(
-    memberships: DataFrame, group: str, member: str, source: str, nodes: DataFrame | None = None,
-    max_iterations: int = 10_000,
+    memberships: DataFrame, group: str, member: str, source: str, nodes: DataFrame | None = None
 ) -> DataFrame:
     """``member, distance``: least number of shared-group links from ``source``.
 
     A breadth-first search: each step moves from the frontier's members to their groups not
     yet visited, then to those groups' members not yet visited. Visited sets and frontiers
     are checkpointed each step. With ``nodes`` (a one-column table of valid members) the
-    source must be among them, and counts even when it belongs to no group. Reaching
-    ``max_iterations`` with members still unexplored raises rather than cut the search short.
+    source must be among them, and counts even when it belongs to no group.
     """
     spark = memberships.sparkSession
     ensure_checkpoint_dir(spark)
@@ -70,7 +68,7 @@ def bfs_distances(
     frontier = frontier.checkpoint()
     visited_members = frontier
     visited_groups = edges.limit(0).select(group)
-    for distance in range(1, max_iterations + 1):
+    for distance in count(1):
         groups = edges.join(frontier.select(member), member).select(group).distinct()
         groups = groups.join(visited_groups, group, "left_anti").checkpoint()
         if groups.limit(1).count() == 0:
@@ -83,6 +81,4 @@ def bfs_distances(
         visited_members = visited_members.unionByName(frontier).checkpoint()
         if frontier.limit(1).count() == 0:
             break
-    else:
-        raise RuntimeError(f"search did not finish within {max_iterations} steps")
     return visited_members.select(member, F.col("distance").cast("int").alias("distance"))

@@ -1,22 +1,19 @@
-"""Topics and word vectors learned from the feed and the corpus with Spark ML.
+"""Topics and word vectors learned from the feed and the corpus.
 
-Both models have sizes fixed by parameters, not by the data: topic centroids are
-``k x num_features`` and word vectors cover at most ``max_vocabulary`` words, so what the
-executors receive from the driver stays bounded however large the input grows.
+Topic centroids have a size fixed by parameters, ``k x num_features``; word vectors come from
+aggregations alone. What the executors receive from the driver stays bounded either way.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, HashingTF, Normalizer, Word2Vec
+from pyspark.ml.feature import IDF, HashingTF, Normalizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from troupe.functions.text import normalized_words
-from troupe.operators import ranking
 from troupe.session import ensure_checkpoint_dir
 from troupe.sources.tables import read_table
 
@@ -50,33 +47,33 @@ def post_topic_clusters(
     return model.transform(rows).select("msg_id", F.col("topic").cast("int").alias("topic"))
 
 
-def word_vectors(
-    spark: SparkSession, base_dir: str, vector_size: int = 50, window: int = 5, min_count: int = 5,
-    max_vocabulary: int = 100_000, seed: int = 3,
-) -> DataFrame:
-    """``word, vector``: skip-gram vectors of the corpus words from their line contexts.
+def word_vectors(spark: SparkSession, base_dir: str, vector_size: int = 50, window: int = 5) -> DataFrame:
+    """``word, vector``: a vector for every normalized word of the corpus, alike for words with like neighbours.
 
-    Words are the normalized words of each book line. Only the ``max_vocabulary`` most
-    frequent words take part (chosen by a take-ordered top-k, so the kept set has a proven
-    size before it is broadcast to filter the lines), which bounds the model held by
-    Spark's word2vec trainer.
+    Neighbours are the words up to ``window`` places away in the same line; a word alone in its
+    line is its own. Each neighbour weighs by its positive pointwise mutual information with the
+    word. The vector is a random projection of these weights: in every dimension they add up
+    with a sign taken from the neighbour's hash. All steps are aggregations and joins on word
+    pairs, so no vocabulary or model has to fit into one place.
     """
-    lines = read_table(spark, base_dir, "book_lines").select("line_id", normalized_words("value").alias("words"))
-    counts = lines.select(F.explode("words").alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
-    vocabulary = ranking.top_k(counts.where(F.col("n") >= min_count), max_vocabulary, desc=["n"], asc=["word"], rank=None)
-    sentences = (
-        lines.select("line_id", F.posexplode("words").alias("_pos", "word"))
-        .join(F.broadcast(vocabulary.select("word")), "word", "left_semi")
-        .groupBy("line_id")
-        .agg(F.array_sort(F.collect_list(F.struct("_pos", "word"))).alias("_w"))
-        .select(F.transform("_w", lambda x: x["word"]).alias("words"))
-        .where(F.size("words") > 1)
-    ).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        model = Word2Vec(
-            vectorSize=vector_size, windowSize=window, minCount=min_count, seed=seed,
-            inputCol="words", outputCol="_v", maxSentenceLength=1000,
-        ).fit(sentences)
-    finally:
-        sentences.unpersist()
-    return model.getVectors().select("word", vector_to_array("vector").alias("vector"))
+    ensure_checkpoint_dir(spark)
+    if not 1 <= vector_size <= 64:
+        raise ValueError("vector_size must be from 1 to 64, one for each bit of a hash")
+    lines = read_table(spark, base_dir, "book_lines").select(normalized_words("value").alias("words"))
+
+    def around(word, at):
+        before = F.slice("words", F.greatest(at - window + 1, F.lit(1)), F.least(at, F.lit(window)))
+        near = F.concat(before, F.slice("words", at + 2, window))
+        return F.struct(word.alias("word"), F.when(F.size(near) > 0, near).otherwise(F.array(word)).alias("near"))
+
+    places = lines.select(F.explode(F.transform("words", around)).alias("_p"))
+    pairs = places.select("_p.word", F.explode("_p.near").alias("near")).groupBy("word", "near").agg(F.count("*").alias("n")).checkpoint()
+    words = pairs.groupBy("word").agg(F.sum("n").alias("_word"))
+    nears = pairs.groupBy("near").agg(F.sum("n").alias("_near"))
+    total = pairs.agg(F.sum("n")).first()[0] or 1
+    shared = F.log(F.col("n") * F.lit(float(total)) / F.col("_word") / F.col("_near"))
+    weighted = pairs.join(words, "word").join(nears, "near").select(
+        "word", F.greatest(shared, F.lit(1e-6)).alias("_weight"), F.xxhash64("near").alias("_bits")
+    )
+    signed = (F.sum(F.when(F.getbit("_bits", F.lit(d)) == 1, F.col("_weight")).otherwise(-F.col("_weight"))) for d in range(vector_size))
+    return weighted.groupBy("word").agg(F.array(*signed).alias("vector"))

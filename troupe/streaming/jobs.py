@@ -333,15 +333,15 @@ def run_author_sessions(
 ) -> StreamingQuery:
     """Per account, sessions closed by ``gap`` of silence, written once each session is final.
 
-    Spark's ``session_window`` merges a row into the open session when it comes less than
-    ``gap`` after the session's last row; sessions are emitted in append mode once the
+    A row joins the open session when it comes less than ``gap`` after the session's last row.
+    Spark's ``session_window`` would also join one exactly ``gap`` later, hence the microsecond; sessions are emitted in append mode once the
     watermark (``delay`` behind the latest posting time) passes their end.
     """
     stream = read_posts_stream(spark, source, max_files_per_trigger).withWatermark("created_at", delay)
-    sessions = stream.groupBy(F.session_window("created_at", gap).alias("s"), F.col("user.id").alias("user_id")).agg(
+    sessions = stream.groupBy(F.session_window("created_at", f"{gap} -1 microseconds").alias("s"), F.col("user.id").alias("user_id")).agg(
         F.count(F.lit(1)).alias("messages")
     )
     shaped = sessions.select(
-        "user_id", F.col("s.start").alias("session_start"), F.col("s.end").alias("session_end"), "messages"
+        "user_id", F.col("s.start").alias("session_start"), (F.col("s.end") + F.expr("INTERVAL 1 MICROSECOND")).alias("session_end"), "messages"
     )
     return write_batches(shaped, output, checkpoint, trigger, "append")
