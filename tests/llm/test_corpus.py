@@ -168,6 +168,9 @@ def test_pieces_match_every_segmentation_and_decode_exactly(spark, odd):
         assert found[0][1] == want[0][1] and len({tuple(ids) for _, ids in found}) == len(found)
     whole = pieces.encode_documents(odd, model_file("piece_bpe_32k.model"))
     assert whole.where("exact").count() == odd.count()
+    with open(model_file("piece_bpe_32k.model"), "rb") as file:
+        decoded = whole.where("doc_id = 6").select(pieces.decode_pieces("ids", file.read()).alias("text"))
+    assert decoded.first().text == "Ä b\n\n c, d. e's"
 
 
 def test_quality_of_held_out_documents(spark, odd):

@@ -17,10 +17,10 @@ from troupe.llm.words import BASE, mixed
 
 SPACE_MARK = "▁"
 SEGMENTATIONS = 4
-PART_BYTES = 12 << 20  # of texts, encoded together
+PART_BYTES = 4 << 20  # of texts, encoded together
 SLICE_CHARS = 1 << 17  # of distinct words, whose lattices are built together
 TABLE_BITS = 22
-ENCODED = "struct<ids:array<int>,score:double,alternatives:array<struct<score:double,changes:array<struct<at:int,drop:int,ids:array<int>>>>>>"
+ENCODED = "struct<ids:array<int>,score:double,exact:boolean,alternatives:array<struct<score:double,changes:array<struct<at:int,drop:int,ids:array<int>>>>>>"
 
 
 class Pieces:
@@ -218,7 +218,18 @@ def _encode(lattices: Lattices, texts: pa.Array, n: int) -> pa.Array:
         alternatives.append([{"score": score, "changes": changes} for score, changes in found[1:]])
     totals = np.add.reduceat(scores[order], cuts[:-1])
     lists = pa.ListArray.from_arrays(pa.array(offsets[cuts], pa.int32()), taken.flatten())
-    return pa.StructArray.from_arrays([lists, pa.array(totals), pa.array(alternatives, _ARROW[2].type)], fields=list(_ARROW))
+    exact = pc.equal(_decode(pieces.content, lists), texts.fill_null(""))
+    return pa.StructArray.from_arrays([lists, pa.array(totals), exact, pa.array(alternatives, _ARROW[3].type)], fields=list(_ARROW))
+
+
+def _decode(content: pa.Array, lists: pa.Array) -> pa.Array:
+    """The text of each list of ids, from the bytes of its pieces without the space put before."""
+    joined = content.take(lists.flatten())
+    places = np.frombuffer(joined.buffers()[1], np.int64)
+    data = memoryview(joined.buffers()[2] or b"")
+    cuts = places[np.append(0, np.cumsum(lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)))].tolist()
+    known = lists.is_valid().to_pylist()
+    return pa.array([str(data[a + 1 : b], "utf-8") if some else None for a, b, some in zip(cuts, cuts[1:], known)], pa.string())
 
 
 _CHANGE = pa.struct([("at", pa.int32()), ("drop", pa.int32()), ("ids", pa.list_(pa.int32()))])
@@ -226,6 +237,7 @@ _ARROW = pa.struct(
     [
         ("ids", pa.list_(pa.int32())),
         ("score", pa.float64()),
+        ("exact", pa.bool_()),
         ("alternatives", pa.list_(pa.struct([("score", pa.float64()), ("changes", pa.list_(_CHANGE))]))),
     ]
 )
@@ -234,7 +246,8 @@ _ARROW = pa.struct(
 def encode_pieces(text: str | Column, model: bytes, n: int = SEGMENTATIONS, ranked: bool = True) -> Column:
     """The ``n`` best segmentations of each whole text, as one struct; null counts as empty.
 
-    ``ids`` and ``score`` (log probability) are those of the best. Each of ``alternatives``, in
+    ``ids`` and ``score`` (log probability) are those of the best; ``exact`` tells whether
+    decoding these gives back the text. Each of ``alternatives``, in
     order, has the ``score`` that it falls short by and its ``changes``: from place ``at`` of
     the best ids, ``drop`` ids give way to others. As in SentencePiece, a space is put before
     the text, so an empty text is one piece.
@@ -251,8 +264,12 @@ def encode_pieces(text: str | Column, model: bytes, n: int = SEGMENTATIONS, rank
             lattices.append(Lattices(Pieces(model, ranked)))
         sizes = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(zero_copy_only=False))
         parts = np.flatnonzero(np.diff(sizes // PART_BYTES, prepend=0)).tolist()  # bounds the memory of a task
-        parts = [_encode(lattices[0], texts[a:b], n) for a, b in zip([0, *parts], [*parts, len(texts)]) if a < b]
-        return pa.concat_arrays(parts) if parts else pa.array([], type=_ARROW)
+        found = []
+        for a, b in zip([0, *parts], [*parts, len(texts)]):
+            if a < b:
+                found.append(_encode(lattices[0], texts[a:b], n))
+                pa.default_memory_pool().release_unused()
+        return pa.concat_arrays(found) if found else pa.array([], type=_ARROW)
 
     return encode(text)
 
@@ -265,11 +282,7 @@ def decode_pieces(ids: str | Column, model: bytes) -> Column:
     def decode(lists: pa.Array) -> pa.Array:
         if not contents:
             contents.append(Pieces(model, ranked=False).content)
-        joined = contents[0].take(lists.flatten())
-        places = joined.offsets.to_numpy() if hasattr(joined, "offsets") else np.frombuffer(joined.buffers()[1], np.int64)
-        cuts = places[np.append(0, np.cumsum(lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)))]
-        data = joined.buffers()[2].to_pybytes() if joined.buffers()[2] else b""
-        return pa.array([data[a + 1 : b].decode() if some else None for a, b, some in zip(cuts, cuts[1:], lists.is_valid().to_pylist())], pa.string())
+        return _decode(contents[0], lists)
 
     return decode(ids)
 
@@ -278,9 +291,8 @@ def encode_documents(docs: DataFrame, model_file: str, text: str = "text", doc_i
     """Per row of ``docs``: its id, the best ids and score, the alternatives, and whether decoding gives back the text."""
     with open(model_file, "rb") as file:
         model = file.read()
-    encoded = docs.select(doc_id, filled(text).alias("_text")).withColumn("_found", encode_pieces("_text", model))
-    exact = decode_pieces("_found.ids", model) == F.col("_text")
-    return encoded.select(doc_id, F.size("_found.ids").alias("n_pieces"), "_found.*", exact.alias("exact"))
+    encoded = docs.select(doc_id, encode_pieces(filled(text), model).alias("_found"))
+    return encoded.select(doc_id, F.size("_found.ids").alias("n_pieces"), "_found.*")
 
 
 def piece_segmentations(spark: SparkSession, folder: str) -> DataFrame:
