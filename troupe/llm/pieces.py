@@ -5,6 +5,7 @@ from __future__ import annotations
 import heapq
 import os
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -178,6 +179,12 @@ class Lattices:
         return ids, np.searchsorted(owner, np.arange(len(texts)), side="right"), forward[tips], forward[tips] - second
 
 
+@lru_cache(maxsize=1)
+def _lattices(model: bytes, ranked: bool) -> Lattices:
+    """Built once per Python process, which serves many tasks."""
+    return Lattices(Pieces(model, ranked))
+
+
 def _encode(lattices: Lattices, texts: pa.Array, n: int) -> pa.Array:
     pieces = lattices.pieces
     words = pc.split_pattern(texts.fill_null(""), " ")
@@ -256,20 +263,17 @@ def encode_pieces(text: str | Column, model: bytes, n: int = SEGMENTATIONS, rank
     found once. Further ones are searched for in just the words that they can differ in, and
     combined.
     """
-    lattices = []
 
     @F.arrow_udf(ENCODED)
-    def encode(texts: pa.Array) -> pa.Array:
-        if not lattices:
-            lattices.append(Lattices(Pieces(model, ranked)))
-        sizes = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(zero_copy_only=False))
-        parts = np.flatnonzero(np.diff(sizes // PART_BYTES, prepend=0)).tolist()  # bounds the memory of a task
-        found = []
-        for a, b in zip([0, *parts], [*parts, len(texts)]):
-            if a < b:
-                found.append(_encode(lattices[0], texts[a:b], n))
-                pa.default_memory_pool().release_unused()
-        return pa.concat_arrays(found) if found else pa.array([], type=_ARROW)
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        lattices = _lattices(model, ranked)
+        for texts in batches:
+            sizes = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(zero_copy_only=False))
+            parts = np.flatnonzero(np.diff(sizes // PART_BYTES, prepend=0)).tolist()
+            for a, b in zip([0, *parts], [*parts, len(texts)]):
+                if a < b:  # each part leaves the task before the next is encoded
+                    yield _encode(lattices, texts[a:b], n)
+                    pa.default_memory_pool().release_unused()
 
     return encode(text)
 
