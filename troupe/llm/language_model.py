@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import zlib
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from troupe.llm.common import filled, join_stored, read, stored
-from troupe.llm.words import LOWER, WordHasher, chunks
+from troupe.llm.words import LOWER, WordHasher, chunks, parts
 
 VOCABULARY = 2048  # words with weights of their own; all others share one class
 HEAD = 1 << 17  # most frequent words, whose counts every task holds; the counts of others are joined
@@ -21,6 +22,7 @@ TRAINING_DOCS = 3_000  # documents that train the network, chosen by hash; word
 TRAINING_BYTES = 20_000  # longest document that trains the network
 TRAINING_LANES = 64
 RATE = 0.01
+PART_BYTES = 16 << 20  # of texts, scored together
 END, OTHER = 0, VOCABULARY
 END_HASH = np.int64(-1)
 
@@ -229,7 +231,11 @@ def score_documents(docs: DataFrame, held_out: Column, text: str = "text", doc_i
     fields = "n long, n_known long, log_count double, log_other double, n_other long, network double, rare array<long>"
 
     @F.arrow_udf(f"struct<{fields.replace(' ', ':').replace(',:', ',')}>")
-    def scored(texts: pa.Array) -> pa.Array:
+    def scored(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            yield from map(score_part, parts(texts, PART_BYTES))
+
+    def score_part(texts: pa.Array) -> pa.Array:
         words, lengths = _hashes(texts)
         places, held = look_up(words)
         first = np.cumsum(lengths) - lengths

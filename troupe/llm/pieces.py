@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from troupe.llm.common import filled, read
-from troupe.llm.words import BASE, mixed
+from troupe.llm.words import BASE, mixed, parts
 
 SPACE_MARK = "▁"
 SEGMENTATIONS = 4
@@ -268,12 +268,9 @@ def encode_pieces(text: str | Column, model: bytes, n: int = SEGMENTATIONS, rank
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         lattices = _lattices(model, ranked)
         for texts in batches:
-            sizes = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(zero_copy_only=False))
-            parts = np.flatnonzero(np.diff(sizes // PART_BYTES, prepend=0)).tolist()
-            for a, b in zip([0, *parts], [*parts, len(texts)]):
-                if a < b:  # each part leaves the task before the next is encoded
-                    yield _encode(lattices, texts[a:b], n)
-                    pa.default_memory_pool().release_unused()
+            for part in parts(texts, PART_BYTES):  # each leaves the task before the next is encoded
+                yield _encode(lattices, part, n)
+                pa.default_memory_pool().release_unused()
 
     return encode(text)
 

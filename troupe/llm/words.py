@@ -6,6 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 CHUNK_BYTES = 4 << 20
 CHUNK_TEXTS = 1 << 14
@@ -28,6 +29,13 @@ def chunks(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         first = last
 
 
+def parts(texts: pa.Array, size: int) -> Iterator[pa.Array]:
+    """The same texts in runs of about ``size`` bytes, which bounds the memory of work on one batch."""
+    run = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64)) // size
+    cuts = [0, *np.flatnonzero(np.diff(run, prepend=0)).tolist(), len(texts)]
+    yield from (texts[a:b] for a, b in zip(cuts, cuts[1:]) if a < b)
+
+
 def mixed(x: np.ndarray) -> np.ndarray:
     """Spread the bits of 64-bit numbers (the finaliser of SplitMix64)."""
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
