@@ -6,7 +6,7 @@ import pytest
 
 from tests.conftest import sf_dir
 from troupe.cli import RESULTS
-from troupe.plans import catalog, feed
+from troupe.plans import catalog, feed, quality
 
 # Jobs whose plans legitimately hold Python (a per-task summary) or Spark ML stages.
 PYTHON_IN_TASKS = {"approx_heavy_words"}
@@ -55,3 +55,13 @@ def test_top_k_plans_limit_before_moving_rows(spark):
 def test_window_ranking_reuses_the_window_exchange(spark):
     plan = _plan(feed.author_activity(spark, sf_dir("sf0.001")))
     assert plan.count("Exchange hashpartitioning") == 2
+
+
+@pytest.mark.parametrize("query", [quality.performers_without_credits, catalog.people_in_both_catalogs])
+def test_one_sided_joins_reduce_the_looked_up_side(spark, query):
+    """A performer in a tenth of all casts reaches the join as one row."""
+    lines = query(spark, sf_dir("sf0.001"))._jdf.queryExecution().optimizedPlan().toString().split("\n")
+    at = next(i for i, line in enumerate(lines) if "Join LeftAnti" in line or "Join LeftSemi" in line)
+    indent = lines[at].index("Join")
+    right = next(line for line in lines[at + 1 :] if line[indent:].startswith("+- "))
+    assert "Aggregate" in right

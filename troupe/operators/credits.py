@@ -82,4 +82,4 @@ def union_rows(left: DataFrame, right: DataFrame) -> DataFrame:
 
 def keys_in_both(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     """Distinct keys that occur on both sides, via a semi join (no pairs are formed)."""
-    return left.select(key).distinct().join(right.select(key), key, "left_semi")
+    return left.select(key).distinct().join(right.select(key).distinct(), key, "left_semi")

@@ -115,7 +115,7 @@ def dangling_cast_ids(spark: SparkSession, base_dir: str) -> DataFrame:
 def performers_without_credits(spark: SparkSession, base_dir: str) -> DataFrame:
     """Performers whose id occurs in no film or series cast: ``person_id, name``."""
     performers = read_table(spark, base_dir, "performers")
-    cited = cast_entries(spark, base_dir).select("person_id")
+    cited = cast_entries(spark, base_dir).select("person_id").distinct()
     return performers.join(cited, "person_id", "left_anti").select("person_id", "name")
 
 
