@@ -198,6 +198,14 @@ def test_language_model_beats_word_frequencies(spark, odd):
     assert language_model.score_documents(odd, F.lit(None).cast("boolean")).count() == odd.count()
 
 
+def test_language_model_learns_from_long_texts(spark):
+    # Made up for the test: each word tells the next, in texts of 30,000 bytes and more.
+    texts = [(i, " ".join(f"word{(i + k) % 10}" for k in range(6_000)), None) for i in range(41)]
+    found = language_model.score_documents(spark.createDataFrame(texts, DOCS), F.col("doc_id") == 40).where("held_out").first()
+    assert found.score > found.base_score + 0.5 * found.n_tokens
+    assert language_model.vocabulary_size(10**8) > 4 * language_model.vocabulary_size(10**6)
+
+
 def test_digest_of_an_empty_text(spark):
     row = exact_dedup.exact_duplicate_report(spark, sf_dir("sf0.001")).where("group_size > 1").first()
     assert len(row.text_sha256) == len(hashlib.sha256(b"").hexdigest())

@@ -16,13 +16,13 @@ def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{table}.parquet")
 
 
-def stored(df: DataFrame, label: str) -> DataFrame:
-    """Write ``df`` below the shared checkpoint folder and read it back.
+def stored(df: DataFrame, label: str, *by: str) -> DataFrame:
+    """Write ``df`` below the shared checkpoint folder, in a folder for each value of ``by``, and read it back.
 
     Later steps start from these files, so a lost executor repeats none of the work before.
     """
     path = scratch_path(df.sparkSession, label)
-    df.write.parquet(path)
+    df.write.partitionBy(*by).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

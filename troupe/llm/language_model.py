@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import copy
 import zlib
 from collections.abc import Iterator
+from math import ceil, isqrt
 
 import numpy as np
 import pyarrow as pa
@@ -13,17 +15,20 @@ from pyspark.sql import functions as F
 from troupe.llm.common import filled, join_stored, read, stored
 from troupe.llm.words import LOWER, WordHasher, chunks, parts
 
-VOCABULARY = 2048  # words with weights of their own; all others share one class
-HEAD = 1 << 17  # most frequent words, whose counts every task holds; the counts of others are joined
+VOCABULARY = 2048  # words with weights of their own at least; their number grows with the root of all words
+HEAD = 1 << 17  # most frequent words at least, whose counts every task holds; the counts of others are joined
 HIDDEN = 24
-CLASS_WORDS = 64
 WINDOW = 32
-TRAINING_DOCS = 3_000  # documents that train the network, chosen by hash; word counts come from all
-TRAINING_BYTES = 20_000  # longest document that trains the network
-TRAINING_LANES = 64
+LESSON = 200  # words in a lesson for each of the vocabulary, so that its weights take less room than its text
+LESSON_WORDS = 1 << 26  # in a lesson at most, apart from its last text
+LANES = 512
+LANE_WORDS = 5_000  # a lesson has a lane for each so many words, up to ``LANES``
 RATE = 0.01
+WARM_UP = 10  # windows until a lesson learns at full rate
 PART_BYTES = 16 << 20  # of texts, scored together
-END, OTHER = 0, VOCABULARY
+OUTPUT_ROWS = 1 << 15  # words whose probabilities are taken together
+BLOCK_ROWS = 1 << 14  # rows of weights averaged together
+END = 0
 END_HASH = np.int64(-1)
 
 
@@ -61,26 +66,39 @@ def _log_softmax(x: np.ndarray) -> np.ndarray:
     return x - np.log(np.exp(x).sum(axis=1, keepdims=True))
 
 
+def vocabulary_size(words: int) -> int:
+    """How many words get weights of their own, after counting ``words`` in all."""
+    return max(VOCABULARY, 2 * isqrt(words))
+
+
 class Network:
     """Gated recurrent units over words; the output first picks a class of words, then a word in it.
 
     It starts at the word frequencies, which the output biases hold, and learns what the words
-    before change about them.
+    before change about them. Places from ``other`` on stand for words outside the vocabulary:
+    as a next word they are one class, as a word read before they share ``shared`` input rows.
     """
 
     def __init__(self, frequencies: np.ndarray):
         """``frequencies``: of the end, the other words of the vocabulary, and all words outside it."""
         random = np.random.default_rng(0)
-        share = np.log(np.maximum(frequencies, 0.5) / np.maximum(frequencies, 0.5).sum()).astype(np.float32)
-        self.word_class = np.append(np.arange(VOCABULARY) // CLASS_WORDS, VOCABULARY // CLASS_WORDS)
+        self.other = len(frequencies) - 1
+        self.shared = self.other // 4
+        frequencies = np.maximum(frequencies, 0.5)
+        share = np.log(frequencies / frequencies.sum()).astype(np.float32)
+        # Classes of equal sums of root frequencies: frequent words are in small ones.
+        reach = np.cumsum(np.sqrt(frequencies[:-1]))
+        own = np.unique((reach / reach[-1] * isqrt(self.other)).astype(np.int64), return_inverse=True)[1]
+        self.word_class = np.append(own, own[-1] + 1)
+        self.class_start = np.searchsorted(own, np.arange(own[-1] + 2))
         classes = self.word_class[-1] + 1
         small = lambda *shape: (random.standard_normal(shape) * 0.1).astype(np.float32)
         self.weights = {
-            "input": small(VOCABULARY + 1, 3 * HIDDEN),
+            "input": small(self.other + self.shared, 3 * HIDDEN),
             "hidden": small(HIDDEN, 3 * HIDDEN),
             "class": small(HIDDEN, classes) * 0,
             "class_bias": np.log(np.bincount(self.word_class, np.exp(share), classes)).astype(np.float32),
-            "word": small(VOCABULARY, HIDDEN) * 0,
+            "word": small(self.other, HIDDEN) * 0,
             "word_bias": share[:-1].copy(),
         }
 
@@ -94,7 +112,7 @@ class Network:
 
     def output(self, states: np.ndarray, words: np.ndarray, slopes: dict | None = None) -> tuple[np.ndarray, np.ndarray | None]:
         """Natural log probability of each word after its state; with ``slopes``, adds to them and returns those of the states."""
-        w, of = self.weights, self.word_class[words]
+        w, of = self.weights, self.word_class[np.minimum(words, self.other)]
         rows = np.arange(len(words))
         classes = _log_softmax(states @ w["class"] + w["class_bias"])
         scores = classes[rows, of]
@@ -106,13 +124,13 @@ class Network:
             slopes["class_bias"] += error.sum(axis=0)
             back = error @ w["class"].T
         order = np.argsort(of, kind="stable")
-        cuts = np.searchsorted(of[order], np.arange(VOCABULARY // CLASS_WORDS + 1))
+        cuts = np.searchsorted(of[order], np.arange(len(self.class_start)))
         for k, (a, b) in enumerate(zip(cuts, cuts[1:])):
             if a == b:
                 continue
-            at, members = order[a:b], slice(k * CLASS_WORDS, (k + 1) * CLASS_WORDS)
+            at, members = order[a:b], slice(self.class_start[k], self.class_start[k + 1])
             inside = _log_softmax(states[at] @ w["word"][members].T + w["word_bias"][members])
-            own = words[at] - k * CLASS_WORDS
+            own = words[at] - members.start
             scores[at] += inside[np.arange(b - a), own]
             if slopes is not None:
                 error = -np.exp(inside)
@@ -122,42 +140,59 @@ class Network:
                 back[at] += error @ w["word"][members]
         return scores, back
 
-    def train(self, words: np.ndarray) -> None:
-        """One pass of truncated backpropagation over texts laid end to end in parallel lanes."""
-        steps = len(words) // TRAINING_LANES
-        if steps < 2:
-            return
-        lanes = words[: steps * TRAINING_LANES].reshape(TRAINING_LANES, steps).T
-        state = np.zeros((TRAINING_LANES, HIDDEN), np.float32)
+    def train(self, words: np.ndarray, lengths: np.ndarray, begun: float = 0.0, share: float = 1.0) -> None:
+        """One pass of truncated backpropagation over whole texts, laid end to end in parallel lanes.
+
+        The pass is ``share`` of all training, of which ``begun`` lies behind; the rate falls in
+        the second half. Every word is predicted once. Lanes end with a text, so their lengths
+        differ; where few are left, a window counts as much less as it has fewer words.
+        """
+        lanes = min(LANES, ceil(len(words) / LANE_WORDS))
+        starts = np.cumsum(lengths) - lengths
+        first = starts[np.unique(starts * lanes // len(words), return_index=True)[1]]
+        sizes = np.diff(np.append(first, len(words)))
+        order = np.argsort(-sizes, kind="stable")
+        first, sizes = first[order], sizes[order]
+        running = np.searchsorted(-sizes, -np.arange(sizes[0]), side="left")
+        state, past = np.zeros((len(first), HIDDEN), np.float32), 0
         moments = {k: [np.zeros_like(v), np.zeros_like(v)] for k, v in self.weights.items()}
-        for turn, start in enumerate(range(0, steps - 1, WINDOW), 1):
-            read_, states = [], []
-            for t in range(start, min(start + WINDOW, steps - 1)):
-                state = state * (lanes[t] != END)[:, None]  # a new text starts afresh
-                state, seen = self.step(state, lanes[t])
-                read_.append(seen)
+        for turn, start in enumerate(range(0, len(running), WINDOW), 1):
+            seen, states, targets = [], [], []
+            for t in range(start, min(start + WINDOW, len(running))):
+                n = running[t]
+                before = words[first[:n] + t - 1] if t else np.full(n, END)
+                state, step = self.step(state[:n] * (before != END)[:, None], before)  # a new text starts afresh
+                seen.append(step)
                 states.append(state)
-            slopes = {k: np.zeros_like(v) for k, v in self.weights.items()}
-            targets = lanes[start + 1 : start + 1 + len(states)]
-            _, back = self.output(np.concatenate(states), targets.ravel(), slopes)
-            self._backward(read_, back.reshape(len(states), TRAINING_LANES, HIDDEN), slopes)
-            rate = RATE * min(1.0, 2 * (1 - start / steps))
+                targets.append(words[first[:n] + t])
+            slopes = {k: np.zeros_like(v) for k, v in self.weights.items() if k != "input"}
+            _, back = self.output(np.concatenate(states), np.concatenate(targets), slopes)
+            read_, slopes["input"] = self._backward(seen, np.split(back, np.cumsum(list(map(len, states)))[:-1]), slopes)
+            rate = RATE * min(1.0, turn / WARM_UP, 2 * (1 - begun - share * past / len(words))) * len(back) / (len(first) * WINDOW)
+            past += len(back)
             for k, (mean, square) in moments.items():
-                slope = slopes[k] / targets.size
-                mean += 0.1 * (slope - mean)
-                square += 0.01 * (slope * slope - square)
-                self.weights[k] += rate * (mean / (1 - 0.9**turn)) / (np.sqrt(square / (1 - 0.99**turn)) + 1e-6)
-
-    def _backward(self, steps: list[tuple], outer: np.ndarray, slopes: dict) -> None:
-        later = np.zeros_like(outer[0])
-        for (state, word, update, reset, new, kept), own in zip(reversed(steps), outer[::-1], strict=True):
-            slope = later + own
+                rows = read_ if k == "input" else slice(None)
+                slope = slopes[k] / len(back)
+                mean[rows] += 0.1 * (slope - mean[rows])
+                square[rows] += 0.01 * (slope * slope - square[rows])
+                self.weights[k][rows] += rate * (mean[rows] / (1 - 0.9**turn)) / (np.sqrt(square[rows] / (1 - 0.99**turn)) + 1e-8)
+
+    def _backward(self, steps: list[tuple], outer: list[np.ndarray], slopes: dict) -> tuple[np.ndarray, np.ndarray]:
+        """Adds to the slopes of ``hidden``; returns the input rows that were read, and their slopes."""
+        later, words, inputs = outer[-1][:0], [], []
+        for (state, word, update, reset, new, kept), slope in zip(reversed(steps), reversed(outer), strict=True):
+            slope[: len(later)] += later
             inner = slope * (1 - update) * (1 - new * new)
             gates = np.concatenate([slope * (state - new) * update * (1 - update), inner * kept * reset * (1 - reset)], axis=1)
             through = np.concatenate([gates, inner * reset], axis=1)
-            np.add.at(slopes["input"], word, np.concatenate([gates, inner], axis=1))
+            words.append(word)
+            inputs.append(np.concatenate([gates, inner], axis=1))
             slopes["hidden"] += state.T @ through
             later = (slope * update + through @ self.weights["hidden"].T) * (word != END)[:, None]
+        words = np.concatenate(words)
+        order = np.argsort(words, kind="stable")
+        rows, at = np.unique(words[order], return_index=True)
+        return rows, np.add.reduceat(np.concatenate(inputs)[order], at)
 
     def score(self, words: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """Log10 probability of each text, read from start to end; states pass from window to window."""
@@ -174,13 +209,59 @@ class Network:
                 states.append(state)
                 targets.append(words[first[:n] + t])
                 lanes.append(np.arange(n))
-            scores = self.output(np.concatenate(states), np.concatenate(targets))[0]
+            states, targets = np.concatenate(states), np.concatenate(targets)
+            runs = [slice(a, a + OUTPUT_ROWS) for a in range(0, len(targets), OUTPUT_ROWS)]
+            scores = np.concatenate([self.output(states[run], targets[run])[0] for run in runs])
             total += np.bincount(np.concatenate(lanes), scores, minlength=len(total))
         result = np.empty(len(lengths))
         result[order] = total / np.log(10)
         return result
 
 
+def train_together(network: Network, lessons: DataFrame, rounds: int) -> None:
+    """Train on every row of ``lessons`` (round, texts, words), with one task for each lesson of a round.
+
+    All lessons of a round start from the same weights, and their results are averaged before
+    the next. An input row counts by how often a lesson has read it, so that words which few
+    lessons hold are learned as fast as others. Tasks average the weights, too; only the
+    result leaves them.
+    """
+    widths = {k: v[0].size for k, v in network.weights.items()}
+
+    def averaged(block: pa.Table) -> pa.Table:
+        block = block.sort_by([("lesson", "ascending")])
+        total = count = 0
+        for values, counts in zip(block["values"], block["counts"], strict=True):
+            counts = np.frombuffer(counts.as_buffer(), np.float32).astype(np.float64)
+            total = total + np.frombuffer(values.as_buffer(), np.float32).reshape(len(counts), -1) * counts[:, None]
+            count = count + counts
+        mean = (total / count[:, None]).astype(np.float32)
+        return pa.table({"name": block["name"][:1], "at": block["at"][:1], "values": pa.array([mean.tobytes()], pa.binary())})
+
+    for turn in range(rounds):
+
+        def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for lesson, lengths, words in (row.values() for batch in batches for row in batch.to_pylist()):
+                words, lengths = np.frombuffer(words, np.int32), np.frombuffer(lengths, np.int64)
+                own = copy.deepcopy(network)
+                own.train(words, lengths, turn / rounds, 1 / rounds)
+                for name, weights in own.weights.items():
+                    counts = np.full(len(weights), len(words), np.float32)
+                    if name == "input":
+                        counts = np.bincount(words, minlength=len(weights)).astype(np.float32) + np.float32(1e-3)
+                    for at in range(0, len(weights), BLOCK_ROWS):
+                        rows = slice(at, at + BLOCK_ROWS)
+                        values = [[lesson], [name], [at], [weights[rows].tobytes()], [counts[rows].tobytes()]]
+                        yield pa.record_batch(values, names=["lesson", "name", "at", "values", "counts"])
+
+        learned = lessons.where(F.col("round") == turn).select("lesson", "lengths", "words")
+        learned = learned.mapInArrow(learn, "lesson long, name string, at long, values binary, counts binary")
+        learned = learned.groupBy("name", "at").applyInArrow(averaged, "name string, at long, values binary").toArrow()
+        for name, at, values in (row.values() for row in learned.to_pylist()):
+            rows = np.frombuffer(values, np.float32).reshape(-1, widths[name])
+            network.weights[name][at : at + len(rows)] = rows.reshape(network.weights[name][at : at + len(rows)].shape)
+
+
 def score_documents(docs: DataFrame, held_out: Column, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
     """Per row of ``docs``: ``held_out``, ``n_tokens``, ``n_known``, ``train_tokens``, ``base_score`` and ``score``.
 
@@ -189,6 +270,9 @@ def score_documents(docs: DataFrame, held_out: Column, text: str = "text", doc_i
     log10 probabilities of the whole text: ``base_score`` from smoothed word frequencies alone,
     ``score`` from the network. A null in ``held_out`` counts as false.
 
+    The network learns from the whole text of every row that is not held out, in rounds of
+    parallel lessons; the number of both, and its vocabulary, grow with the words counted.
+
     Words outside the network's vocabulary form one class, in which each has its smoothed share
     of all counts. The counts cover every row that may be learned from. Each task holds those
     of the most frequent words; the rare words of a document are joined with theirs, so no key
@@ -200,33 +284,45 @@ def score_documents(docs: DataFrame, held_out: Column, text: str = "text", doc_i
     total, distinct, texts = counts.agg(
         F.coalesce(F.sum("count"), F.lit(0)), F.count("*"), F.coalesce(F.sum(F.when(F.col("word") == int(END_HASH), F.col("count"))), F.lit(0))
     ).first()
-    head = counts.where(F.col("word") != int(END_HASH)).orderBy(F.desc("count"), "word").limit(HEAD).toArrow()
+    size = vocabulary_size(total)
+    head = counts.where(F.col("word") != int(END_HASH)).orderBy(F.desc("count"), "word").limit(max(HEAD, size)).toArrow()
     frequent = np.append(END_HASH, head["word"].to_numpy())
     times = np.append(texts, head["count"].to_numpy())
-    place = np.minimum(np.arange(len(frequent)), OTHER)
+    place = np.arange(len(frequent))
     by_hash = np.argsort(frequent)
     frequent, times_, place = frequent[by_hash], times[by_hash], place[by_hash]
-    outside = total - times[:VOCABULARY].sum()
+    outside = total - times[:size].sum()
+    network = Network(np.append(np.resize(np.append(times[:size], np.zeros(size)), size), outside))
 
     def look_up(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Place of each word in the vocabulary, and its count, or -1 if it is not among the frequent ones."""
+        """Place of each word for the network, and its count, or -1 if it is not among the frequent ones."""
         at = np.minimum(np.searchsorted(frequent, words), len(frequent) - 1)
         held = frequent[at] == words
-        return np.where(held, place[at], OTHER), np.where(held, times_[at], -1)
+        shared = size + (words.view(np.uint64) % np.uint64(network.shared)).astype(np.int64)
+        return np.where(held & (place[at] < size), place[at], shared), np.where(held, times_[at], -1)
 
-    network = Network(np.append(np.resize(np.append(times[:VOCABULARY], np.zeros(VOCABULARY)), VOCABULARY), outside))
-    share = min(1.0, TRAINING_DOCS / max(1, texts))
-    sample = known.where(F.pmod(F.xxhash64("_id", F.octet_length("text")), F.lit(1 << 20)) < share * (1 << 20))
+    n_lessons = ceil(total / min(LESSON * size, LESSON_WORDS))
+    rounds = ceil(n_lessons**0.5)
 
     @F.arrow_udf("binary")
     def coded(texts: pa.Array) -> pa.Array:
         words, lengths = _hashes(texts)
-        return pa.array([p.tobytes() for p in np.split(look_up(words)[0].astype(np.int16), np.cumsum(lengths)[:-1])], pa.binary())
-
-    lessons = sample.where(F.octet_length("text") <= TRAINING_BYTES).select(coded("text").alias("words")).toArrow()["words"].to_pylist()
-    lessons = [np.frombuffer(b, np.int16).astype(np.int64) for b in sorted(lessons, key=zlib.crc32)]
-    if lessons:
-        network.train(np.concatenate(lessons))
+        return pa.array([p.tobytes() for p in np.split(look_up(words)[0].astype(np.int32), np.cumsum(lengths)[:-1])], pa.binary())
+
+    def bound(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """All texts of a task as one lesson, in an order that does not depend on how they arrived."""
+        rows = [(lesson, text) for batch in batches for lesson, text in zip(*(c.to_pylist() for c in batch.columns), strict=True)]
+        if rows:
+            texts = sorted((text for _, text in rows), key=lambda text: (zlib.crc32(text), text))
+            lengths = np.array([len(text) // 4 for text in texts], np.int64)
+            yield pa.record_batch([[rows[0][0]], [lengths.tobytes()], [b"".join(texts)]], names=["lesson", "lengths", "words"])
+
+    if n_lessons:
+        lesson = F.pmod(F.xxhash64("_id", "text"), F.lit(n_lessons)).cast("int")
+        lessons = known.select(lesson.alias("lesson"), coded("text").alias("words")).repartitionById(n_lessons, F.col("lesson"))
+        lessons = lessons.mapInArrow(bound, "lesson long, lengths binary, words binary")
+        lessons = stored(lessons.withColumn("round", F.col("lesson") % rounds), "lessons", "round")
+        train_together(network, lessons, rounds)
 
     fields = "n long, n_known long, log_count double, log_other double, n_other long, network double, rare array<long>"
 
@@ -239,7 +335,7 @@ def score_documents(docs: DataFrame, held_out: Column, text: str = "text", doc_i
         words, lengths = _hashes(texts)
         places, held = look_up(words)
         first = np.cumsum(lengths) - lengths
-        rare, other = held < 0, places == OTHER
+        rare, other = held < 0, places >= size
         logs = np.where(rare, 0.0, np.log10(np.maximum(held, 0) + 0.5))
         sums = [np.add.reduceat(x, first) for x in (held > 0, logs, logs * other, other)] if len(first) else [first] * 4
         ends = np.concatenate([[0], np.cumsum(np.add.reduceat(rare, first, dtype=np.int64))]) if len(first) else np.zeros(1, np.int64)
@@ -257,7 +353,7 @@ def score_documents(docs: DataFrame, held_out: Column, text: str = "text", doc_i
     found = join_stored(found.drop("rare"), rare, ["_row"], "left").na.fill({"_logs": 0.0, "_known": 0})
 
     everything = float(np.log10(total + 0.5 * (distinct + 1)))
-    others = float(np.log10(max(outside + 0.5 * (max(0, distinct - VOCABULARY) + 1), 0.5)))
+    others = float(np.log10(max(outside + 0.5 * (max(0, distinct - size) + 1), 0.5)))
     return found.select(
         F.col("_id").alias(doc_id),
         "held_out",
