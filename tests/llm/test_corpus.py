@@ -69,6 +69,16 @@ def test_near_duplicates_match_all_pairs(spark, odd):
     assert near_dedup.near_duplicate_classes(odd.limit(0)).count() == 0
 
 
+def test_near_duplicates_that_repeat_their_shingles_differently(spark):
+    # Made up for the test: the second text of each pair repeats its first 20 words a hundred times.
+    rows = []
+    for i in range(20):
+        words = [f"w{i}x{k}" for k in range(100)]
+        rows += [(2 * i, " ".join(words), None), (2 * i + 1, " ".join(words[:20] * 100 + words[20:]), None)]
+    found = near_dedup.near_duplicate_classes(spark.createDataFrame(rows, DOCS)).collect()
+    assert {r.doc_id: r.class_id for r in found} == {i: i // 2 * 2 for i in range(40)}
+
+
 def test_mixture_reaches_its_weights(spark, odd):
     rows = [(i, "w " * 10, "large" if i % 10 else "small") for i in range(5000)]
     docs = spark.createDataFrame(rows, DOCS)

@@ -66,21 +66,40 @@ def _sets(texts: pa.Array) -> list[tuple[np.ndarray, np.ndarray, np.ndarray, int
     return [(*shingles(hasher, data, ends, SHINGLE_WORDS), len(ends)) for data, ends in chunks(texts)]
 
 
+def _bands(registers: np.ndarray) -> np.ndarray:
+    band = np.tile(np.arange(BANDS, dtype=np.uint64), (len(registers), 1))
+    for row in range(ROWS):
+        band = mixed(band * np.uint64(31) + registers[:, row::ROWS])
+    return band
+
+
 def _sketched(docs: DataFrame) -> DataFrame:
-    """``docs`` (id, text) as ``id``, ``digest`` of the text, ``sketch`` (16 bits a register) and ``bands`` to meet in."""
+    """``docs`` (id, text) as ``id``, ``digest`` of the text, ``sketch`` (16 bits a register) and ``bands`` to meet in.
+
+    The sketch gives every shingle the same weight, as the similarity of sets does. Texts that
+    repeat shingles also get the bands of a sketch weighted by counts. For other texts both
+    are the same, so all can meet in either.
+    """
 
-    @F.arrow_udf("struct<sketch:binary,bands:array<long>>")
+    @F.arrow_udf("struct<sketch:binary,bands:array<struct<band:int,bucket:long>>>")
     def sketch(texts: pa.Array) -> pa.Array:
-        sketches, bands = [], []
+        sketches, sizes, numbers, buckets = [], [np.zeros(1, np.int64)], [np.zeros(0, np.int32)], [np.zeros(0, np.uint64)]
         for text, shingle, count, n in _sets(texts):
-            registers = prob_minhash(text, shingle, 1 + np.log(count), n, BANDS * ROWS)
-            band = np.tile(np.arange(BANDS, dtype=np.uint64), (n, 1))
-            for row in range(ROWS):
-                band = mixed(band * np.uint64(31) + registers[:, row::ROWS])
-            found = np.bincount(text, minlength=n) > 0
-            bands += [b if some else [] for b, some in zip(band.view(np.int64), found, strict=True)]
+            registers = prob_minhash(text, shingle, np.ones(len(text)), n, BANDS * ROWS)
+            repeats = np.bincount(text, count > 1, minlength=n) > 0
+            own, weighted = repeats[text], registers.copy()
+            if own.any():
+                place = np.cumsum(repeats) - 1
+                weighted[repeats] = prob_minhash(place[text[own]], shingle[own], 1 + np.log(count[own]), repeats.sum(), BANDS * ROWS)
+            plain, further = _bands(registers), _bands(weighted)
+            met = np.concatenate([np.ones_like(plain, bool), further != plain], axis=1) & (np.bincount(text, minlength=n) > 0)[:, None]
+            sizes.append(met.sum(axis=1))
+            numbers.append(np.tile(np.arange(BANDS, dtype=np.int32), (n, 2))[met])
+            buckets.append(np.concatenate([plain, further], axis=1)[met])
             sketches += [r.tobytes() for r in registers.astype(np.uint16)]
-        return pa.StructArray.from_arrays([pa.array(sketches, pa.binary()), pa.array(bands, pa.list_(pa.int64()))], ["sketch", "bands"])
+        bands = pa.StructArray.from_arrays([pa.array(np.concatenate(numbers)), pa.array(np.concatenate(buckets).view(np.int64))], ["band", "bucket"])
+        ends = pa.array(np.cumsum(np.concatenate(sizes)), pa.int32())
+        return pa.StructArray.from_arrays([pa.array(sketches, pa.binary()), pa.ListArray.from_arrays(ends, bands)], ["sketch", "bands"])
 
     return docs.select("id", F.sha2("text", 256).alias("digest"), sketch("text").alias("s")).select("id", "digest", "s.*")
 
@@ -150,7 +169,7 @@ def near_duplicate_classes(docs: DataFrame, text: str = "text", doc_id: str = "d
     without words. Null texts count as empty. Ids should be unique; rows without one are left out.
 
     Equal texts are represented by one of them from the start. The others meet in buckets,
-    one for each band of their sketch. First every text is compared with the smallest id of
+    one for each band of their sketches. First every text is compared with the smallest id of
     its buckets, which joins most groups with one comparison for each member. Only texts of
     one bucket that are still apart are then compared with each other, in blocks of bounded
     size, and nothing but links leaves a block.
@@ -162,7 +181,7 @@ def near_duplicate_classes(docs: DataFrame, text: str = "text", doc_id: str = "d
     firsts = copies.select(F.col("first").alias("id"))
 
     met = join_stored(sketches.drop("digest"), stored(firsts, "firsts"), ["id"], "left_semi")
-    met = met.select("id", F.posexplode("bands").alias("band", "bucket"))
+    met = met.select("id", F.inline("bands"))
     shared = met.groupBy("band", "bucket").agg(F.min("id").alias("other"), F.count("*").alias("n")).where("n > 1")
     buckets = stored(join_stored(met, stored(shared, "buckets"), ["band", "bucket"], "inner"), "meetings")
     active = stored(buckets.select("id").distinct(), "active")
