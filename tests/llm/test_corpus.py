@@ -126,6 +126,13 @@ def test_urls_follow_the_longest_rule_then_the_trees(spark):
     assert judged["https://site3.org/news/b"].verdict == "allow"
 
 
+def test_url_suffixes_count_all_labels_that_train_no_tree(spark, monkeypatch):
+    monkeypatch.setattr(url_filter, "TRAINING_URLS", 200)
+    labelled = spark.createDataFrame([(f"https://a{i}.site{i % 9}.org/{i}", i % 2) for i in range(2000)], "url string, bad int")
+    suffixes = url_filter.UrlModel(labelled).suffixes.toPandas()
+    assert 1800 < np.expm1(suffixes.suffix_log_count).sum() < 2000
+
+
 def test_top_k_matches_brute_force(spark):
     random = np.random.default_rng(1)
     vectors = random.integers(-3, 4, (300, 6)) * random.integers(0, 2, (300, 6))

@@ -33,7 +33,7 @@ FEATURES = [
     "url_chars", "host_chars", "path_chars", "host_depth", "path_depth", "digit_ratio", "hyphens",
     "entropy", "parameters", "fragment", "suffix_log_count", "suffix_bad_share",
 ]
-TRAINING_URLS = 200_000  # labelled URLs used at most, chosen by hash
+TRAINING_URLS = 200_000  # labelled URLs of which half train the trees, chosen by hash; all others count for suffixes
 TREES = 20
 DEPTH = 4
 PRIOR_WEIGHT = 20.0  # URLs that the overall share of bad ones counts as in a suffix's own share
@@ -60,6 +60,10 @@ def matching_rule(rules: list[Rule], host: Column, path: Column) -> Column:
     return found
 
 
+def _suffix(host: Column) -> Column:
+    return F.substring_index(host, ".", -2)
+
+
 def _lexical(urls: DataFrame, url: str) -> DataFrame:
     """``urls`` with the features that need nothing but the URL, and ``_suffix``, the last two labels of its host."""
     text, host, path = filled(url), url_host(url), url_path(url)
@@ -79,7 +83,7 @@ def _lexical(urls: DataFrame, url: str) -> DataFrame:
             "entropy": F.when(length > 0, entropy).otherwise(0.0),
             "parameters": F.regexp_count(text, F.lit("[?&][^=&#]*=")).cast("double"),
             "fragment": F.contains(text, F.lit("#")).cast("double"),
-            "_suffix": F.substring_index(host, ".", -2),
+            "_suffix": _suffix(host),
         }
     )
 
@@ -88,23 +92,24 @@ class UrlModel:
     """Gradient-boosted trees that score how likely a URL is bad.
 
     ``labelled`` has a URL and 0 or 1 in ``bad``; rows without a label are ignored. Half of
-    the rows give each host suffix its count and its smoothed share of bad URLs, the other
-    half trains the trees, so that no tree sees a share that its own label went into. If the
-    labels lack one of the two classes, every URL scores the overall share of bad ones.
+    the rows, up to a bound, train the trees. All others give each host suffix its count and
+    its smoothed share of bad URLs, so that no tree sees a share that its own label went into.
+    If the labels lack one of the two classes, every URL scores the overall share of bad ones.
     """
 
     def __init__(self, labelled: DataFrame, url: str = "url", bad: str = "bad"):
         rows = stored(labelled.where(F.col(bad).isNotNull()).select(F.col(url).alias("_url"), F.col(bad).alias("_bad")), "labelled")
         total, share = rows.agg(F.count("*"), F.coalesce(F.avg("_bad"), F.lit(0.0))).first()
         self.share, self.trees = float(share), None
-        chosen = rows.where(F.pmod(F.xxhash64(filled("_url")), F.lit(1 << 20)) < min(1.0, TRAINING_URLS / max(1, total)) * (1 << 20))
-        chosen = _lexical(chosen.withColumn("_half", F.pmod(F.hash(filled("_url")), F.lit(2))), "_url")
+        chosen = F.pmod(F.xxhash64(filled("_url")), F.lit(1 << 20)) < min(1.0, TRAINING_URLS / max(1, total)) * (1 << 20)
+        chosen = chosen & (F.pmod(F.hash(filled("_url")), F.lit(2)) == 1)
         smoothed = (F.sum("_bad") + PRIOR_WEIGHT * self.share) / (F.count("*") + PRIOR_WEIGHT)
-        counts = chosen.where("_half = 0").groupBy("_suffix")
+        counts = rows.where(~chosen).groupBy(_suffix(url_host("_url")).alias("_suffix"))
         self.suffixes = stored(
             counts.agg(F.log1p(F.count("*")).alias("suffix_log_count"), smoothed.alias("suffix_bad_share")), "suffixes"
         )
-        training = stored(self._features(chosen.where("_half = 1")).select("_features", F.col("_bad").cast("double").alias("_bad")), "training")
+        training = self._features(_lexical(rows.where(chosen), "_url"))
+        training = stored(training.select("_features", F.col("_bad").cast("double").alias("_bad")), "training")
         if training.select("_bad").distinct().count() == 2:
             trees = GBTClassifier(
                 featuresCol="_features", labelCol="_bad", maxIter=TREES, maxDepth=DEPTH, stepSize=0.2, minInstancesPerNode=20, seed=1
