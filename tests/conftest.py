@@ -11,6 +11,9 @@ import duckdb
 import pandas as pd
 import pytest
 
+from pyspark.sql import functions as F
+
+from troupe.plans import feed
 from troupe.session import local_session
 
 os.environ["TZ"] = "UTC"
@@ -39,6 +42,40 @@ def tmp_dir():
     return tempfile.mkdtemp(prefix="troupe-test-")
 
 
+@pytest.fixture(scope="session")
+def feed_files(spark):
+    """The sf0.01 posts cut into four files by delivery time, written in that order."""
+    base = sf_dir("sf0.01")
+    root = tempfile.mkdtemp(prefix="troupe-feed-")
+    posts = feed.posts(spark, base)
+    bounds = posts.select(F.percentile_approx(F.unix_micros("received_at"), [0.25, 0.5, 0.75], 10000)).first()[0]
+    edges = [None, *bounds, None]
+    chunks = []
+    for i in range(4):
+        cond = F.lit(True)
+        if edges[i] is not None:
+            cond = cond & (F.unix_micros("received_at") > edges[i])
+        if edges[i + 1] is not None:
+            cond = cond & (F.unix_micros("received_at") <= edges[i + 1])
+        chunk = f"{root}/chunk{i}"
+        posts.where(cond).orderBy("received_at").coalesce(1).write.parquet(chunk)
+        chunks.append(chunk)
+    return base, chunks
+
+
+def feed_dir(spark, chunks, upto: int, into: str | None = None) -> str:
+    src = into or tempfile.mkdtemp(prefix="troupe-src-")
+    for i in range(upto):
+        target = f"{src}/part-{i:05d}.parquet"
+        if not os.path.exists(target):
+            files = [f for f in os.listdir(chunks[i]) if f.endswith(".parquet")]
+            with open(os.path.join(chunks[i], files[0]), "rb") as fin, open(target, "wb") as fout:
+                fout.write(fin.read())
+            # The file source takes files in modification order; stamp them in delivery order.
+            os.utime(target, (1_700_000_000 + i * 60, 1_700_000_000 + i * 60))
+    return src
+
+
 def duck(base_dir: str, sql: str) -> pd.DataFrame:
     """Run DuckDB SQL over the tables of ``base_dir`` registered as views under their names."""
     con = duckdb.connect()

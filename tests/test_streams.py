@@ -8,62 +8,28 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from tests.conftest import sf_dir
+from tests.conftest import feed_dir, sf_dir
 from troupe.plans import feed
 from troupe.streaming import jobs
 
 
-@pytest.fixture(scope="module")
-def feed_files(spark):
-    """The sf0.01 posts cut into four files by delivery time, written in that order."""
-    base = sf_dir("sf0.01")
-    root = tempfile.mkdtemp(prefix="troupe-feed-")
-    posts = feed.posts(spark, base)
-    bounds = posts.select(F.percentile_approx(F.unix_micros("received_at"), [0.25, 0.5, 0.75], 10000)).first()[0]
-    edges = [None, *bounds, None]
-    chunks = []
-    for i in range(4):
-        cond = F.lit(True)
-        if edges[i] is not None:
-            cond = cond & (F.unix_micros("received_at") > edges[i])
-        if edges[i + 1] is not None:
-            cond = cond & (F.unix_micros("received_at") <= edges[i + 1])
-        chunk = f"{root}/chunk{i}"
-        posts.where(cond).orderBy("received_at").coalesce(1).write.parquet(chunk)
-        chunks.append(chunk)
-    return base, chunks
-
-
-def _feed_dir(spark, chunks, upto: int, into: str | None = None) -> str:
-    src = into or tempfile.mkdtemp(prefix="troupe-src-")
-    for i in range(upto):
-        target = f"{src}/part-{i:05d}.parquet"
-        if not os.path.exists(target):
-            files = [f for f in os.listdir(chunks[i]) if f.endswith(".parquet")]
-            with open(os.path.join(chunks[i], files[0]), "rb") as fin, open(target, "wb") as fout:
-                fout.write(fin.read())
-            # The file source takes files in modification order; stamp them in delivery order.
-            os.utime(target, (1_700_000_000 + i * 60, 1_700_000_000 + i * 60))
-    return src
-
-
 def _same(a, b):
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
 
 def test_post_log_restart_writes_each_row_once(spark, feed_files):
     base, chunks = feed_files
-    src = _feed_dir(spark, chunks, 2)
+    src = feed_dir(spark, chunks, 2)
     out, ckpt = tempfile.mkdtemp(prefix="troupe-out-"), tempfile.mkdtemp(prefix="troupe-ck-")
     jobs.run_post_log(spark, src, out, ckpt, max_files_per_trigger=1).awaitTermination()
-    _feed_dir(spark, chunks, 4, src)
+    feed_dir(spark, chunks, 4, src)
     jobs.run_post_log(spark, src, out, ckpt, max_files_per_trigger=1).awaitTermination()
     _same(jobs.read_batches(spark, out), feed.post_log(spark, base))
 
 
 def test_running_totals_equal_batch(spark, feed_files):
     base, chunks = feed_files
-    src = _feed_dir(spark, chunks, 4)
+    src = feed_dir(spark, chunks, 4)
     out, ckpt = tempfile.mkdtemp(prefix="troupe-out-"), tempfile.mkdtemp(prefix="troupe-ck-")
     jobs.run_stream_word_counts(spark, src, out, ckpt, max_files_per_trigger=1).awaitTermination()
     _same(jobs.read_latest(spark, out, ["word"]), feed.stream_word_counts(spark, base))
@@ -74,11 +40,11 @@ def test_running_totals_equal_batch(spark, feed_files):
 
 def test_author_activity_windows_final_and_once(spark, feed_files):
     base, chunks = feed_files
-    src = _feed_dir(spark, chunks, 2)
+    src = feed_dir(spark, chunks, 2)
     out, ckpt = tempfile.mkdtemp(prefix="troupe-out-"), tempfile.mkdtemp(prefix="troupe-ck-")
     for q in jobs.run_author_activity(spark, src, out, ckpt, max_files_per_trigger=1):
         q.awaitTermination()
-    _feed_dir(spark, chunks, 4, src)
+    feed_dir(spark, chunks, 4, src)
     for q in jobs.run_author_activity(spark, src, out, ckpt, max_files_per_trigger=1):
         q.awaitTermination()
     streamed = jobs.read_batches(spark, f"{out}/ranking")
@@ -92,7 +58,7 @@ def test_author_activity_windows_final_and_once(spark, feed_files):
 
 def test_tracked_and_deduplicated_streams(spark, feed_files):
     base, chunks = feed_files
-    src = _feed_dir(spark, chunks, 4)
+    src = feed_dir(spark, chunks, 4)
     from troupe.streaming.messages import load_keywords
 
     out, ckpt = tempfile.mkdtemp(prefix="troupe-out-"), tempfile.mkdtemp(prefix="troupe-ck-")
@@ -107,10 +73,10 @@ def test_tracked_and_deduplicated_streams(spark, feed_files):
 
 def test_deduplication_restart_writes_no_id_twice(spark, feed_files):
     base, chunks = feed_files
-    src = _feed_dir(spark, chunks, 2)
+    src = feed_dir(spark, chunks, 2)
     out, ckpt = tempfile.mkdtemp(prefix="troupe-out-"), tempfile.mkdtemp(prefix="troupe-ck-")
     jobs.run_deduplicated_posts(spark, src, out, ckpt, max_files_per_trigger=1).awaitTermination()
-    _feed_dir(spark, chunks, 4, src)
+    feed_dir(spark, chunks, 4, src)
     jobs.run_deduplicated_posts(spark, src, out, ckpt, max_files_per_trigger=1).awaitTermination()
     unique = spark.read.parquet(out)
     assert unique.count() == unique.select("msg_id").distinct().count()
@@ -119,7 +85,7 @@ def test_deduplication_restart_writes_no_id_twice(spark, feed_files):
 
 def test_minute_aggregate_and_late_split(spark, feed_files):
     base, chunks = feed_files
-    src = _feed_dir(spark, chunks, 4)
+    src = feed_dir(spark, chunks, 4)
     out, ckpt = tempfile.mkdtemp(prefix="troupe-out-"), tempfile.mkdtemp(prefix="troupe-ck-")
     jobs.run_minute_aggregate(
         spark, src, out, ckpt, feed.hashtag_counts_of, finalize=feed.top_hashtags, max_files_per_trigger=1
@@ -136,7 +102,7 @@ def test_minute_aggregate_and_late_split(spark, feed_files):
 
 def test_first_posts_and_sessions_streams(spark, feed_files):
     base, chunks = feed_files
-    src = _feed_dir(spark, chunks, 4)
+    src = feed_dir(spark, chunks, 4)
     out, ckpt = tempfile.mkdtemp(prefix="troupe-out-"), tempfile.mkdtemp(prefix="troupe-ck-")
     jobs.run_first_posts(spark, src, out, ckpt, max_files_per_trigger=1).awaitTermination()
     latest = jobs.read_latest(spark, out, ["user_id"])
@@ -166,7 +132,7 @@ def test_messages_a_gap_apart_start_a_new_session(spark, tmp_dir):
 @pytest.mark.parametrize("key,slide", [("user_id", "2 seconds"), ("author", None)])
 def test_window_score_streams(spark, feed_files, key, slide):
     base, chunks = feed_files
-    src = _feed_dir(spark, chunks, 4)
+    src = feed_dir(spark, chunks, 4)
     out, ckpt = tempfile.mkdtemp(prefix="troupe-out-"), tempfile.mkdtemp(prefix="troupe-ck-")
     jobs.run_window_scores(spark, src, out, ckpt, key=key, slide=slide, max_files_per_trigger=1).awaitTermination()
     streamed = jobs.read_batches(spark, out)
@@ -179,7 +145,7 @@ def test_window_score_streams(spark, feed_files, key, slide):
 
 def test_window_text_stream(spark, feed_files):
     base, chunks = feed_files
-    src = _feed_dir(spark, chunks, 4)
+    src = feed_dir(spark, chunks, 4)
     out, ckpt = tempfile.mkdtemp(prefix="troupe-out-"), tempfile.mkdtemp(prefix="troupe-ck-")
     jobs.run_window_texts(spark, src, out, ckpt, max_files_per_trigger=1).awaitTermination()
     streamed = jobs.read_batches(spark, out)
@@ -208,7 +174,7 @@ def test_json_lines_feed(spark, feed_files, tmp_dir):
 ], ids=lambda x: x if isinstance(x, str) else "")
 def test_minute_streams_equal_batch(spark, feed_files, build, name):
     base, chunks = feed_files
-    src = _feed_dir(spark, chunks, 4)
+    src = feed_dir(spark, chunks, 4)
     if build == "term_hits":
         from troupe.streaming.messages import load_keywords
 
@@ -229,12 +195,12 @@ def test_minute_streams_equal_batch(spark, feed_files, build, name):
 
 def test_changelog_snapshot_then_more_batches(spark, feed_files):
     base, chunks = feed_files
-    src = _feed_dir(spark, chunks, 2)
+    src = feed_dir(spark, chunks, 2)
     out, ckpt = tempfile.mkdtemp(prefix="troupe-out-"), tempfile.mkdtemp(prefix="troupe-ck-")
     jobs.run_author_posting_totals(spark, src, out, ckpt, max_files_per_trigger=1).awaitTermination()
     snap = tempfile.mkdtemp(prefix="troupe-snap-") + "/totals"
     jobs.snapshot_changelog(spark, out, ["user_id"], snap)
-    _feed_dir(spark, chunks, 4, src)
+    feed_dir(spark, chunks, 4, src)
     jobs.run_author_posting_totals(spark, src, out, ckpt, max_files_per_trigger=1).awaitTermination()
     from_snapshot = jobs.read_latest(spark, out, ["user_id"], snapshot=snap)
     _same(from_snapshot, jobs.read_latest(spark, out, ["user_id"]))

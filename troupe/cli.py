@@ -18,11 +18,12 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from troupe.plans import catalog, corpus, feed, graph, language, quality, roster, topics
-from troupe.session import JOB_SETTINGS, scratch_path
+from troupe.plans import catalog, corpus, feed, graph, language, mentions, quality, roster, topics
+from troupe.session import JOB_SETTINGS
 from troupe.sources.tables import TABLE_FORMAT_KEY
 from troupe.streaming import jobs as stream_jobs
 from troupe.streaming.messages import load_keywords
+from troupe.streaming.replies import run_mention_replies
 
 # Batch results: name -> function of (spark, input folder) returning the result.
 RESULTS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
@@ -69,6 +70,7 @@ RESULTS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "similar_casts": graph.similar_casts,
     "post_topic_clusters": topics.post_topic_clusters,
     "word_vectors": topics.word_vectors,
+    "mention_influence": mentions.mention_influence,
 }
 
 # Batch jobs with side outputs: name -> function of (spark, input folder, output folder).
@@ -88,6 +90,7 @@ STREAMS = (
     "author_window_message_count", "author_window_text", "tumbling_author_chars", "account_activity",
     "term_hits_per_minute", "hashtag_trends", "approx_distinct_authors_per_minute",
     "arrival_delay_percentiles", "author_minute_counts", "new_authors_per_minute", "author_sessions",
+    "mention_replies",
 )
 
 
@@ -123,6 +126,8 @@ def run_stream(spark: SparkSession, name: str, source: str, output: str, checkpo
         return [stream_jobs.run_author_sessions(spark, source, output, checkpoint, **kw)]
     if name == "author_window_text":
         return [stream_jobs.run_window_texts(spark, source, output, checkpoint, **kw)]
+    if name == "mention_replies":
+        return [run_mention_replies(stream_jobs.read_posts_stream(spark, source), output, checkpoint, trigger)]
     builds = {
         "hashtag_trends": (feed.hashtag_counts_of, feed.top_hashtags),
         "approx_distinct_authors_per_minute": (feed.distinct_authors_of, None),
@@ -141,7 +146,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("job", choices=sorted([*RESULTS, *WRITERS, *STREAMS]))
     parser.add_argument("--input", required=True, help="folder of tables, or of posts files for streams")
     parser.add_argument("--output", required=True, help="folder for results")
-    parser.add_argument("--checkpoint", help="stream checkpoint folder (default: below spark.checkpoint.dir)")
+    parser.add_argument("--checkpoint", help="stream checkpoint folder (default: _checkpoint below the output, so a repeated call goes on where the last one ended)")
     parser.add_argument("--trigger", default="available_now")
     parser.add_argument("--terms", help="folder holding track_terms.parquet, for keyword streams")
     parser.add_argument("--keyword", action="append", default=[], help="keyword to track (repeatable)")
@@ -168,7 +173,7 @@ def main(argv: list[str] | None = None) -> int:
     elif args.job in RESULTS:
         RESULTS[args.job](spark, args.input).write.mode("overwrite").parquet(f"{out}/{args.job}")
     else:
-        checkpoint = args.checkpoint or scratch_path(spark, f"stream-{args.job}")
+        checkpoint = args.checkpoint or f"{out}/_checkpoint/{args.job}"
         for query in run_stream(spark, args.job, args.input, out, checkpoint, args.trigger, args.terms, args.keyword):
             query.awaitTermination()
     return 0

@@ -50,7 +50,7 @@ def read_posts_stream(
     return reader.parquet(source)
 
 
-def _start(writer, checkpoint: str, trigger: str, name: str | None) -> StreamingQuery:
+def start_query(writer, checkpoint: str, trigger: str, name: str | None) -> StreamingQuery:
     writer = writer.option("checkpointLocation", checkpoint)
     if name:
         writer = writer.queryName(name)
@@ -77,7 +77,7 @@ def write_batches(
 ) -> StreamingQuery:
     """Start a query whose micro-batches land in per-batch folders under ``output``."""
     writer = df.writeStream.outputMode(output_mode).foreachBatch(batch_folder_writer(output, transform))
-    return _start(writer, checkpoint, trigger, name)
+    return start_query(writer, checkpoint, trigger, name)
 
 
 def read_batches(spark: SparkSession, output: str) -> DataFrame:
@@ -197,7 +197,7 @@ def run_tracked_posts(
     """Messages mentioning any keyword, appended to a Parquet table (exactly once via its log)."""
     stream = read_posts_stream(spark, source, max_files_per_trigger)
     writer = msg.track(stream, list(keywords)).writeStream.format("parquet").option("path", output)
-    return _start(writer.outputMode("append"), checkpoint, trigger, None)
+    return start_query(writer.outputMode("append"), checkpoint, trigger, None)
 
 
 def run_deduplicated_posts(
@@ -251,7 +251,7 @@ def run_deduplicated_posts(
         "text", "lang",
     )
     writer = shaped.writeStream.format("parquet").option("path", output).outputMode("append")
-    return _start(writer, checkpoint, trigger, None)
+    return start_query(writer, checkpoint, trigger, None)
 
 
 def _seconds_of(duration: str) -> int:
@@ -277,7 +277,7 @@ def run_late_post_report(
             "msg_id", "created_at", "received_at", msg.delay_seconds().alias("delay_seconds")
         ).write.mode("overwrite").parquet(_sub(output, f"quarantine/batch_id={batch_id}"))
 
-    return _start(stream.writeStream.foreachBatch(write), checkpoint, trigger, None)
+    return start_query(stream.writeStream.foreachBatch(write), checkpoint, trigger, None)
 
 
 def run_stream_word_counts(
