@@ -2,10 +2,8 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 
-import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import feed_dir, sf_dir

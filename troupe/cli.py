@@ -18,7 +18,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from troupe.plans import catalog, corpus, feed, graph, language, mentions, quality, roster, topics
+from troupe.plans import (
+    catalog, concordance, corpus, directory, feed, graph, language, library, mentions, quality, roster, search, topics,
+)
 from troupe.session import JOB_SETTINGS
 from troupe.sources.tables import TABLE_FORMAT_KEY
 from troupe.streaming import jobs as stream_jobs
@@ -71,6 +73,8 @@ RESULTS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "post_topic_clusters": topics.post_topic_clusters,
     "word_vectors": topics.word_vectors,
     "mention_influence": mentions.mention_influence,
+    "concordance": concordance.concordance,
+    "title_mentions": search.title_mentions,
 }
 
 # Batch jobs with side outputs: name -> function of (spark, input folder, output folder).
@@ -82,6 +86,8 @@ WRITERS: dict[str, Callable[[SparkSession, str, str], None]] = {
     "catalog_validation": quality.write_catalog_validation,
     "word_frequencies": corpus.write_word_frequencies,
     "post_language_classifier": language.write_language_labels,
+    "catalog_search_index": search.write_search_index,
+    "corpus_import": library.write_books,
 }
 
 STREAMS = (
@@ -143,19 +149,20 @@ def run_stream(spark: SparkSession, name: str, source: str, output: str, checkpo
 
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="troupe", description=__doc__.splitlines()[0])
-    parser.add_argument("job", choices=sorted([*RESULTS, *WRITERS, *STREAMS]))
+    parser.add_argument("job", choices=sorted([*RESULTS, *WRITERS, *STREAMS, "person_directory", "find_works"]))
     parser.add_argument("--input", required=True, help="folder of tables, or of posts files for streams")
     parser.add_argument("--output", required=True, help="folder for results")
     parser.add_argument("--checkpoint", help="stream checkpoint folder (default: _checkpoint below the output, so a repeated call goes on where the last one ended)")
     parser.add_argument("--trigger", default="available_now")
     parser.add_argument("--terms", help="folder holding track_terms.parquet, for keyword streams")
-    parser.add_argument("--keyword", action="append", default=[], help="keyword to track (repeatable)")
+    parser.add_argument("--keyword", action="append", default=[], help="keyword to track, or word to find (repeatable)")
     parser.add_argument("--text-lines", action="store_true", help="read plain text files instead of a table")
     parser.add_argument("--format", choices=["parquet", "json"], default="parquet", help="input table or feed file format")
     parser.add_argument(
         "--shuffle-partitions", type=int,
         help="partitions of each shuffle before adaptive coalescing (size it to input bytes / ~200 MB)",
     )
+    parser.add_argument("--roster", help="folder of roster text files for person_directory (default: the roster_lines table)")
     args = parser.parse_args(argv)
 
     builder = SparkSession.builder.appName(f"troupe-{args.job}")
@@ -166,8 +173,12 @@ def main(argv: list[str] | None = None) -> int:
     spark = builder.getOrCreate()
     spark.conf.set(TABLE_FORMAT_KEY, args.format)
     out = args.output.rstrip("/")
-    if args.job in ("word_frequencies", "roster_parse") and args.text_lines:
+    if args.job in ("word_frequencies", "roster_parse", "most_prolific") and args.text_lines:
         WRITERS[args.job](spark, args.input, out, text_lines=True)
+    elif args.job == "person_directory":
+        directory.write_person_directory(spark, args.input, out, args.roster)
+    elif args.job == "find_works":
+        search.find_works(spark, args.input, args.keyword).write.mode("overwrite").parquet(f"{out}/find_works")
     elif args.job in WRITERS:
         WRITERS[args.job](spark, args.input, out)
     elif args.job in RESULTS:

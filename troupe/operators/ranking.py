@@ -53,3 +53,24 @@ def rank_within(
     groups = [group] if isinstance(group, str) else list(group)
     w = Window.partitionBy(*groups).orderBy(*order_columns(desc, asc))
     return df.withColumn(rank, F.row_number().over(w).cast("int"))
+
+
+def ranks_of(df: DataFrame, value: str) -> DataFrame:
+    """``value, rank`` for each distinct 32-bit integer: 1 plus the number of rows of ``df`` with a larger one.
+
+    Rows are counted by value first. The counts are then summed from the largest value down in
+    two steps: over blocks of values by the upper half of their bits, and by the lower half
+    within each block. So no task sorts more than 65,536 counts, and equal values share a rank.
+    Null has none.
+    """
+    place = F.col(value).cast("long") + (1 << 31)
+    counts = df.where(F.col(value).isNotNull()).groupBy(value).agg(F.count("*").alias("_n")).withColumn("_block", F.shiftright(place, 16))
+
+    def larger(group: str, order: str) -> Column:
+        down = Window.partitionBy(group).orderBy(F.desc(order)).rowsBetween(Window.unboundedPreceding, -1)
+        return F.coalesce(F.sum("_n").over(down), F.lit(0))
+
+    blocks = counts.groupBy("_block").agg(F.sum("_n").alias("_n")).withColumn("_all", F.shiftright("_block", 16))
+    blocks = blocks.select("_block", larger("_all", "_block").alias("_above"))
+    within = counts.withColumn("_within", larger("_block", value))
+    return within.join(blocks, "_block").select(value, (F.col("_above") + F.col("_within") + 1).alias("rank"))

@@ -159,7 +159,7 @@ def write_roster(spark: SparkSession, input_path: str, output_dir: str, text_lin
     part files that are read with their file name and line number.
     """
     if text_lines:
-        lines = scan_numbered_lines(spark, input_path)
+        lines = scan_numbered_lines(spark, input_path).withColumn("line_no", F.col("line_no").cast("int"))
     else:
         lines = read_table(spark, input_path, "roster_lines")
     parsed = roster.with_parse(lines)
@@ -172,10 +172,10 @@ def write_roster(spark: SparkSession, input_path: str, output_dir: str, text_lin
     ).parquet(f"{out}/roster_parse")
 
 
-def write_most_prolific(spark: SparkSession, input_dir: str, output_dir: str, k: int = 10) -> None:
-    """Job: parse the roster, quarantine rejects, rank through SQL and write the top ``k``."""
+def write_most_prolific(spark: SparkSession, input_dir: str, output_dir: str, k: int = 10, text_lines: bool = False) -> None:
+    """Job: parse the roster (see ``write_roster``), quarantine rejects, rank through SQL and write the top ``k``."""
     out = output_dir.rstrip("/")
-    write_roster(spark, input_dir, out)
+    write_roster(spark, input_dir, out, text_lines)
     _register_cached(spark, spark.read.parquet(f"{out}/roster_parse"), "roster")
     spark.sql(TOP_ROSTER_ENTRIES.format(view="roster", k=int(k))).write.mode("overwrite").parquet(
         f"{out}/most_prolific"

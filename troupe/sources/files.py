@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.window import Window
+
+from troupe.operators.joins import measured
 
 
 def scan_text(spark: SparkSession, path: str) -> DataFrame:
@@ -21,24 +24,25 @@ def scan_json(spark: SparkSession, path: str, schema: T.StructType | None = None
 
 
 def scan_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Lines of text files with their file name and 1-based line number.
+    """Lines of text files with their file and 1-based line number: ``value, file, line_no BIGINT, path``.
 
-    ``value STRING, file STRING, line_no INT``. Each file is read as one record and split
-    into lines inside its task, because line numbers are positions within a file.
-    A final line break does not start an extra empty line; CR LF ends count as one break.
+    ``file`` is the name and ``path`` the whole location. A line ends at LF, CR, or CR LF; a
+    byte order mark at the start of a file is dropped. Spark reads large files in several
+    splits. One pass counts the lines of each split, and a line's number is its place in its
+    split plus the lines of the splits before, so no file passes through a single task.
     """
-    whole = spark.read.text(path, wholetext=True).select(
-        F.col("value").alias("content"),
-        F.regexp_extract(F.input_file_name(), r"([^/]*)$", 1).alias("file"),
+    lines = spark.read.text(path).select(
+        "value", F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_block_start").alias("_split"),
+        F.monotonically_increasing_id().alias("_row"),  # without gaps within a split
     )
-    body = F.regexp_replace("content", r"(\r?\n)\z", "")
-    lines = whole.select(
-        "file",
-        F.posexplode(F.when(F.col("content") == "", F.array().cast("array<string>")).otherwise(
-            F.split(body, r"\r?\n")
-        )).alias("pos", "value"),
+    splits = lines.groupBy("path", "_split").agg(F.min("_row").alias("_first"), F.count("*").alias("_lines"))
+    before = Window.partitionBy("path").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
+    splits = splits.withColumn("_before", F.coalesce(F.sum("_lines").over(before), F.lit(0)) - F.col("_first")).drop("_lines", "_first")
+    location = F.url_decode(F.regexp_replace("path", r"\+", "%2B"))
+    return lines.join(measured(splits), ["path", "_split"]).select(
+        "value", F.regexp_extract(location, r"([^/]*)$", 1).alias("file"),
+        (F.col("_row") + F.col("_before") + 1).alias("line_no"), location.alias("path"),
     )
-    return lines.select("value", "file", (F.col("pos") + 1).cast("int").alias("line_no"))
 
 
 def write_lines(df: DataFrame, line: Column, path: str, mode: str = "overwrite") -> None:
