@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import feed_dir, sf_dir
 from troupe.plans import feed
 from troupe.streaming import jobs
+from troupe.streaming import messages as msg
 
 
 def _same(a, b):
@@ -36,7 +38,7 @@ def test_running_totals_equal_batch(spark, feed_files):
     _same(jobs.read_latest(spark, out2, ["user_id"]), feed.author_posting_totals(spark, base))
 
 
-def test_author_activity_windows_final_and_once(spark, feed_files):
+def test_author_activity_in_two_runs(spark, feed_files):
     base, chunks = feed_files
     src = feed_dir(spark, chunks, 2)
     out, ckpt = tempfile.mkdtemp(prefix="troupe-out-"), tempfile.mkdtemp(prefix="troupe-ck-")
@@ -45,12 +47,7 @@ def test_author_activity_windows_final_and_once(spark, feed_files):
     feed_dir(spark, chunks, 4, src)
     for q in jobs.run_author_activity(spark, src, out, ckpt, max_files_per_trigger=1):
         q.awaitTermination()
-    streamed = jobs.read_batches(spark, f"{out}/ranking")
-    assert streamed.groupBy("window_start", "author").count().where("count > 1").count() == 0
-    batch = feed.author_activity(spark, base)
-    emitted = streamed.select("window_start").distinct()
-    _same(streamed, batch.join(emitted, "window_start", "left_semi"))
-    assert emitted.count() > 0.5 * batch.select("window_start").distinct().count()
+    _same(jobs.read_windows(spark, f"{out}/ranking"), feed.author_activity(spark, base))
     _same(jobs.read_batches(spark, f"{out}/messages"), feed.post_log(spark, base))
 
 
@@ -64,7 +61,7 @@ def test_tracked_and_deduplicated_streams(spark, feed_files):
     _same(spark.read.parquet(out), feed.tracked_posts(spark, base))
     out2, ckpt2 = tempfile.mkdtemp(prefix="troupe-out-"), tempfile.mkdtemp(prefix="troupe-ck-")
     jobs.run_deduplicated_posts(spark, src, out2, ckpt2, max_files_per_trigger=1).awaitTermination()
-    unique = spark.read.parquet(out2)
+    unique = jobs.read_batches(spark, out2)
     assert unique.count() == unique.select("msg_id").distinct().count()
     _same(unique, feed.deduplicated_posts(spark, base))
 
@@ -76,7 +73,7 @@ def test_deduplication_restart_writes_no_id_twice(spark, feed_files):
     jobs.run_deduplicated_posts(spark, src, out, ckpt, max_files_per_trigger=1).awaitTermination()
     feed_dir(spark, chunks, 4, src)
     jobs.run_deduplicated_posts(spark, src, out, ckpt, max_files_per_trigger=1).awaitTermination()
-    unique = spark.read.parquet(out)
+    unique = jobs.read_batches(spark, out)
     assert unique.count() == unique.select("msg_id").distinct().count()
     _same(unique, feed.deduplicated_posts(spark, base))
 
@@ -86,11 +83,9 @@ def test_minute_aggregate_and_late_split(spark, feed_files):
     src = feed_dir(spark, chunks, 4)
     out, ckpt = tempfile.mkdtemp(prefix="troupe-out-"), tempfile.mkdtemp(prefix="troupe-ck-")
     jobs.run_minute_aggregate(
-        spark, src, out, ckpt, feed.hashtag_counts_of, finalize=feed.top_hashtags, max_files_per_trigger=1
+        spark, src, out, ckpt, lambda p: feed.top_hashtags(feed.hashtag_counts_of(p)), "5 minutes", "window_start", max_files_per_trigger=1
     ).awaitTermination()
-    streamed = jobs.read_batches(spark, out)
-    batch = feed.hashtag_trends(spark, base)
-    _same(streamed, batch.join(streamed.select("window_start").distinct(), "window_start", "left_semi"))
+    _same(jobs.read_windows(spark, out), feed.hashtag_trends(spark, base))
     out2, ckpt2 = tempfile.mkdtemp(prefix="troupe-out-"), tempfile.mkdtemp(prefix="troupe-ck-")
     jobs.run_late_post_report(spark, src, out2, ckpt2, max_files_per_trigger=1).awaitTermination()
     _same(jobs.read_batches(spark, f"{out2}/quarantine"), feed.late_post_report(spark, base))
@@ -133,12 +128,7 @@ def test_window_score_streams(spark, feed_files, key, slide):
     src = feed_dir(spark, chunks, 4)
     out, ckpt = tempfile.mkdtemp(prefix="troupe-out-"), tempfile.mkdtemp(prefix="troupe-ck-")
     jobs.run_window_scores(spark, src, out, ckpt, key=key, slide=slide, max_files_per_trigger=1).awaitTermination()
-    streamed = jobs.read_batches(spark, out)
-    from troupe.streaming import messages as msg
-
-    batch = msg.window_scores(msg.author_texts(feed.posts(spark, base), key), key, "30 seconds", slide)
-    assert streamed.count() > 0
-    _same(streamed, batch.join(streamed.select("window_start").distinct(), "window_start", "left_semi"))
+    _same(jobs.read_windows(spark, out), msg.window_scores(msg.author_texts(feed.posts(spark, base), key), key, "30 seconds", slide))
 
 
 def test_window_text_stream(spark, feed_files):
@@ -146,10 +136,29 @@ def test_window_text_stream(spark, feed_files):
     src = feed_dir(spark, chunks, 4)
     out, ckpt = tempfile.mkdtemp(prefix="troupe-out-"), tempfile.mkdtemp(prefix="troupe-ck-")
     jobs.run_window_texts(spark, src, out, ckpt, max_files_per_trigger=1).awaitTermination()
-    streamed = jobs.read_batches(spark, out)
-    batch = feed.author_window_text(spark, base)
-    assert streamed.count() > 0
-    _same(streamed, batch.join(streamed.select("window_start").distinct(), "window_start", "left_semi"))
+    _same(jobs.read_windows(spark, out), feed.author_window_text(spark, base))
+
+
+def test_a_late_row_changes_only_its_windows(spark, tmp_dir):
+    # Invented messages: one is delivered two hours late, one falls on the hour, and the last batch brings only a redelivery.
+    def row(i, second, text):
+        at = f"2026-03-02T{second // 3600:02d}:{second // 60 % 60:02d}:{second % 60:02d}Z"
+        return (i, at, ("a", "b")[i % 2], text)
+
+    batches = [[row(i, 60 * i + 3590, "x" * i) for i in range(120)], [row(200, 3598, "late"), row(201, 11_000, "new")], [row(201, 11_000, "new")]]
+    everything = []
+    for rows in batches:
+        posts = spark.createDataFrame(rows, "msg_id long, at string, name string, text string").selectExpr(
+            "msg_id", "timestamp(at) created_at", "timestamp(at) received_at",
+            "named_struct('id', 1L, 'name', name, 'screen_name', name) user", "text", "'en' lang",
+        )
+        everything.append(posts)
+        posts.coalesce(1).write.mode("append").parquet(f"{tmp_dir}/posts")
+        jobs.run_author_activity(spark, f"{tmp_dir}/posts", f"{tmp_dir}/out", f"{tmp_dir}/ck")[0].awaitTermination()
+    whole = everything[0].unionByName(everything[1]).unionByName(everything[2])
+    _same(jobs.read_windows(spark, f"{tmp_dir}/out/ranking"), feed.rank_authors(msg.window_scores(msg.author_texts(whole), "author")))
+    second = spark.read.parquet(f"{tmp_dir}/out/ranking").where("batch_id = 1")
+    assert second.select("window_start").distinct().count() == 30
 
 
 def test_json_lines_feed(spark, feed_files, tmp_dir):
@@ -183,12 +192,11 @@ def test_minute_streams_equal_batch(spark, feed_files, build, name):
 
     out, ckpt = tempfile.mkdtemp(prefix="troupe-out-"), tempfile.mkdtemp(prefix="troupe-ck-")
     jobs.run_minute_aggregate(spark, src, out, ckpt, build, max_files_per_trigger=1).awaitTermination()
-    streamed = jobs.read_batches(spark, out)
+    streamed = jobs.read_windows(spark, out, "minute_start")
     batch = getattr(feed, name)(spark, base)
-    assert streamed.count() > 0
     if name == "arrival_delay_percentiles":
         streamed, batch = streamed.select("minute_start", "rows"), batch.select("minute_start", "rows")
-    _same(streamed, batch.join(streamed.select("minute_start").distinct(), "minute_start", "left_semi"))
+    _same(streamed, batch)
 
 
 def test_changelog_snapshot_then_more_batches(spark, feed_files):

@@ -96,7 +96,7 @@ STREAMS = (
     "author_window_message_count", "author_window_text", "tumbling_author_chars", "account_activity",
     "term_hits_per_minute", "hashtag_trends", "approx_distinct_authors_per_minute",
     "arrival_delay_percentiles", "author_minute_counts", "new_authors_per_minute", "author_sessions",
-    "mention_replies",
+    "mention_replies", "mention_counts", "posts_matching_all_terms",
 )
 
 
@@ -109,9 +109,12 @@ def run_stream(spark: SparkSession, name: str, source: str, output: str, checkpo
         return [stream_jobs.run_author_activity(spark, source, output, checkpoint, keywords, top=10, **kw)[0]]
     if name == "post_log":
         return [stream_jobs.run_post_log(spark, source, output, checkpoint, **kw)]
-    if name == "tracked_posts":
+    if name in ("tracked_posts", "posts_matching_all_terms"):
         words = keywords or (load_keywords(spark, terms_dir) if terms_dir else [])
-        return [stream_jobs.run_tracked_posts(spark, source, output, checkpoint, words, **kw)]
+        every = name == "posts_matching_all_terms"
+        return [stream_jobs.run_tracked_posts(spark, source, output, checkpoint, words, every, **kw)]
+    if name == "mention_counts":
+        return [stream_jobs.run_mention_counts(spark, source, output, checkpoint, **kw)]
     if name == "deduplicated_posts":
         return [stream_jobs.run_deduplicated_posts(spark, source, output, checkpoint, **kw)]
     if name == "late_post_report":
@@ -123,7 +126,7 @@ def run_stream(spark: SparkSession, name: str, source: str, output: str, checkpo
     if name in ("author_window_chars", "author_window_message_count"):
         return [stream_jobs.run_window_scores(spark, source, output, checkpoint, **kw)]
     if name == "account_activity":
-        return [stream_jobs.run_window_scores(spark, source, output, checkpoint, key="user_id", **kw)]
+        return [stream_jobs.run_window_scores(spark, source, output, checkpoint, key="user_id", finish=feed.rank_accounts, **kw)]
     if name == "tumbling_author_chars":
         return [stream_jobs.run_window_scores(spark, source, output, checkpoint, slide=None, **kw)]
     if name == "new_authors_per_minute":
@@ -134,17 +137,17 @@ def run_stream(spark: SparkSession, name: str, source: str, output: str, checkpo
         return [stream_jobs.run_window_texts(spark, source, output, checkpoint, **kw)]
     if name == "mention_replies":
         return [run_mention_replies(stream_jobs.read_posts_stream(spark, source), output, checkpoint, trigger)]
+    if name == "hashtag_trends":
+        build = lambda p: feed.top_hashtags(feed.hashtag_counts_of(p))
+        return [stream_jobs.run_minute_aggregate(spark, source, output, checkpoint, build, "5 minutes", "window_start", **kw)]
+    words = keywords or (load_keywords(spark, terms_dir) if terms_dir else [])
     builds = {
-        "hashtag_trends": (feed.hashtag_counts_of, feed.top_hashtags),
-        "approx_distinct_authors_per_minute": (feed.distinct_authors_of, None),
-        "arrival_delay_percentiles": (feed.delay_percentiles_of, None),
-        "author_minute_counts": (feed.author_minute_counts_of, None),
+        "approx_distinct_authors_per_minute": feed.distinct_authors_of,
+        "arrival_delay_percentiles": feed.delay_percentiles_of,
+        "author_minute_counts": feed.author_minute_counts_of,
+        "term_hits_per_minute": lambda p: feed.term_hits_of(p, words),
     }
-    if name == "term_hits_per_minute":
-        words = keywords or (load_keywords(spark, terms_dir) if terms_dir else [])
-        builds[name] = (lambda p: feed.term_hits_of(p, words), None)
-    build, finalize = builds[name]
-    return [stream_jobs.run_minute_aggregate(spark, source, output, checkpoint, build, finalize=finalize, **kw)]
+    return [stream_jobs.run_minute_aggregate(spark, source, output, checkpoint, builds[name], **kw)]
 
 
 def main(argv: list[str] | None = None) -> int:

@@ -118,21 +118,30 @@ def author_activity(spark: SparkSession, base_dir: str, keywords: tuple[str, ...
     holding one of them count.
     """
     texts = msg.author_texts(posts(spark, base_dir), "author", [k.strip() for k in keywords if k.strip()])
-    scores = msg.window_scores(texts, "author")
+    return rank_authors(msg.window_scores(texts, "author"))
+
+
+def rank_authors(scores: DataFrame) -> DataFrame:
     ranked = ranking.rank_within(scores, "window_start", desc=["score"], asc=["author"])
     return ranked.select("window_start", "window_end", "author", "score", "rank")
 
 
 def window_top_authors(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
     """The ``k`` authors with the highest character score in each sliding 30 s window."""
-    scores = msg.window_scores(msg.author_texts(posts(spark, base_dir)), "author")
+    return top_authors(msg.window_scores(msg.author_texts(posts(spark, base_dir)), "author"), k)
+
+
+def top_authors(scores: DataFrame, k: int) -> DataFrame:
     top = ranking.top_k_per_group(scores, "window_start", k, desc=["score"], asc=["author"])
     return top.select("window_start", "rank", "author", "score")
 
 
 def account_activity(spark: SparkSession, base_dir: str) -> DataFrame:
     """Accounts (user ids, not names) ranked by characters in each sliding 30 s window."""
-    scores = msg.window_scores(msg.author_texts(posts(spark, base_dir), "user_id"), "user_id")
+    return rank_accounts(msg.window_scores(msg.author_texts(posts(spark, base_dir), "user_id"), "user_id"))
+
+
+def rank_accounts(scores: DataFrame) -> DataFrame:
     ranked = ranking.rank_within(scores, "window_start", desc=["score"], asc=["user_id"])
     return ranked.select("window_start", "user_id", "score", "rank")
 
@@ -179,12 +188,16 @@ def author_sessions(spark: SparkSession, base_dir: str, gap_seconds: int = 30) -
 
 
 def deduplicated_posts(spark: SparkSession, base_dir: str) -> DataFrame:
-    """One row per message id: its earliest delivery, columns unchanged.
+    """One row per message id: its earliest delivery, columns unchanged."""
+    return earliest_deliveries(posts(spark, base_dir))
+
+
+def earliest_deliveries(p: DataFrame) -> DataFrame:
+    """Of each message id the row delivered first.
 
     ``min_by`` is an ordinary aggregate, so copies are reduced inside each task before
     the shuffle on the id.
     """
-    p = posts(spark, base_dir)
     first = p.groupBy("msg_id").agg(F.min_by(F.struct(*p.columns), "received_at").alias("_row"))
     return first.select("_row.*")
 

@@ -6,8 +6,9 @@ output:
 
 * ``write_batches`` writes each micro-batch into its own ``batch_id=N`` folder with
   overwrite, so a retried batch replaces exactly its own earlier attempt;
-* appended results (windows once final, filtered rows) use append mode, where each row
-  is emitted once;
+* windows are written as soon as they have rows, and again whenever a late row changes
+  them; ``read_windows`` gives the last version of each;
+* filtered rows use append mode, where each row is emitted once;
 * running totals use update mode and record each batch's changed keys; ``read_latest``
   gives the current table (the last value of every key).
 
@@ -19,14 +20,12 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 
-import pandas as pd
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from troupe.operators import ranking
 from troupe.plans import feed
+from troupe.session import ensure_checkpoint_dir
 from troupe.sources.tables import POSTS, TABLE_FORMAT_KEY
 from troupe.streaming import messages as msg
 
@@ -34,13 +33,15 @@ BatchWriter = Callable[[DataFrame, int], None]
 
 
 def read_posts_stream(
-    spark: SparkSession, source: str, max_files_per_trigger: int | None = None, fmt: str | None = None
+    spark: SparkSession, source: str | DataFrame, max_files_per_trigger: int | None = None, fmt: str | None = None
 ) -> DataFrame:
-    """Posts files under ``source`` as a stream, with the fixed schema (no inference).
+    """Posts as a stream: ``source`` itself if it is a streaming DataFrame, else the posts files below that folder.
 
-    Files are taken in the order they arrive (oldest first), Parquet by default or JSON
-    Lines when ``fmt`` (or the session setting ``troupe.table.format``) is "json".
+    Files are read with the fixed schema, in the order they arrive (oldest first), Parquet by
+    default or JSON Lines when ``fmt`` (or the session setting ``troupe.table.format``) is "json".
     """
+    if isinstance(source, DataFrame):
+        return source
     fmt = fmt or spark.conf.get(TABLE_FORMAT_KEY, "parquet")
     reader = spark.readStream.schema(POSTS)
     if max_files_per_trigger:
@@ -127,7 +128,7 @@ def _sub(path: str, name: str) -> str:
 
 
 def run_post_log(
-    spark: SparkSession, source: str, output: str, checkpoint: str, trigger: str = "available_now",
+    spark: SparkSession, source: str | DataFrame, output: str, checkpoint: str, trigger: str = "available_now",
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Message log: every message as author and lower-cased text, one folder per batch."""
@@ -135,33 +136,68 @@ def run_post_log(
     return write_batches(msg.message_log(stream), output, checkpoint, trigger)
 
 
+def run_windows(
+    posts: DataFrame, output: str, checkpoint: str, build: Callable[[DataFrame], DataFrame], length: str, slide: str | None = None,
+    keep: Callable[[DataFrame], DataFrame] | None = None, trigger: str = "available_now", window: str = "window_start",
+) -> StreamingQuery:
+    """Write the windows of ``build`` and write them again when a late row changes them; ``read_windows`` gives the current ones.
+
+    ``build`` makes windows of ``length``, one every ``slide``, from rows with ``created_at``;
+    the column ``window`` holds their start. ``output/_rows`` keeps the rows it needs, reduced
+    by ``keep``, in folders by hour. Each batch builds the windows that its rows fall into from
+    all rows kept for them, however late these are, and writes them to a folder of its own.
+    A retried batch replaces its folders, so a restart loses and repeats nothing.
+    """
+    root = output.rstrip("/")
+    step = msg.seconds_of(slide or length) * 1_000_000
+    covered = msg.seconds_of(length) * 1_000_000 // step - 1  # windows that start before a pane and hold it
+
+    def pane(time: str) -> Column:
+        return F.floor(F.unix_micros(time) / step)
+
+    def around(panes: DataFrame, before: int, after: int) -> DataFrame:
+        return panes.select(F.explode(F.sequence(F.col("_pane") - before, F.col("_pane") + after)).alias("_pane")).distinct()
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        rows = keep(batch) if keep else batch
+        placed = rows.withColumns({"hour": F.floor(F.unix_seconds("created_at") / 3600), "batch_id": F.lit(batch_id)})
+        placed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("hour", "batch_id").parquet(f"{root}/_rows")
+        panes = rows.select(pane("created_at").alias("_pane")).distinct().checkpoint()
+        near = around(panes, covered, covered)
+        hours = near.select(F.floor(F.col("_pane") * step / 3_600_000_000)).distinct().collect()
+        if not hours:
+            return
+        folders = f"{root}/_rows/hour={{{','.join(str(h[0]) for h in hours)}}}"
+        kept = batch.sparkSession.read.schema(placed.schema).option("basePath", f"{root}/_rows").parquet(folders)
+        kept = kept.where(F.col("batch_id") <= batch_id).select("*", pane("created_at").alias("_pane"))
+        built = build(kept.join(near, "_pane", "left_semi").drop("_pane", "hour", "batch_id"))
+        changed = built.withColumn("_pane", pane(window)).join(around(panes, covered, 0), "_pane", "left_semi").drop("_pane")
+        changed.write.mode("overwrite").parquet(f"{root}/batch_id={batch_id}")
+
+    ensure_checkpoint_dir(posts.sparkSession)
+    return start_query(posts.writeStream.foreachBatch(write), checkpoint, trigger, None)
+
+
+def read_windows(spark: SparkSession, output: str, window: str = "window_start") -> DataFrame:
+    """Each window as ``run_windows`` wrote it last."""
+    written = spark.read.parquet(output)
+    last = written.groupBy(window).agg(F.max("batch_id").alias("batch_id"))
+    return written.join(last, [window, "batch_id"], "left_semi").drop("batch_id")
+
+
 def run_author_activity(
-    spark: SparkSession, source: str, output: str, checkpoint: str, keywords: Iterable[str] = (),
-    delay: str = "30 minutes", trigger: str = "available_now", max_files_per_trigger: int | None = None,
-    top: int | None = None,
+    spark: SparkSession, source: str | DataFrame, output: str, checkpoint: str, keywords: Iterable[str] = (),
+    trigger: str = "available_now", max_files_per_trigger: int | None = None, top: int | None = None,
 ) -> tuple[StreamingQuery, StreamingQuery]:
     """Rank authors by characters in sliding 30 s windows; also write the message log.
 
-    Windows are aggregated in append mode under a watermark of ``delay`` behind the latest
-    event time, so each window is written once, when final, ranked inside its batch
-    (every window in an append batch is complete). Rows later than ``delay`` would miss
-    their windows, so ``delay`` should exceed the feed's worst lateness. Two queries with
-    their own checkpoints: ``ranking`` and ``messages``.
+    Two queries with their own checkpoints: ``ranking``, to be read with ``read_windows``, and ``messages``.
     """
     stream = read_posts_stream(spark, source, max_files_per_trigger)
     words = [k.strip() for k in keywords if k.strip()]
-    texts = msg.author_texts(stream, "author", words).withWatermark("created_at", delay)
-    scores = msg.window_scores(texts, "author")
-
-    def rank(batch: DataFrame) -> DataFrame:
-        if top:
-            ranked = ranking.top_k_per_group(batch, "window_start", top, desc=["score"], asc=["author"])
-            return ranked.select("window_start", "rank", "author", "score")
-        ranked = ranking.rank_within(batch, "window_start", desc=["score"], asc=["author"])
-        return ranked.select("window_start", "window_end", "author", "score", "rank")
-
-    ranking_query = write_batches(
-        scores, _sub(output, "ranking"), _sub(checkpoint, "ranking"), trigger, "append", rank
+    ranking_query = run_window_scores(
+        spark, stream, _sub(output, "ranking"), _sub(checkpoint, "ranking"), keywords=words, trigger=trigger,
+        finish=(lambda scores: feed.top_authors(scores, top)) if top else feed.rank_authors,
     )
     log_query = write_batches(
         msg.message_log(stream), _sub(output, "messages"), _sub(checkpoint, "messages"), trigger
@@ -170,98 +206,63 @@ def run_author_activity(
 
 
 def run_window_scores(
-    spark: SparkSession, source: str, output: str, checkpoint: str, key: str = "author",
-    length: str = "30 seconds", slide: str | None = "2 seconds", delay: str = "30 minutes",
-    trigger: str = "available_now", max_files_per_trigger: int | None = None,
+    spark: SparkSession, source: str | DataFrame, output: str, checkpoint: str, key: str = "author",
+    length: str = "30 seconds", slide: str | None = "2 seconds", keywords: Iterable[str] = (),
+    finish: Callable[[DataFrame], DataFrame] | None = None, trigger: str = "available_now", max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Per window and key, message count and joined-text length, written once per final window."""
+    """Per window and key, message count and joined-text length, shaped by ``finish``. Only sums for each pane are kept."""
     stream = read_posts_stream(spark, source, max_files_per_trigger)
-    texts = msg.author_texts(stream, key).withWatermark("created_at", delay)
-    return write_batches(msg.window_scores(texts, key, length, slide), output, checkpoint, trigger, "append")
+    words, slide = list(keywords), slide or length
+
+    def scores(panes: DataFrame) -> DataFrame:
+        found = msg.scores_of_panes(panes, key, length, slide)
+        return finish(found) if finish else found
+
+    keep = lambda batch: msg.pane_sums(msg.author_texts(batch, key, words), key, slide)
+    return run_windows(stream, output, checkpoint, scores, length, slide, keep, trigger)
 
 
 def run_window_texts(
-    spark: SparkSession, source: str, output: str, checkpoint: str, delay: str = "30 minutes",
+    spark: SparkSession, source: str | DataFrame, output: str, checkpoint: str,
     trigger: str = "available_now", max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Per sliding 30 s window and author, the texts in time order, written once per window."""
+    """Per sliding 30 s window and author, the texts in time order."""
     stream = read_posts_stream(spark, source, max_files_per_trigger)
-    texts = msg.author_texts(stream, "author").withWatermark("created_at", delay)
-    return write_batches(msg.window_texts(texts, "author"), output, checkpoint, trigger, "append")
+    return run_windows(stream, output, checkpoint, msg.window_texts, "30 seconds", "2 seconds", msg.author_texts, trigger)
 
 
 def run_tracked_posts(
-    spark: SparkSession, source: str, output: str, checkpoint: str, keywords: Iterable[str],
-    trigger: str = "available_now", max_files_per_trigger: int | None = None,
+    spark: SparkSession, source: str | DataFrame, output: str, checkpoint: str, keywords: Iterable[str],
+    every: bool = False, trigger: str = "available_now", max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Messages mentioning any keyword, appended to a Parquet table (exactly once via its log)."""
+    """Messages mentioning any keyword, or with ``every`` all of them, appended to a Parquet table (exactly once via its log)."""
     stream = read_posts_stream(spark, source, max_files_per_trigger)
-    writer = msg.track(stream, list(keywords)).writeStream.format("parquet").option("path", output)
+    writer = (msg.match_all if every else msg.track)(stream, list(keywords)).writeStream.format("parquet").option("path", output)
     return start_query(writer.outputMode("append"), checkpoint, trigger, None)
 
 
 def run_deduplicated_posts(
-    spark: SparkSession, source: str, output: str, checkpoint: str, delay: str = "1 hour",
+    spark: SparkSession, source: str | DataFrame, output: str, checkpoint: str,
     trigger: str = "available_now", max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """One row per message id, its earliest delivery, appended to a Parquet table.
-
-    A keyed stateful step (``applyInPandasWithState`` on ``msg_id``) sees all of a micro-batch's
-    deliveries of an id together, writes the earliest one the first time the id appears and
-    remembers that it did. The memory of an id expires ``delay`` after the delivery
-    watermark passes its last delivery, so state stays bounded; deliveries later than that
-    would count as new. Read in delivery order, the first batch holding an id holds its
-    earliest delivery, and a restart from the checkpoint never writes an id twice.
-    """
-    stream = read_posts_stream(spark, source, max_files_per_trigger)
-    flat = stream.select(
-        "msg_id", "created_at", "received_at",
-        F.col("user.id").alias("user_id"), F.col("user.name").alias("user_name"),
-        F.col("user.screen_name").alias("user_screen_name"), "text", "lang",
-    ).withWatermark("received_at", delay)
-    delay_ms = _seconds_of(delay) * 1000
-    columns = flat.columns
-
-    def first_delivery(key, batches, state):
-        if state.hasTimedOut:
-            state.remove()
-            return
-        rows = pd.concat(list(batches), ignore_index=True)
-        newest_ms = int(rows["received_at"].max().value // 1_000_000)
-        state_ts = max(newest_ms, state.getCurrentWatermarkMs()) + delay_ms
-        if state.exists:
-            state.update((True,))
-            state.setTimeoutTimestamp(state_ts)
-            return
-        state.update((True,))
-        state.setTimeoutTimestamp(state_ts)
-        yield rows.sort_values("received_at", kind="stable").head(1)[columns]
-
-    unique = flat.groupBy("msg_id").applyInPandasWithState(
-        first_delivery,
-        outputStructType=flat.schema,
-        stateStructType="written boolean",
-        outputMode="append",
-        timeoutConf="EventTimeTimeout",
-    )
-    shaped = unique.select(
-        "msg_id", "created_at", "received_at",
-        F.struct(F.col("user_id").alias("id"), F.col("user_name").alias("name"),
-                 F.col("user_screen_name").alias("screen_name")).alias("user"),
-        "text", "lang",
-    )
-    writer = shaped.writeStream.format("parquet").option("path", output).outputMode("append")
-    return start_query(writer, checkpoint, trigger, None)
+    """One row per message id, its earliest delivery, written once in the folder of its batch.
 
+    Ids written by earlier batches are left out, however long ago that was. A retried batch
+    replaces its own folder.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        first = feed.earliest_deliveries(batch)
+        if batch_id:
+            written = batch.sparkSession.read.parquet(output).where(F.col("batch_id") < batch_id)
+            first = first.join(written.select("msg_id"), "msg_id", "left_anti").select(*batch.columns)
+        first.write.mode("overwrite").parquet(_sub(output, f"batch_id={batch_id}"))
 
-def _seconds_of(duration: str) -> int:
-    number, unit = duration.split()
-    factor = {"second": 1, "seconds": 1, "minute": 60, "minutes": 60, "hour": 3600, "hours": 3600}[unit]
-    return int(number) * factor
+    stream = read_posts_stream(spark, source, max_files_per_trigger)
+    return start_query(stream.writeStream.foreachBatch(write), checkpoint, trigger, None)
 
 
 def run_late_post_report(
-    spark: SparkSession, source: str, output: str, checkpoint: str, max_delay_seconds: float = 60.0,
+    spark: SparkSession, source: str | DataFrame, output: str, checkpoint: str, max_delay_seconds: float = 60.0,
     trigger: str = "available_now", max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Split each batch: on-time rows to ``output/posts``, late rows to ``output/quarantine``."""
@@ -281,7 +282,7 @@ def run_late_post_report(
 
 
 def run_stream_word_counts(
-    spark: SparkSession, source: str, output: str, checkpoint: str, trigger: str = "available_now",
+    spark: SparkSession, source: str | DataFrame, output: str, checkpoint: str, trigger: str = "available_now",
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Running word counts in checkpointed state; each batch records the words it changed."""
@@ -289,8 +290,17 @@ def run_stream_word_counts(
     return write_batches(feed.word_counts_of(stream), output, checkpoint, trigger, "update")
 
 
+def run_mention_counts(
+    spark: SparkSession, source: str | DataFrame, output: str, checkpoint: str, trigger: str = "available_now",
+    max_files_per_trigger: int | None = None,
+) -> StreamingQuery:
+    """Running counts of who mentions whom; each batch records the pairs it changed."""
+    stream = read_posts_stream(spark, source, max_files_per_trigger)
+    return write_batches(feed.mention_counts_of(stream), output, checkpoint, trigger, "update")
+
+
 def run_author_posting_totals(
-    spark: SparkSession, source: str, output: str, checkpoint: str, trigger: str = "available_now",
+    spark: SparkSession, source: str | DataFrame, output: str, checkpoint: str, trigger: str = "available_now",
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Running per-account totals; each batch upserts the accounts it changed."""
@@ -299,22 +309,19 @@ def run_author_posting_totals(
 
 
 def run_minute_aggregate(
-    spark: SparkSession, source: str, output: str, checkpoint: str,
-    build: Callable[[DataFrame], DataFrame], delay: str = "30 minutes", trigger: str = "available_now",
-    max_files_per_trigger: int | None = None, finalize: Callable[[DataFrame], DataFrame] | None = None,
+    spark: SparkSession, source: str | DataFrame, output: str, checkpoint: str, build: Callable[[DataFrame], DataFrame],
+    length: str = "1 minute", window: str = "minute_start", trigger: str = "available_now", max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """An event-time windowed aggregate (``build``) written once per final window.
+    """A result for each minute of event time, or each ``length`` from ``window`` on, built by one of the feed transforms.
 
-    ``build`` is one of the feed transforms keyed by a ``window`` of ``created_at``, e.g.
-    ``feed.term_hits_of``, ``feed.hashtag_counts_of`` with ``finalize=feed.top_hashtags``,
-    ``feed.distinct_authors_of``, ``feed.delay_percentiles_of``, ``feed.author_minute_counts_of``.
+    For example ``feed.term_hits_of``, ``feed.distinct_authors_of``, ``feed.delay_percentiles_of`` or ``feed.author_minute_counts_of``.
     """
-    stream = read_posts_stream(spark, source, max_files_per_trigger).withWatermark("created_at", delay)
-    return write_batches(build(stream), output, checkpoint, trigger, "append", finalize)
+    stream = read_posts_stream(spark, source, max_files_per_trigger)
+    return run_windows(stream, output, checkpoint, build, length, trigger=trigger, window=window)
 
 
 def run_first_posts(
-    spark: SparkSession, source: str, output: str, checkpoint: str, trigger: str = "available_now",
+    spark: SparkSession, source: str | DataFrame, output: str, checkpoint: str, trigger: str = "available_now",
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Each account's earliest posting time, kept in checkpointed state.
@@ -328,7 +335,7 @@ def run_first_posts(
 
 
 def run_author_sessions(
-    spark: SparkSession, source: str, output: str, checkpoint: str, gap: str = "30 seconds",
+    spark: SparkSession, source: str | DataFrame, output: str, checkpoint: str, gap: str = "30 seconds",
     delay: str = "30 minutes", trigger: str = "available_now", max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Per account, sessions closed by ``gap`` of silence, written once each session is final.

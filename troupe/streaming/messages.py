@@ -81,52 +81,43 @@ def _micros(seconds: int) -> int:
     return int(seconds) * 1_000_000
 
 
-def _seconds(duration: str) -> int:
+def seconds_of(duration: str) -> int:
     number, unit = duration.split()
     factor = {"second": 1, "seconds": 1, "minute": 60, "minutes": 60, "hour": 3600, "hours": 3600}[unit]
     return int(number) * factor
 
 
+def pane_sums(texts: DataFrame, key: str, slide: str = "2 seconds") -> DataFrame:
+    """Messages and characters of each key in each slide-sized pane: ``created_at`` (its start), ``<key>, n, chars``."""
+    slide_us = _micros(seconds_of(slide))
+    panes = texts.groupBy(_pane(slide_us).alias("_pane"), key).agg(F.count(F.lit(1)).alias("n"), F.sum("chars").alias("chars"))
+    return panes.select(F.timestamp_micros(F.col("_pane") * F.lit(slide_us)).alias("created_at"), key, "n", "chars")
+
+
+def scores_of_panes(panes: DataFrame, key: str, length: str = "30 seconds", slide: str = "2 seconds") -> DataFrame:
+    """Per window and key, ``n`` and ``score`` from the sums of its panes; a pane may come in several rows."""
+    length_us, slide_us = _micros(seconds_of(length)), _micros(seconds_of(slide))
+    if length_us % slide_us:
+        raise ValueError("window length must be a multiple of the slide")
+    spread = _spread(panes.withColumn("_pane", _pane(slide_us)), length_us, slide_us, [key, "n", "chars"])
+    windows = spread.groupBy("window_start", key).agg(F.sum("n").alias("n"), F.sum("chars").alias("_chars"))
+    return windows.select(
+        "window_start", _window_end(length_us), key, "n", (F.col("_chars") + F.col("n") - 1).alias("score"),
+    )
+
+
 def window_scores(
     texts: DataFrame, key: str, length: str = "30 seconds", slide: str | None = "2 seconds"
 ) -> DataFrame:
     """Per window and key: ``n`` messages and ``score`` = total chars + n - 1.
 
     The score is the code-point length of the key's window texts joined by single spaces,
-    computed without building the string. On a stream this is Spark's ``window`` grouping;
-    on a batch, messages are first summed into slide-sized panes and each pane is then
-    spread over the windows covering it, so each message crosses the shuffle once instead
-    of once per window.
+    computed without building the string. Messages are first summed into slide-sized panes
+    and each pane is then spread over the windows covering it, so each message crosses the
+    shuffle once instead of once per window.
     """
     slide = slide or length
-    if texts.isStreaming:
-        # Two chained event-time aggregations: slide-sized panes first, then the sliding
-        # windows over the panes (keyed by each pane's event time, ``window_time``), so
-        # state and shuffle carry one row per pane and key rather than one per window.
-        panes = texts.groupBy(F.window("created_at", slide).alias("p"), key).agg(
-            F.count(F.lit(1)).alias("_n"), F.sum("chars").alias("_chars")
-        )
-        if slide == length:
-            grouped = panes.select(F.col("p").alias("w"), key, F.col("_n").alias("n"), "_chars")
-        else:
-            grouped = panes.select(F.window_time("p").alias("_t"), key, "_n", "_chars").groupBy(
-                F.window("_t", length, slide).alias("w"), key
-            ).agg(F.sum("_n").alias("n"), F.sum("_chars").alias("_chars"))
-        return grouped.select(
-            F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), key, "n",
-            (F.col("_chars") + F.col("n") - 1).alias("score"),
-        )
-    length_us, slide_us = _micros(_seconds(length)), _micros(_seconds(slide))
-    if length_us % slide_us:
-        raise ValueError("window length must be a multiple of the slide")
-    panes = texts.groupBy(_pane(slide_us).alias("_pane"), key).agg(
-        F.count(F.lit(1)).alias("_n"), F.sum("chars").alias("_chars")
-    )
-    spread = _spread(panes, length_us, slide_us, [key, "_n", "_chars"])
-    windows = spread.groupBy("window_start", key).agg(F.sum("_n").alias("n"), F.sum("_chars").alias("_chars"))
-    return windows.select(
-        "window_start", _window_end(length_us), key, "n", (F.col("_chars") + F.col("n") - 1).alias("score"),
-    )
+    return scores_of_panes(pane_sums(texts, key, slide), key, length, slide)
 
 
 def _pane(slide_us: int) -> Column:
@@ -157,19 +148,11 @@ def _window_end(length_us: int) -> Column:
 def window_texts(texts: DataFrame, key: str = "author", length: str = "30 seconds", slide: str = "2 seconds") -> DataFrame:
     """Per window and key, the texts ordered by (created_at, msg_id, received_at), joined by spaces.
 
-    On a batch, each slide-sized pane first sorts its own messages; a window then
+    Each slide-sized pane first sorts its own messages; a window then
     concatenates its panes in time order, so no window re-sorts messages.
     """
     order_item = F.struct("created_at", "msg_id", "received_at", "text")
-    if texts.isStreaming:
-        grouped = texts.groupBy(F.window("created_at", length, slide).alias("w"), key).agg(
-            F.array_sort(F.collect_list(order_item)).alias("_items")
-        )
-        return grouped.select(
-            F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), key,
-            F.array_join(F.transform("_items", lambda i: i["text"]), " ").alias("text"),
-        )
-    length_us, slide_us = _micros(_seconds(length)), _micros(_seconds(slide))
+    length_us, slide_us = _micros(seconds_of(length)), _micros(seconds_of(slide))
     panes = texts.groupBy(_pane(slide_us).alias("_pane"), key).agg(
         F.transform(F.array_sort(F.collect_list(order_item)), lambda i: i["text"]).alias("_texts")
     )
