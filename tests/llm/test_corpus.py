@@ -10,6 +10,7 @@ import os
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -171,7 +172,7 @@ def test_pieces_match_every_segmentation_and_decode_exactly(spark, odd):
                 if start == at:
                     yield from ((score + s, ids + rest) for s, rest in every(text, end))
 
-    texts = ["the abc", "é\n", "", "a b c d", "rely on it"]
+    texts = ["the abc", "é\n", "", "a b c d", "rely on it", "a  b", "   é", "to  ", "  "]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     for row in pieces.encode_documents(docs, model_file("piece_bpe_32k.model")).collect():
         found = [(row.score, list(row.ids))]
@@ -190,6 +191,33 @@ def test_pieces_match_every_segmentation_and_decode_exactly(spark, odd):
     assert decoded.first().text == "Ä b\n\n c, d. e's"
 
 
+def test_words_with_many_equal_segmentations(spark):
+    # Made up for the test: long runs of one character, among them spaces.
+    texts = ["a" * 1000, "=" * 20_000, "x" + " " * 3000 + "y", "ab" * 2000]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = pieces.encode_documents(docs, model_file("piece_bpe_32k.model")).collect()
+    assert all(r.exact and len(r.alternatives) == 3 and r.alternatives[0].score <= 0 for r in found) and len(found) == len(texts)
+
+
+def test_token_ids_of_special_words_in_other_case(spark, tmp_dir):
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(model_file("word_bpe_49k.json"))
+    with open(model_file("word_bpe_49k.json"), encoding="utf-8") as file:
+        encode = token_files.word_encoder(file.read(), 2)
+    texts = ["<|ENDOFTEXT|> x", "<|endoftext|>", "A. B, c.D", "ÀÉ. I'M  ok, Ǆ", "", "UPPER, lower. "]
+    ids, ends = encode(pa.array(texts))
+    assert [i.tolist() for i in np.split(ids, ends[:-1])] == [tokenizer.encode(t, add_special_tokens=False).ids + [2] for t in texts]
+
+
+def test_many_matches_and_long_runs_in_one_text(spark):
+    # Invented credentials, and text made to be slow to search.
+    texts = ["password=abcdef1 " * 50_000, "-" * 1_000_000, "a/" * 300_000 + "1"]
+    found = secret_scan.find_secrets(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    spans = {r.doc_id: r.spans for r in found}
+    assert [tuple(s) for s in spans[0]] == [("assign", 17 * k, 17 * k + 16) for k in range(50_000)] and spans[1] == []
+
+
 def test_quality_of_held_out_documents(spark, odd):
     folder = sf_dir("sf0.1")
     found = quality.quality_scores(spark, folder).join(spark.read.parquet(f"{folder}/labels.parquet"), "doc_id").where("held_out").toPandas()

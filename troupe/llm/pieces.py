@@ -29,8 +29,10 @@ class Pieces:
 
     Unigram models hold these. Scores of a byte-pair model only rank its pieces, so with
     ``ranked`` they become log probabilities by Zipf's law. Characters without a piece are
-    written as bytes, each less likely than any piece. Pieces with a space after their first
-    character are not used, so that a text can be cut before every space.
+    written as bytes, each less likely than any piece. Scores are rounded to multiples of
+    2^-20, so that sums are exact and equal segmentations tie. No piece goes on with a space
+    after another character, so a text can be cut before every run of spaces; should a model
+    have such pieces, they are not used.
     """
 
     def __init__(self, model: bytes, ranked: bool):
@@ -40,13 +42,14 @@ class Pieces:
         every = range(processor.get_piece_size())
         ordinary = [i for i in every if not (processor.is_control(i) or processor.is_unknown(i) or processor.is_byte(i) or processor.is_unused(i))]
         self.ids = {processor.id_to_piece(i).replace(SPACE_MARK, " "): i for i in ordinary}
-        self.ids = {piece: i for piece, i in self.ids.items() if " " not in piece[1:]}
+        self.ids = {piece: i for piece, i in self.ids.items() if " " not in piece.lstrip(" ")}
         self.bytes = {int(processor.id_to_piece(i)[3:5], 16): i for i in every if processor.is_byte(i)}
         self.scores = np.full(len(every), -np.inf)
         stored_scores = np.array([processor.get_score(i) for i in self.ids.values()])
         if ranked:
             ranks = stored_scores.max() - stored_scores + 2
             stored_scores = -np.log(ranks) - np.log(np.sum(1 / ranks))
+        stored_scores = np.round(stored_scores * (1 << 20)) / (1 << 20)
         self.scores[list(self.ids.values())] = stored_scores
         self.byte_score = stored_scores.min() - 10
         self.longest = max(map(len, self.ids))
@@ -72,14 +75,15 @@ class Pieces:
         A forward Viterbi pass finds the best score up to each place. A search from the end
         then extends the partial path with the best sum of its own score and that of the best
         way to reach its start. As that estimate is exact, complete paths come out in order.
+        Of equal sums the path nearest the start goes first, so ties are not all followed at once.
         """
         best = [0.0] + [-np.inf] * len(text)
         edges = [[]] + [list(self.edges(text, end)) for end in range(1, len(text) + 1)]
         for end in range(1, len(text) + 1):
             best[end] = max(best[start] + score for start, score, _ in edges[end])
-        paths, found, turn = [(-best[-1], 0, len(text), 0.0, None)], [], 0
+        paths, found, turn = [(-best[-1], len(text), 0, 0.0, None)], [], 0
         while paths and len(found) < n:
-            _, _, at, score, path = heapq.heappop(paths)
+            _, at, _, score, path = heapq.heappop(paths)
             if at == 0:
                 pieces = []
                 while path:
@@ -88,7 +92,7 @@ class Pieces:
                 found.append((score, pieces))
             for start, step, ids in edges[at]:
                 turn += 1
-                heapq.heappush(paths, (-(best[start] + step + score), turn, start, score + step, (ids, path)))
+                heapq.heappush(paths, (-(best[start] + step + score), start, turn, score + step, (ids, path)))
         return found
 
 
@@ -185,10 +189,24 @@ def _lattices(model: bytes, ranked: bool) -> Lattices:
     return Lattices(Pieces(model, ranked))
 
 
+def _units(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """Each word with the run of spaces before it but for one, and where the units of each text end."""
+    words = pc.split_pattern(texts.fill_null(""), " ")
+    ends = np.cumsum(words.value_lengths().to_numpy(zero_copy_only=False))
+    words = words.flatten()
+    inner = pc.equal(words, "").to_numpy(zero_copy_only=False)  # a space followed by another one
+    inner[ends - 1] = False
+    if not inner.any():
+        return words, ends
+    whole = np.flatnonzero(~inner)
+    spaces = pc.binary_repeat(" ", pa.array(np.diff(whole, prepend=-1) - 1))
+    return pc.binary_join_element_wise(spaces, words.take(pa.array(whole)), ""), np.searchsorted(whole, ends)
+
+
 def _encode(lattices: Lattices, texts: pa.Array, n: int) -> pa.Array:
     pieces = lattices.pieces
-    words = pc.split_pattern(texts.fill_null(""), " ")
-    coded = words.flatten().dictionary_encode()
+    words, word_cuts = _units(texts)
+    coded = words.dictionary_encode()
     distinct = [" " + w for w in coded.dictionary.to_pylist()]
     ids, ends, scores, losses, size, slice_ = [], [], [], [], 0, []
     for k, word in enumerate(distinct):
@@ -205,7 +223,7 @@ def _encode(lattices: Lattices, texts: pa.Array, n: int) -> pa.Array:
     ends, scores, losses = map(np.concatenate, (ends, scores, losses))
     order = coded.indices.to_numpy()
     taken = pa.LargeListArray.from_arrays(pa.array(np.append(0, ends)), pa.array(np.concatenate(ids), pa.int32())).take(pa.array(order))
-    cuts = np.append(0, np.cumsum(words.value_lengths().to_numpy(zero_copy_only=False)))
+    cuts = np.append(0, word_cuts)
     offsets, word_ends = taken.offsets.to_numpy(), np.append(0, ends)
 
     alternatives = []
@@ -259,7 +277,7 @@ def encode_pieces(text: str | Column, model: bytes, n: int = SEGMENTATIONS, rank
     the best ids, ``drop`` ids give way to others. As in SentencePiece, a space is put before
     the text, so an empty text is one piece.
 
-    A text can be cut before every space, so the best segmentation of each distinct word is
+    A text can be cut before every run of spaces, so the best segmentation of each distinct word is
     found once. Further ones are searched for in just the words that they can differ in, and
     combined.
     """

@@ -17,7 +17,7 @@ KINDS = ["assign", "access", "hex", "random"]
 ASSIGNED_CHARS = 6
 
 # Tokens put to the tests: 20 characters or more, with a digit and a letter.
-TOKEN = r"(?<![A-Za-z0-9+/_-])(?=[+/_-]*[A-Za-z+/_-]*[0-9])(?=[0-9+/_-]*[A-Za-z])[A-Za-z0-9+/_-]{20,}"
+TOKEN = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9])(?=[0-9+/_-]*+[A-Za-z])[A-Za-z0-9+/_-]{20,}"
 ALPHABETS = {
     "hex": "0123456789abcdef",
     "HEX": "0123456789ABCDEF",
@@ -25,6 +25,7 @@ ALPHABETS = {
     "base36": "0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZ",
     "base64": "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/",
 }
+BLOCK = 128  # matches whose positions are added up together
 CELLS = 4  # equal parts of an alphabet whose counts are compared
 LENGTH_CLASSES = [20, 28, 40, 64]  # shortest token of each class
 FALSE_DISCOVERY_RATE = 0.1
@@ -39,16 +40,27 @@ def _spans(text: Column, pattern: str) -> Column:
     """
     hits = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     pairs = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), hits.alias("hit"))
-    empty = F.expr("cast(array() as array<struct<start:long,end:long,hit:string>>)")
+    span = "struct<start:long,end:long,hit:string>"
+    none = F.expr(f"cast(array() as array<{span}>)")
 
     def add(found: Column, pair: Column) -> Column:
-        past = F.coalesce(F.get(found, F.size(found) - 1)["end"], F.lit(0))
-        start = past + F.length(pair["gap"])
-        end = start + F.length(pair["hit"])
-        return F.concat(found, F.array(F.struct(start.alias("start"), end.alias("end"), pair["hit"].alias("hit"))))
-
-    found = F.filter(F.aggregate(pairs, empty, add), lambda s: s["hit"].isNotNull())
-    return F.when(F.regexp_like(text, F.lit(pattern)), found).otherwise(empty)
+        start = found["at"] + F.length(pair["gap"])
+        end = start + F.coalesce(F.length(pair["hit"]), F.lit(0))
+        one = F.struct(start.alias("start"), end.alias("end"), pair["hit"].alias("hit"))
+        return F.struct(end.alias("at"), F.concat(found["spans"], F.array(one)).alias("spans"))
+
+    def add_block(found: Column, block: Column) -> Column:
+        added = F.aggregate(block, F.struct(found["at"].alias("at"), none.alias("spans")), add)
+        return F.struct(added["at"].alias("at"), F.concat(found["blocks"], F.array(added["spans"])).alias("blocks"))
+
+    def blocks(every: Column) -> Column:
+        return F.transform(F.sequence(F.lit(1), F.size(every), F.lit(BLOCK)), lambda k: F.slice(every, k, BLOCK))
+
+    # An array grows by copying it, so matches are added up in blocks, and blocks in a text.
+    start = F.struct(F.lit(0).cast("long").alias("at"), F.expr(f"cast(array() as array<array<{span}>>)").alias("blocks"))
+    in_blocks = F.get(F.transform(F.array(pairs), blocks), F.lit(0))
+    found = F.filter(F.flatten(F.aggregate(in_blocks, start, add_block)["blocks"]), lambda s: s["hit"].isNotNull())
+    return F.when(F.regexp_like(text, F.lit(pattern)), found).otherwise(none)
 
 
 def _normal_tail(z: Column) -> Column:

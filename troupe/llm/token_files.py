@@ -49,8 +49,8 @@ def word_encoder(tokenizer_json: str, end_id: int) -> Callable[[pa.StringArray],
     tokenizer = Tokenizer.from_str(tokenizer_json)
 
     def encode(texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
-        plain = pc.replace_substring(pc.ascii_lower(texts), "\n", " ")
-        words = pc.split_pattern(pc.replace_substring_regex(plain, "([a-z])([.,]) ", r"\1 \2 "), " ")
+        plain = pc.replace_substring(texts, "\n", " ")
+        words = pc.split_pattern(pc.replace_substring_regex(plain, "([A-Za-z])([.,]) ", r"\1 \2 "), " ")
         coded = words.flatten().dictionary_encode()
         distinct = coded.dictionary.to_pylist()
         encoded = tokenizer.encode(distinct, is_pretokenized=True, add_special_tokens=False)
