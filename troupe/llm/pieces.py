@@ -18,7 +18,7 @@ from troupe.llm.words import BASE, mixed, parts
 
 SPACE_MARK = "▁"
 SEGMENTATIONS = 4
-PART_BYTES = 4 << 20  # of texts, encoded together
+PART_BYTES = 1 << 20  # of texts, encoded together
 SLICE_CHARS = 1 << 17  # of distinct words, whose lattices are built together
 TABLE_BITS = 22
 ENCODED = "struct<ids:array<int>,score:double,exact:boolean,alternatives:array<struct<score:double,changes:array<struct<at:int,drop:int,ids:array<int>>>>>>"
