@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from troupe.llm.common import filled, join_stored, read, stored
-from troupe.llm.words import WordHasher, chunks, mixed, shingles
+from troupe.llm.words import SMALL_CHUNK_BYTES, WordHasher, chunks, mixed, shingles
 from troupe.operators.graph import min_label_components
 
 SHINGLE_WORDS = 5
@@ -63,7 +63,7 @@ def prob_minhash(text: np.ndarray, shingle: np.ndarray, weight: np.ndarray, text
 
 def _sets(texts: pa.Array) -> list[tuple[np.ndarray, np.ndarray, np.ndarray, int]]:
     hasher = WordHasher()
-    return [(*shingles(hasher, data, ends, SHINGLE_WORDS), len(ends)) for data, ends in chunks(texts)]
+    return [(*shingles(hasher, data, ends, SHINGLE_WORDS), len(ends)) for data, ends in chunks(texts, SMALL_CHUNK_BYTES)]
 
 
 def _bands(registers: np.ndarray) -> np.ndarray:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from troupe.llm.common import filled, join_stored, read, stored
-from troupe.llm.words import WordHasher, chunks
+from troupe.llm.words import SMALL_CHUNK_BYTES, WordHasher, chunks
 
 TRAINING_DOCS = 6_000  # labelled documents used at most, chosen by hash
 TRAINING_BYTES = 40_000  # longest labelled document used
@@ -118,7 +118,7 @@ class LineModel:
     def score(self, texts: pa.Array) -> np.ndarray:
         """Quality of each text in [0, 1]: the mean P(good) of its lines, weighted by their length."""
         hasher, scores = WordHasher(), [np.zeros(0)]
-        for data, ends in chunks(texts):
+        for data, ends in chunks(texts, SMALL_CHUNK_BYTES):
             features, length, lines = line_features(data, ends, hasher)
             first = np.cumsum(lines) - lines
             weight = length + 1
