@@ -35,3 +35,14 @@ ORACLE_CASES = [
 def test_matches_sql(spark, scale, query, sql):
     base = sf_dir(scale)
     assert_same_as_sql(query(spark, base), base, sql)
+
+
+def test_titles_in_parts_join_to_the_whole_strings(spark):
+    base = sf_dir("odd")
+    parts = {}
+    for row in sorted(catalog.title_parts_per_person(spark, base, 50).collect(), key=lambda r: r.part):
+        parts.setdefault(row.person, []).append(row.titles)
+    assert {p: ", ".join(t) for p, t in parts.items()} == {r.person: r.titles for r in catalog.titles_per_person(spark, base).collect()}
+    assert max(map(len, parts.values())) > 1
+    films = sorted(catalog.film_title_parts(spark, base, 20).collect(), key=lambda r: r.part)
+    assert len(films) > 3 and ", ".join(r.titles for r in films) == catalog.all_film_titles(spark, base).first().titles

@@ -39,6 +39,8 @@ RESULTS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "titles_per_person": catalog.titles_per_person,
     "titles_per_person_seeded": catalog.titles_per_person_seeded,
     "all_film_titles": catalog.all_film_titles,
+    "title_parts_per_person": catalog.title_parts_per_person,
+    "film_title_parts": catalog.film_title_parts,
     "all_credits": catalog.all_credits,
     "shared_credit_pairs": catalog.shared_credit_pairs,
     "people_in_both_catalogs": catalog.people_in_both_catalogs,

@@ -172,6 +172,17 @@ def titles_per_person(spark: SparkSession, base_dir: str) -> DataFrame:
     return aggregates.concat_by_key(film_credits(spark, base_dir), "person", "title")
 
 
+def title_parts_per_person(spark: SparkSession, base_dir: str, titles_per_part: int = 100_000) -> DataFrame:
+    """``person, part, titles``: the strings of ``titles_per_person`` in ordered parts, for names with any number of credits."""
+    return aggregates.concat_in_parts(film_credits(spark, base_dir), ["person"], "title", titles_per_part)
+
+
+def film_title_parts(spark: SparkSession, base_dir: str, titles_per_part: int = 100_000) -> DataFrame:
+    """``part, titles``: the string of ``all_film_titles`` in ordered parts, for a catalog of any size."""
+    (films,) = _tables(spark, base_dir, "films")
+    return aggregates.concat_in_parts(films, [], "name", titles_per_part)
+
+
 def titles_per_person_seeded(spark: SparkSession, base_dir: str, seed: str = " movies ordered: ") -> DataFrame:
     """As ``titles_per_person``, each string starting with ``seed`` and ', ' exactly once."""
     return aggregates.concat_by_key(film_credits(spark, base_dir), "person", "title", seed=seed)
