@@ -5,9 +5,12 @@ from __future__ import annotations
 import collections
 import glob
 import hashlib
+import itertools
 import math
 import os
+import random
 import re
+import string
 
 import numpy as np
 import pyarrow as pa
@@ -218,6 +221,40 @@ def test_many_matches_and_long_runs_in_one_text(spark):
     assert [tuple(s) for s in spans[0]] == [("assign", 17 * k, 17 * k + 16) for k in range(50_000)] and spans[1] == []
 
 
+def test_random_keys_of_one_kind_of_character(spark):
+    # Keys drawn for the test, and long tokens made of ordinary words.
+    draw = random.Random(5)
+    keys = ["".join(draw.choices(kind, k=n)) for kind, n in ((string.ascii_letters, 35), (string.digits, 22)) for _ in range(200)]
+    words = ["this-is-the-title-of-the-latest-article-on-the-site", "internationalisationandtranslation"]
+    docs = spark.createDataFrame([(i, f"see {k} there") for i, k in enumerate(keys + words)], "doc_id long, text string")
+    found = {r.doc_id: [tuple(s) for s in r.spans] for r in secret_scan.find_secrets(docs).collect()}
+    assert sum(found[i] == [("random", 4, 39)] for i in range(200)) >= 140
+    assert sum(found[i] == [("random", 4, 26)] for i in range(200, 400)) >= 140
+    assert found[400] == found[401] == []
+
+
+def test_line_marginals_match_all_labellings():
+    rng = np.random.default_rng(1)
+    model = quality.LineModel()
+    model.weights, model.pairs = rng.normal(size=quality.SIZE), rng.normal(size=(2, 2))
+    lines = np.array([1, 5, 3])
+    features = rng.normal(size=(lines.sum(), quality.SIZE)) / 4
+    good, _ = model.marginals(features, lines)
+    for first, n in zip(np.cumsum(lines) - lines, lines):
+        fit = features[first : first + n] @ model.weights
+        labels = np.array(list(itertools.product([0, 1], repeat=int(n))))
+        likely = np.exp(labels @ fit + model.pairs[labels[:, :-1], labels[:, 1:]].sum(axis=1))
+        assert good[first : first + n] == pytest.approx(likely @ labels / likely.sum())
+
+
+def test_quality_learns_from_long_texts(spark):
+    # Made up for the test: every labelled text has more than 100,000 bytes.
+    texts = [(i, ("A plain line of words.\n" if i % 2 else "$$ 77 ## 12\n") * 10_000, "a") for i in range(8)]
+    docs = spark.createDataFrame(texts, DOCS)
+    labels = spark.createDataFrame([(i, i % 2) for i in range(6)], "doc_id long, quality int")
+    assert {r.doc_id for r in quality.drop_low_quality(docs, labels).collect()} == {1, 3, 5, 7}
+
+
 def test_quality_of_held_out_documents(spark, odd):
     folder = sf_dir("sf0.1")
     found = quality.quality_scores(spark, folder).join(spark.read.parquet(f"{folder}/labels.parquet"), "doc_id").where("held_out").toPandas()

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import zlib
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,7 +13,7 @@ from troupe.llm.common import filled, join_stored, read, stored
 from troupe.llm.words import SMALL_CHUNK_BYTES, WordHasher, chunks
 
 TRAINING_DOCS = 6_000  # labelled documents used at most, chosen by hash
-TRAINING_BYTES = 40_000  # longest labelled document used
+TRAINING_LINES = 200  # neighbouring lines that each of them gives
 STEPS = 600
 RATE = 0.1
 SHRINK = 1e-4
@@ -131,8 +133,10 @@ def train_quality(docs: DataFrame, labels: DataFrame, text: str = "text", doc_id
     """Learn from the labelled documents; returns the score of a text as a column over ``text``.
 
     ``labels`` has ``doc_id`` and 1 for good or 0 for bad; null labels are ignored. At most
-    about ``TRAINING_DOCS`` documents are used, chosen by a hash of their id, and of these the
-    ones up to ``TRAINING_BYTES`` long; scores always read whole texts. If the labels lack one
+    about ``TRAINING_DOCS`` documents of any length are used, chosen by a hash of their id. Each gives
+    ``TRAINING_LINES`` neighbouring lines, or all if it has fewer, from a place chosen by the
+    text's hash; scores always read whole texts. A null text counts as empty, which is one
+    empty line. If the labels lack one
     of the two classes there is nothing to tell apart, and every text scores 1.
     """
 
@@ -141,13 +145,15 @@ def train_quality(docs: DataFrame, labels: DataFrame, text: str = "text", doc_id
         hasher, found = WordHasher(), []
         for value in texts:
             data = np.frombuffer(value.as_buffer() or b"", dtype=np.uint8)
-            found.append(line_features(data, np.array([len(data)]), hasher)[0].tobytes())
+            lines = line_features(data, np.array([len(data)]), hasher)[0]
+            first = zlib.crc32(data) % max(1, len(lines) - TRAINING_LINES + 1)
+            found.append(lines[first : first + TRAINING_LINES].tobytes())
         return pa.array(found, pa.binary())
 
     labels = labels.select(F.col(doc_id).alias("_id"), F.col(label).alias("_label")).where("_id is not null and _label in (0, 1)")
     share = min(1.0, TRAINING_DOCS / max(1, labels.count()))
     chosen = labels.where(F.pmod(F.xxhash64("_id"), F.lit(1 << 20)) < share * (1 << 20))
-    known = docs.select(F.col(doc_id).alias("_id"), filled(text).alias("_text")).where(F.octet_length("_text") <= TRAINING_BYTES)
+    known = docs.select(F.col(doc_id).alias("_id"), filled(text).alias("_text"))
     sample = join_stored(known, stored(chosen, "labelled"), ["_id"], "inner").select("_label", described("_text").alias("_lines"))
     sample = sample.toArrow()
     good = sample["_label"].to_numpy().astype(np.int64)

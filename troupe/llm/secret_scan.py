@@ -16,20 +16,27 @@ HEX = r"[0-9a-f]{24,}"
 KINDS = ["assign", "access", "hex", "random"]
 ASSIGNED_CHARS = 6
 
-# Tokens put to the tests: 20 characters or more, with a digit and a letter.
-TOKEN = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9])(?=[0-9+/_-]*+[A-Za-z])[A-Za-z0-9+/_-]{20,}"
+# Tokens put to the tests: all of 20 characters or more.
+TOKEN = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}"
 ALPHABETS = {
+    "digits": "0123456789",
     "hex": "0123456789abcdef",
     "HEX": "0123456789ABCDEF",
     "base32": "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567",
     "base36": "0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZ",
     "base64": "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/",
+    # Tokens without digits, in either case: signs, then letters from frequent to rare, so that
+    # words fill the first part.
+    "letters": "+/etaoinshrdlcumwfgypbvkjxqz",
 }
 BLOCK = 128  # matches whose positions are added up together
 CELLS = 4  # equal parts of an alphabet whose counts are compared
 LENGTH_CLASSES = [20, 28, 40, 64]  # shortest token of each class
 FALSE_DISCOVERY_RATE = 0.1
-P_BINS = 400  # bins of the logarithm of p, 20 for each factor of e
+# Lowest p reported, which is the share of truly random tokens missed where nothing else is mixed
+# in. Most long tokens without digits are words or names, and short ones can look random.
+LEAST_P = {"with digits": 0.05, "without": 0.2}
+P_BINS = 100  # equal bins of p
 
 
 def _spans(text: Column, pattern: str) -> Column:
@@ -76,9 +83,13 @@ def _battery(tokens: DataFrame) -> DataFrame:
     by Fisher's method: chi-squared of the counts in equal parts of the alphabet, the number
     of runs above and below its middle, and the correlation of neighbouring characters.
     """
-    plain = F.translate("hit", "-_", "+/")
+    signs = F.translate("hit", "-_", "+/")
+    letters = F.col("hit").rlike("^[^0-9]+$")
+    plain = F.when(letters, F.lower(signs)).otherwise(signs)
     alphabet = (
-        F.when(F.col("hit").rlike("^[0-9a-f]+$"), ALPHABETS["hex"])
+        F.when(letters, ALPHABETS["letters"])
+        .when(F.col("hit").rlike("^[0-9]+$"), ALPHABETS["digits"])
+        .when(F.col("hit").rlike("^[0-9a-f]+$"), ALPHABETS["hex"])
         .when(F.col("hit").rlike("^[0-9A-F]+$"), ALPHABETS["HEX"])
         .when(F.col("hit").rlike("^[A-Z2-7]+$"), ALPHABETS["base32"])
         .when(F.col("hit").rlike("^[0-9A-Z]+$"), ALPHABETS["base36"])
@@ -116,27 +127,34 @@ def _battery(tokens: DataFrame) -> DataFrame:
     return scored.withColumn("p", F.exp(-half) * (1 + half + half * half / 2)).select(*tokens.columns, "p")
 
 
-def _length_class(length: Column) -> Column:
-    return sum((length >= n).cast("int") for n in LENGTH_CLASSES)
+def _token_class(hit: Column) -> Column:
+    """Tokens judged together: those of similar length, with and without digits apart."""
+    longer = sum((F.length(hit) >= n).cast("int") for n in LENGTH_CLASSES)
+    return 2 * longer + hit.rlike("[0-9]").cast("int")
 
 
 def _limits(tested: DataFrame) -> dict[int, float]:
-    """Per length class, the p up to which a token counts as not random.
+    """Per class of tokens, the p above which a token is reported as random.
 
-    Benjamini and Hochberg's procedure on binned values of p, apart for each class since short
-    tokens give weaker evidence: at most ``FALSE_DISCOVERY_RATE`` of the tokens ruled out are
-    truly random. The table read here has at most ``P_BINS`` rows for each class.
+    Truly random tokens have evenly spread values of p, others mostly small ones. So the tokens
+    above a half tell how many random ones to expect above any limit; more than that, and more
+    than chance explains, are false. Each class takes the lowest limit, from ``LEAST_P`` on,
+    that keeps the false ones within ``FALSE_DISCOVERY_RATE`` of those reported. The table read
+    here has at most ``P_BINS`` rows for each class.
     """
-    bins = F.least(F.lit(P_BINS - 1), F.floor(-F.log(F.greatest("p", F.lit(1e-12))) * 20)).cast("int")
-    counts = tested.groupBy(_length_class(F.length("hit")).alias("k"), bins.alias("bin")).count().collect()
-    limits = {}
+    bins = F.least(F.lit(P_BINS - 1), F.floor(F.col("p") * P_BINS)).cast("int")
+    counts = tested.groupBy(_token_class(F.col("hit")).alias("k"), bins.alias("bin")).count().collect()
+    limits, half = {}, P_BINS // 2
     for k in {r["k"] for r in counts}:
         of_class = {r["bin"]: r["count"] for r in counts if r["k"] == k}
-        total, below, limits[k] = sum(of_class.values()), 0, 0.0
-        for at in sorted(of_class, reverse=True):
-            below += of_class[at]
-            if math.exp(-at / 20) <= FALSE_DISCOVERY_RATE * below / total:
-                limits[k] = math.exp(-at / 20)
+        high = sum(n for at, n in of_class.items() if at >= half)
+        least = LEAST_P["with digits" if k % 2 else "without"]
+        for at in range(round(least * P_BINS), half + 1):
+            low = sum(n for b, n in of_class.items() if at <= b < half)
+            expected = high * (half - at) / half
+            if low - expected - math.sqrt(low + expected) <= FALSE_DISCOVERY_RATE * (low + high):
+                break
+        limits[k] = at / P_BINS
     return limits
 
 
@@ -165,7 +183,7 @@ def find_secrets(docs: DataFrame, text: str = "text", key: str = "doc_id") -> Da
     tested = stored(_battery(tokens.where(apart).select("_row", "start", "end", "hit")), "tokens")
     passed = F.lit(False)
     for of_class, limit in _limits(tested).items():
-        passed = passed | ((_length_class(F.length("hit")) == of_class) & (F.col("p") > limit))
+        passed = passed | ((_token_class(F.col("hit")) == of_class) & (F.col("p") >= limit))
     random = tested.where(passed).groupBy("_row").agg(F.collect_list(F.struct("start", "end", "hit")).alias("_random"))
 
     spans = F.concat("_known", F.coalesce(_ranked(F.col("_random"), "random"), F.array()))
