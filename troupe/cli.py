@@ -19,13 +19,15 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from troupe.plans import (
-    catalog, concordance, corpus, directory, feed, graph, language, library, mentions, quality, roster, search, topics,
+    catalog, concordance, corpus, directory, feed, graph, language, library, mentions, misprints, quality, roster, search, topics,
 )
 from troupe.session import JOB_SETTINGS
 from troupe.sources.tables import TABLE_FORMAT_KEY
 from troupe.streaming import jobs as stream_jobs
+from troupe.streaming.draw import run_prize_draw
 from troupe.streaming.messages import load_keywords
 from troupe.streaming.replies import run_mention_replies
+from troupe.streaming.rising import run_rising_words
 
 # Batch results: name -> function of (spark, input folder) returning the result.
 RESULTS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
@@ -77,6 +79,7 @@ RESULTS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "mention_influence": mentions.mention_influence,
     "concordance": concordance.concordance,
     "title_mentions": search.title_mentions,
+    "likely_misprints": misprints.likely_misprints,
 }
 
 # Batch jobs with side outputs: name -> function of (spark, input folder, output folder).
@@ -98,7 +101,7 @@ STREAMS = (
     "author_window_message_count", "author_window_text", "tumbling_author_chars", "account_activity",
     "term_hits_per_minute", "hashtag_trends", "approx_distinct_authors_per_minute",
     "arrival_delay_percentiles", "author_minute_counts", "new_authors_per_minute", "author_sessions",
-    "mention_replies", "mention_counts", "posts_matching_all_terms",
+    "mention_replies", "mention_counts", "posts_matching_all_terms", "rising_words", "prize_draw",
 )
 
 
@@ -139,10 +142,15 @@ def run_stream(spark: SparkSession, name: str, source: str, output: str, checkpo
         return [stream_jobs.run_window_texts(spark, source, output, checkpoint, **kw)]
     if name == "mention_replies":
         return [run_mention_replies(stream_jobs.read_posts_stream(spark, source), output, checkpoint, trigger)]
+    if name == "rising_words":
+        return run_rising_words(spark, source, output, checkpoint, **kw)
     if name == "hashtag_trends":
         build = lambda p: feed.top_hashtags(feed.hashtag_counts_of(p))
         return [stream_jobs.run_minute_aggregate(spark, source, output, checkpoint, build, "5 minutes", "window_start", **kw)]
     words = keywords or (load_keywords(spark, terms_dir) if terms_dir else [])
+    if name == "prize_draw":
+        run_prize_draw(spark, source, output, checkpoint, words)
+        return []
     builds = {
         "approx_distinct_authors_per_minute": feed.distinct_authors_of,
         "arrival_delay_percentiles": feed.delay_percentiles_of,

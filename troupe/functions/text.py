@@ -1,14 +1,16 @@
 """Text column expressions: tokens, normalized words, tags and keyword tests.
 
-All of these are built-in Spark expressions (JVM side, whole-stage codegen); none of
-them calls Python per row.
+All are built-in Spark expressions, except the keyword tests: these pass Arrow batches to one
+automaton that holds all keywords.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable
-from functools import reduce
+from functools import lru_cache
 
+import ahocorasick
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -72,71 +74,46 @@ def code_points(text: str | Column) -> Column:
 
 
 def normalize_keywords(terms: Iterable[str | None]) -> list[str]:
-    """Keywords trimmed of edge white space and lower-cased; empty ones and repeats removed.
+    """Keywords trimmed of edge white space and lower-cased; empty ones and repeats removed."""
+    trimmed = (term.strip().lower() for term in terms if term is not None)
+    return list(dict.fromkeys(term for term in trimmed if term))
 
-    Lower-casing of keywords happens in Spark too (see ``keyword_array``); this Python
-    form is only used to drop empty terms and keep a stable order.
+
+@lru_cache(maxsize=4)
+def _automaton(keywords: tuple[str, ...]) -> ahocorasick.Automaton:
+    automaton = ahocorasick.Automaton()
+    for keyword in keywords:
+        automaton.add_word(keyword, keyword)
+    automaton.make_automaton()
+    return automaton
+
+
+def matched_keywords(text: str | Column, keywords: Iterable[str]) -> Column:
+    """The keywords (lower-cased) that the lower-cased text contains, each once, in order; null for a null text.
+
+    One automaton finds all keywords in a single pass over a text, however many there are. The
+    list travels with the plan, and each Python process builds the automaton once.
     """
-    seen: dict[str, None] = {}
-    for term in terms:
-        if term is None:
-            continue
-        stripped = term.strip()
-        if stripped:
-            seen.setdefault(stripped, None)
-    return list(seen)
-
-
-def keyword_array(keywords: Iterable[str]) -> Column:
-    """An array literal of keywords, lower-cased by Spark's full Unicode case mapping."""
-    words = list(keywords)
+    words = tuple(normalize_keywords(keywords))
     if not words:
         return F.array().cast("array<string>")
-    return F.array_distinct(F.array(*[F.lower(F.lit(k)) for k in words]))
-
-
-# Keyword lists up to this size become plain AND/OR chains of ``contains`` (compiled with
-# the rest of the stage); longer lists are tested by one array function instead.
-INLINE_KEYWORDS = 64
 
+    @F.arrow_udf("array<string>")
+    def found(texts: pa.Array) -> pa.Array:
+        automaton = _automaton(words)
+        hits = [None if t is None else sorted({word for _, word in automaton.iter(t)}) for t in texts.to_pylist()]
+        return pa.array(hits, pa.list_(pa.string()))
 
-def _lowered_keywords(keywords: Iterable[str]) -> list[Column]:
-    return [F.lower(F.lit(k)) for k in dict.fromkeys(keywords)]
+    return found(F.lower(_col(text)))
 
 
 def contains_any(text: str | Column, keywords: Iterable[str]) -> Column:
     """True when the lower-cased text holds at least one keyword; no keywords keeps every row."""
-    words = list(keywords)
-    if not words:
-        return F.lit(True)
-    lowered = F.lower(_col(text))
-    if len(words) <= INLINE_KEYWORDS:
-        test = reduce(lambda a, b: a | b, [F.contains(lowered, k) for k in _lowered_keywords(words)])
-    else:
-        test = F.exists(keyword_array(words), lambda k: F.contains(lowered, k))
-    return F.coalesce(test, F.lit(False))
+    words = normalize_keywords(keywords)
+    return F.coalesce(F.size(matched_keywords(text, words)) > 0, F.lit(False)) if words else F.lit(True)
 
 
 def contains_all(text: str | Column, keywords: Iterable[str]) -> Column:
     """True when the lower-cased text holds every keyword; no keywords keeps every row."""
-    words = list(keywords)
-    if not words:
-        return F.lit(True)
-    lowered = F.lower(_col(text))
-    if len(words) <= INLINE_KEYWORDS:
-        test = reduce(lambda a, b: a & b, [F.contains(lowered, k) for k in _lowered_keywords(words)])
-    else:
-        test = F.forall(keyword_array(words), lambda k: F.contains(lowered, k))
-    return F.coalesce(test, F.lit(False))
-
-
-def matched_keywords(text: str | Column, keywords: Iterable[str]) -> Column:
-    """The keywords (lower-cased) that the lower-cased text contains, each once."""
-    words = list(keywords)
-    if not words:
-        return F.array().cast("array<string>")
-    lowered = F.lower(_col(text))
-    if len(words) <= INLINE_KEYWORDS:
-        hits = F.array(*[F.when(F.contains(lowered, k), k) for k in _lowered_keywords(words)])
-        return F.array_distinct(F.array_compact(hits))
-    return F.filter(keyword_array(words), lambda k: F.coalesce(F.contains(lowered, k), F.lit(False)))
+    words = normalize_keywords(keywords)
+    return F.coalesce(F.size(matched_keywords(text, words)) == len(words), F.lit(False)) if words else F.lit(True)

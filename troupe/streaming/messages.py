@@ -15,24 +15,13 @@ from pyspark.sql import functions as F
 from troupe.functions.text import code_points, contains_all, contains_any, normalize_keywords
 from troupe.sources.tables import read_table
 
-MAX_KEYWORDS = 10_000
 
-
-def load_keywords(
-    spark: SparkSession, base_dir: str, list_name: str | None = None, max_terms: int = MAX_KEYWORDS
-) -> list[str]:
-    """Tracked keywords of one list (or all lists), trimmed, empty ones dropped.
-
-    Keywords become part of the filter expression, so their number is checked against
-    ``max_terms`` before anything reaches the driver.
-    """
+def load_keywords(spark: SparkSession, base_dir: str, list_name: str | None = None) -> list[str]:
+    """Tracked keywords of one list (or all lists), trimmed and lower-cased, empty ones and repeats dropped."""
     terms = read_table(spark, base_dir, "track_terms")
     if list_name is not None:
         terms = terms.where(F.col("list_name") == list_name)
-    rows = terms.select("term").limit(max_terms + 1).collect()
-    if len(rows) > max_terms:
-        raise ValueError(f"more than {max_terms} tracked terms; raise max_terms deliberately")
-    return normalize_keywords(r.term for r in rows)
+    return normalize_keywords(r.term for r in terms.select(F.lower("term").alias("term")).distinct().collect())
 
 
 def message_log(posts: DataFrame) -> DataFrame:
