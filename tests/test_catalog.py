@@ -46,3 +46,15 @@ def test_titles_in_parts_join_to_the_whole_strings(spark):
     assert max(map(len, parts.values())) > 1
     films = sorted(catalog.film_title_parts(spark, base, 20).collect(), key=lambda r: r.part)
     assert len(films) > 3 and ", ".join(r.titles for r in films) == catalog.all_film_titles(spark, base).first().titles
+
+
+def test_both_catalogs_in_parts_join_to_the_whole_lists(spark):
+    base = sf_dir("odd")
+    movies, shows, parts = {}, {}, 0
+    for row in sorted(catalog.cross_catalog_credit_parts(spark, base, 50).collect(), key=lambda r: r.part):
+        movies[row.person] = movies.get(row.person, []) + row.movies
+        shows[row.person] = shows.get(row.person, []) + row.shows
+        parts += 1
+    whole = catalog.cross_catalog_credits(spark, base).collect()
+    assert parts > len(whole)
+    assert movies == {r.person: r.movies for r in whole} and shows == {r.person: r.shows for r in whole}

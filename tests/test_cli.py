@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import os
 
+import pytest
+
 from tests.conftest import sf_dir
 from troupe.cli import main
+from troupe.plans import feed
 
 
 def test_batch_job_writes_result(spark, tmp_dir):
@@ -49,3 +52,14 @@ def test_ranking_stream_job_writes_ranking_and_log(spark, tmp_dir):
     assert main(["author_activity", "--input", src, "--output", out, "--checkpoint", ckpt]) == 0
     assert spark.read.parquet(f"{out}/messages").count() == spark.read.parquet(src).count()
     assert os.path.isdir(f"{out}/ranking")
+
+
+@pytest.mark.parametrize("name", ["author_posting_totals", "new_authors_per_minute", "author_sessions", "stream_word_counts", "mention_counts"])
+def test_current_tables_of_streams(spark, tmp_dir, name):
+    base = sf_dir("sf0.001")
+    spark.read.parquet(os.path.join(base, "posts.parquet")).write.parquet(f"{tmp_dir}/feed")
+    assert main([name, "--input", f"{tmp_dir}/feed", "--output", f"{tmp_dir}/changes"]) == 0
+    assert main([f"{name}_table", "--input", f"{tmp_dir}/changes", "--output", tmp_dir]) == 0
+    table, batch = spark.read.parquet(f"{tmp_dir}/{name}_table"), getattr(feed, name)(spark, base)
+    assert table.columns == batch.columns
+    assert table.exceptAll(batch).isEmpty() and batch.exceptAll(table).isEmpty()

@@ -8,6 +8,7 @@ from itertools import combinations
 import pytest
 
 from tests.conftest import assert_same_as_sql, duck, sf_dir
+from troupe.operators.closeness import mean_distances
 from troupe.plans import graph
 
 
@@ -102,6 +103,43 @@ def test_long_chain_converges(spark, tmp_dir):
     assert dist == {f"p{i:02d}": i for i in range(13)}
 
 
+def _distances(adj, source):
+    found, queue = {source: 0}, deque([source])
+    while queue:
+        cur = queue.popleft()
+        for n in adj[cur] - found.keys():
+            found[n] = found[cur] + 1
+            queue.append(n)
+    return found
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_closeness_is_near_the_true_mean(spark, scale):
+    adj = _memberships(sf_dir(scale))
+    got = {r.person_id: r for r in graph.costar_closeness(spark, sf_dir(scale)).collect()}
+    assert got.keys() == adj.keys()
+    for person in sorted(adj)[::7]:
+        found = _distances(adj, person)
+        assert got[person].reached == len(found) - 1
+        assert got[person].mean_distance == pytest.approx(sum(found.values()) / (len(found) - 1), rel=0.1)
+
+
+def test_closeness_takes_more_pivots_where_distances_vary(spark):
+    # A hub with 150 leaves and a tail of 12, and a pair apart from them.
+    pairs = [("a", f"leaf{i:03d}") for i in range(150)] + [("a", "t00")] + [(f"t{i:02d}", f"t{i + 1:02d}") for i in range(11)] + [("x", "y")]
+    rows = [(f"w{i}", p) for i, pair in enumerate(pairs) for p in pair]
+    adj = defaultdict(set)
+    for a, b in pairs:
+        adj[a].add(b)
+        adj[b].add(a)
+    got = mean_distances(spark.createDataFrame(rows, "work string, person string"), "work", "person", words=1).collect()
+    assert len(got) == len(adj)
+    for r in got:
+        found = _distances(adj, r.person)
+        assert r.reached == len(found) - 1
+        assert r.mean_distance == pytest.approx(sum(found.values()) / r.reached, rel=0.1)
+
+
 @pytest.mark.parametrize("threshold", [0.1, 0.2])
 def test_similar_casts_lower_thresholds_match_all_pairs(spark, threshold):
     base = sf_dir("sf0.01")

@@ -102,14 +102,11 @@ def test_first_posts_and_sessions_streams(spark, feed_files):
     _same(feed.new_authors_from_first_posts(latest), feed.new_authors_per_minute(spark, base))
     out2, ckpt2 = tempfile.mkdtemp(prefix="troupe-out-"), tempfile.mkdtemp(prefix="troupe-ck-")
     jobs.run_author_sessions(spark, src, out2, ckpt2, max_files_per_trigger=1).awaitTermination()
-    streamed = jobs.read_batches(spark, out2)
-    batch = feed.author_sessions(spark, base)
-    assert streamed.count() > 0.5 * batch.count()
-    _same(streamed, batch.join(streamed.select("user_id", "session_start"), ["user_id", "session_start"], "left_semi"))
+    _same(jobs.read_sessions(spark, out2), feed.author_sessions(spark, base))
 
 
 def test_messages_a_gap_apart_start_a_new_session(spark, tmp_dir):
-    # Invented messages: 29 s and then exactly 30 s apart; a much later one closes the sessions.
+    # Invented messages: 29 s and then exactly 30 s apart, and a much later one.
     seconds = [0, 29, 59, 10_000]
     rows = [(i, f"2026-03-02T{s // 3600:02d}:{s // 60 % 60:02d}:{s % 60:02d}Z") for i, s in enumerate(seconds)]
     posts = spark.createDataFrame(rows, "msg_id long, at string").selectExpr(
@@ -118,8 +115,20 @@ def test_messages_a_gap_apart_start_a_new_session(spark, tmp_dir):
     )
     posts.write.parquet(f"{tmp_dir}/posts")
     jobs.run_author_sessions(spark, f"{tmp_dir}/posts", f"{tmp_dir}/out", f"{tmp_dir}/ck").awaitTermination()
-    found = jobs.read_batches(spark, f"{tmp_dir}/out").selectExpr("unix_seconds(session_end) - unix_seconds(session_start) s", "messages")
-    assert sorted(tuple(r) for r in found.collect()) == [(30, 1), (59, 2)]
+    found = jobs.read_sessions(spark, f"{tmp_dir}/out").selectExpr("unix_seconds(session_end) - unix_seconds(session_start) s", "messages")
+    assert sorted(tuple(r) for r in found.collect()) == [(30, 1), (30, 1), (59, 2)]
+
+
+def test_a_late_message_joins_two_sessions(spark, tmp_dir):
+    # Invented messages: the second file comes hours later and fills the gap between two sessions of the first.
+    for name, seconds in (("a", [0, 50]), ("b", [9_000, 25])):
+        spark.createDataFrame([(s,) for s in seconds], "s long").selectExpr(
+            "s msg_id", "timestamp_seconds(s) created_at", "timestamp_seconds(s) received_at",
+            "named_struct('id', 1L, 'name', 'a', 'screen_name', 'a') user", "'x' text", "'en' lang",
+        ).write.mode("append").parquet(f"{tmp_dir}/posts")
+        jobs.run_author_sessions(spark, f"{tmp_dir}/posts", f"{tmp_dir}/out", f"{tmp_dir}/ck").awaitTermination()
+    found = jobs.read_sessions(spark, f"{tmp_dir}/out").selectExpr("unix_seconds(session_start)", "unix_seconds(session_end)", "messages")
+    assert sorted(tuple(r) for r in found.collect()) == [(0, 80, 3), (9_000, 9_030, 1)]
 
 
 @pytest.mark.parametrize("key,slide", [("user_id", "2 seconds"), ("author", None)])

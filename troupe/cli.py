@@ -7,7 +7,10 @@ Batch jobs write their result (and side outputs, where the job has them) as Parq
 below ``--output``. Stream jobs read ``--input`` as a folder of posts files, keep their
 progress in ``--checkpoint`` and run until the input is drained (``--trigger
 available_now``, the default) or, with an interval such as ``--trigger '2 seconds'``,
-until stopped.
+until stopped. Streams of running totals write what each batch changed; the job of the same
+name with ``_table`` added makes the current table from that folder, at any time:
+
+    python -m troupe author_posting_totals_table --input /data/out --output /data/tables
 """
 
 from __future__ import annotations
@@ -43,6 +46,7 @@ RESULTS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "all_film_titles": catalog.all_film_titles,
     "title_parts_per_person": catalog.title_parts_per_person,
     "film_title_parts": catalog.film_title_parts,
+    "cross_catalog_credit_parts": catalog.cross_catalog_credit_parts,
     "all_credits": catalog.all_credits,
     "shared_credit_pairs": catalog.shared_credit_pairs,
     "people_in_both_catalogs": catalog.people_in_both_catalogs,
@@ -73,6 +77,7 @@ RESULTS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "approx_heavy_words": corpus.approx_heavy_words,
     "costar_components": graph.costar_components,
     "separation_from_person": graph.separation_from_person,
+    "costar_closeness": graph.costar_closeness,
     "similar_casts": graph.similar_casts,
     "post_topic_clusters": topics.post_topic_clusters,
     "word_vectors": topics.word_vectors,
@@ -82,6 +87,15 @@ RESULTS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "likely_misprints": misprints.likely_misprints,
 }
 
+# Current tables of streams that record changes: name -> function of (spark, the stream's output folder).
+TABLES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
+    "author_posting_totals_table": lambda spark, changes: stream_jobs.read_latest(spark, changes, ["user_id"]),
+    "new_authors_per_minute_table": lambda spark, changes: feed.new_authors_from_first_posts(stream_jobs.read_latest(spark, changes, ["user_id"])),
+    "author_sessions_table": stream_jobs.read_sessions,
+    "stream_word_counts_table": lambda spark, changes: stream_jobs.read_latest(spark, changes, ["word"]),
+    "mention_counts_table": lambda spark, changes: stream_jobs.read_latest(spark, changes, ["user_id", "handle"]),
+}
+
 # Batch jobs with side outputs: name -> function of (spark, input folder, output folder).
 WRITERS: dict[str, Callable[[SparkSession, str, str], None]] = {
     "cross_catalog_credits": catalog.write_cross_catalog,
@@ -162,7 +176,7 @@ def run_stream(spark: SparkSession, name: str, source: str, output: str, checkpo
 
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="troupe", description=__doc__.splitlines()[0])
-    parser.add_argument("job", choices=sorted([*RESULTS, *WRITERS, *STREAMS, "person_directory", "find_works"]))
+    parser.add_argument("job", choices=sorted([*RESULTS, *TABLES, *WRITERS, *STREAMS, "person_directory", "find_works"]))
     parser.add_argument("--input", required=True, help="folder of tables, or of posts files for streams")
     parser.add_argument("--output", required=True, help="folder for results")
     parser.add_argument("--checkpoint", help="stream checkpoint folder (default: _checkpoint below the output, so a repeated call goes on where the last one ended)")
@@ -194,8 +208,8 @@ def main(argv: list[str] | None = None) -> int:
         search.find_works(spark, args.input, args.keyword).write.mode("overwrite").parquet(f"{out}/find_works")
     elif args.job in WRITERS:
         WRITERS[args.job](spark, args.input, out)
-    elif args.job in RESULTS:
-        RESULTS[args.job](spark, args.input).write.mode("overwrite").parquet(f"{out}/{args.job}")
+    elif args.job in RESULTS | TABLES:
+        (RESULTS | TABLES)[args.job](spark, args.input).write.mode("overwrite").parquet(f"{out}/{args.job}")
     else:
         checkpoint = args.checkpoint or f"{out}/_checkpoint/{args.job}"
         for query in run_stream(spark, args.job, args.input, out, checkpoint, args.trigger, args.terms, args.keyword):

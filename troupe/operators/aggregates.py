@@ -43,19 +43,25 @@ def concat_by_key(
     return joined
 
 
+def in_ordered_parts(df: DataFrame, keys: list[str], value: str, values_per_part: int) -> DataFrame:
+    """Distinct ``keys, value`` with their count ``_n``, dealt in order to numbered parts of about ``values_per_part`` rows.
+
+    A key has rows in as many parts as its values fill, so a hot key is spread over several
+    tasks. Null values are left out.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    counted = df.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_n")).checkpoint()
+    return counted.repartitionByRange(counted.count() // values_per_part + 1, *keys, value).withColumn("part", F.spark_partition_id())
+
+
 def concat_in_parts(
     df: DataFrame, keys: list[str], value: str, values_per_part: int = 100_000, sep: str = ", ", name: str = "titles"
 ) -> DataFrame:
     """``<keys>, part, <name>``: each key's sorted values as strings of bounded length, for keys with too many for one string.
 
-    Distinct values are counted, then dealt out in order of key and value, about
-    ``values_per_part`` to a part. A key has a row for each part that holds some of its values,
-    so a hot key is spread over several tasks. Its strings, joined with ``sep`` in the order of
-    ``part``, give all its values with repeats. Null values are left out.
+    The strings of a key, joined with ``sep`` in the order of ``part``, give all its values with repeats.
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    counted = df.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_n")).checkpoint()
-    dealt = counted.repartitionByRange(counted.count() // values_per_part + 1, *keys, value).withColumn("part", F.spark_partition_id())
+    dealt = in_ordered_parts(df, keys, value, values_per_part)
     return dealt.groupBy(*keys, "part").agg(F.array_join(sorted_with_repeats(value, "_n"), sep).alias(name))
 
 

@@ -6,10 +6,11 @@ A *work* is a film or series row, its *members* are its cast ids, and a *credit*
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from troupe.functions.arrays import sorted_with_repeats
+from troupe.operators.aggregates import in_ordered_parts
 
 
 def explode_members(
@@ -60,14 +61,29 @@ def cogroup_titles(
     A missing side gives an empty array. Values are first counted per (side, key, value)
     so repeats cross the shuffle once; the arrays keep one item per input row.
     """
-    tagged = left.select(key, value, F.lit(0).alias("_side")).unionByName(
-        right.select(key, value, F.lit(1).alias("_side"))
-    )
-    counted = tagged.groupBy(key, "_side", value).agg(F.count(F.lit(1)).alias("_n"))
-    return counted.groupBy(key).agg(
-        sorted_with_repeats(value, "_n", F.col("_side") == 0).alias(left_name),
-        sorted_with_repeats(value, "_n", F.col("_side") == 1).alias(right_name),
-    )
+    counted = _tagged(left, right, key, value).groupBy(key, "_side", value).agg(F.count(F.lit(1)).alias("_n"))
+    return counted.groupBy(key).agg(*_both_sides(value, left_name, right_name))
+
+
+def cogroup_titles_in_parts(
+    left: DataFrame, right: DataFrame, values_per_part: int, key: str = "person", value: str = "title",
+    left_name: str = "movies", right_name: str = "shows",
+) -> DataFrame:
+    """As ``cogroup_titles``, with a row for each ``part`` of a key, so no key needs one task or one value.
+
+    The arrays of a key, put together in the order of ``part``, are those of ``cogroup_titles``.
+    """
+    dealt = in_ordered_parts(_tagged(left, right, key, value), [key, "_side"], value, values_per_part)
+    return dealt.groupBy(key, "part").agg(*_both_sides(value, left_name, right_name))
+
+
+def _tagged(left: DataFrame, right: DataFrame, key: str, value: str) -> DataFrame:
+    return left.select(key, value, F.lit(0).alias("_side")).unionByName(right.select(key, value, F.lit(1).alias("_side")))
+
+
+def _both_sides(value: str, left_name: str, right_name: str) -> list[Column]:
+    names = enumerate([left_name, right_name])
+    return [sorted_with_repeats(value, "_n", F.col("_side") == side).alias(name) for side, name in names]
 
 
 def intersect_rows(left: DataFrame, right: DataFrame) -> DataFrame:

@@ -47,3 +47,18 @@ def sessionize(
         F.timestamp_micros(F.col("_end") + F.lit(gap_us)).alias("session_end"),
         "messages",
     )
+
+
+def merge_sessions(sessions: DataFrame, key: str) -> DataFrame:
+    """The sessions of all rows, from those of ``sessionize`` over parts of the rows.
+
+    Sessions of one key that overlap hold rows less than the gap apart, so they are one.
+    """
+    in_order = Window.partitionBy(key).orderBy("session_start")
+    open_until = F.max("session_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    starts = F.when(open_until.isNull() | (F.col("session_start") >= open_until), F.col("session_start"))
+    placed = sessions.withColumn("_opens", starts).withColumn(
+        "_first", F.max("_opens").over(in_order.rowsBetween(Window.unboundedPreceding, 0))
+    )
+    merged = placed.groupBy(key, "_first").agg(F.max("session_end").alias("session_end"), F.sum("messages").alias("messages"))
+    return merged.select(key, F.col("_first").alias("session_start"), "session_end", "messages")

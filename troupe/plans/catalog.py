@@ -218,6 +218,11 @@ def cross_catalog_credits(spark: SparkSession, base_dir: str) -> DataFrame:
     return credits.cogroup_titles(film_credits(spark, base_dir), series_credits(spark, base_dir))
 
 
+def cross_catalog_credit_parts(spark: SparkSession, base_dir: str, titles_per_part: int = 100_000) -> DataFrame:
+    """``person, part, movies, shows``: ``cross_catalog_credits`` in ordered parts, for names with any number of credits."""
+    return credits.cogroup_titles_in_parts(film_credits(spark, base_dir), series_credits(spark, base_dir), titles_per_part)
+
+
 def credit_tuples(spark: SparkSession, base_dir: str) -> DataFrame:
     """Film credits rendered as text lines ``(person,title)``: ``value``."""
     return film_credits(spark, base_dir).select(tuple_text("person", "title").alias("value"))

@@ -1,4 +1,4 @@
-"""Co-star graph jobs: components, degrees of separation and similar casts.
+"""Co-star graph jobs: components, degrees of separation, closeness and similar casts.
 
 Performers are linked when some film or series cast holds both. The jobs work on the
 person-work membership rows (distinct ``(work_id, person_id)`` over both catalogs, known
@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from troupe.operators import graph
+from troupe.operators.closeness import mean_distances
 from troupe.plans.catalog import cast_entries
 from troupe.sources.tables import read_table
 
@@ -49,6 +50,11 @@ def separation_from_person(spark: SparkSession, base_dir: str, source: str = "nm
     return graph.bfs_distances(memberships(spark, base_dir), "work_id", "person_id", source, nodes=performers)
 
 
+def costar_closeness(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How central each linked performer is: the performers it reaches and its mean distance to them, within 10%."""
+    return mean_distances(memberships(spark, base_dir), "work_id", "person_id")
+
+
 def similar_casts(
     spark: SparkSession, base_dir: str, threshold: float = 0.5, min_size: int = 3
 ) -> DataFrame:

@@ -10,7 +10,8 @@ output:
   them; ``read_windows`` gives the last version of each;
 * filtered rows use append mode, where each row is emitted once;
 * running totals use update mode and record each batch's changed keys; ``read_latest``
-  gives the current table (the last value of every key).
+  gives the current table (the last value of every key);
+* sessions are written for each batch's rows alone; ``read_sessions`` joins them.
 
 Triggers: ``"available_now"`` processes what is there and stops (replays, tests, backfills);
 any interval such as ``"2 seconds"`` runs micro-batches on that clock until stopped.
@@ -24,6 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from troupe.operators.sessions import merge_sessions, sessionize
 from troupe.plans import feed
 from troupe.session import ensure_checkpoint_dir
 from troupe.sources.tables import POSTS, TABLE_FORMAT_KEY
@@ -336,19 +338,18 @@ def run_first_posts(
 
 def run_author_sessions(
     spark: SparkSession, source: str | DataFrame, output: str, checkpoint: str, gap: str = "30 seconds",
-    delay: str = "30 minutes", trigger: str = "available_now", max_files_per_trigger: int | None = None,
+    trigger: str = "available_now", max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Per account, sessions closed by ``gap`` of silence, written once each session is final.
+    """Per account, the sessions among each batch's messages, to be read with ``read_sessions``.
 
-    A row joins the open session when it comes less than ``gap`` after the session's last row.
-    Spark's ``session_window`` would also join one exactly ``gap`` later, hence the microsecond; sessions are emitted in append mode once the
-    watermark (``delay`` behind the latest posting time) passes their end.
+    Sessions of different batches that belong together overlap, so reading joins them. No
+    message is too late, and none waits for a later one.
     """
-    stream = read_posts_stream(spark, source, max_files_per_trigger).withWatermark("created_at", delay)
-    sessions = stream.groupBy(F.session_window("created_at", f"{gap} -1 microseconds").alias("s"), F.col("user.id").alias("user_id")).agg(
-        F.count(F.lit(1)).alias("messages")
-    )
-    shaped = sessions.select(
-        "user_id", F.col("s.start").alias("session_start"), (F.col("s.end") + F.expr("INTERVAL 1 MICROSECOND")).alias("session_end"), "messages"
-    )
-    return write_batches(shaped, output, checkpoint, trigger, "append")
+    stream = read_posts_stream(spark, source, max_files_per_trigger).select(F.col("user.id").alias("user_id"), "created_at")
+    found = lambda batch: sessionize(batch, "user_id", "created_at", msg.seconds_of(gap))
+    return write_batches(stream, output, checkpoint, trigger, transform=found)
+
+
+def read_sessions(spark: SparkSession, output: str) -> DataFrame:
+    """The sessions of all messages that ``run_author_sessions`` has read so far."""
+    return merge_sessions(read_batches(spark, output), "user_id")
