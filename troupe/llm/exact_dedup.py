@@ -20,7 +20,7 @@ def _start(text: Column) -> Column:
 
 
 def _refined(docs: DataFrame, text: str, doc_id: str) -> DataFrame:
-    """``docs`` with the output columns and ``_whole``, the hash of texts that had to be read whole."""
+    """``docs`` with the output columns and ``_whole``, by which texts with copies are grouped."""
     content = filled(text)
     sized = docs.drop(*OUTPUTS).withColumn("_size", _size(content))
     sizes = sized.groupBy("_size").count().where("count > 1").select("_size")
@@ -29,14 +29,16 @@ def _refined(docs: DataFrame, text: str, doc_id: str) -> DataFrame:
     starts = stored(starts.select("_size", "_start", F.lit(True).alias("_shared")), "starts")
 
     hashed = join_stored(sized.withColumn("_start", _start(content)), starts, ["_size", "_start"], "left")
-    hashed = hashed.withColumn("_whole", F.when(F.col("_shared"), F.sha2(content, 256))).drop("_size", "_start", "_shared")
+    # Other texts get a short value that no group has; it spreads them evenly when the join below shuffles.
+    single = F.hex(F.xxhash64("_size", "_start"))
+    hashed = hashed.withColumn("_whole", F.when(F.col("_shared"), F.sha2(content, 256)).otherwise(single)).drop("_size", "_start")
     groups = (
-        hashed.where(F.col("_whole").isNotNull())
+        hashed.where("_shared")
         .groupBy("_whole")
         .agg(F.max(doc_id).alias("keep_id"), F.count("*").alias("group_size"))
         .where("group_size > 1")
     )
-    marked = join_stored(hashed, stored(groups, "copies"), ["_whole"], "left")
+    marked = join_stored(hashed.drop("_shared"), stored(groups, "copies"), ["_whole"], "left")
     alone = F.col("group_size").isNull()
     return marked.withColumns(
         {
