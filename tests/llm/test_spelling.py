@@ -48,6 +48,15 @@ def test_variants_match_every_change_of_a_letter(spark, monkeypatch, letters):
     assert found == want and sum(f[0] != f[1] and f[0] is not None for f in want.values()) > 10
 
 
+def test_near_words_count_once_when_slices_of_a_shared_half_meet(spark, monkeypatch):
+    # Made up for the test: 1,500 words with the same first half, in more slices than fall into groups of their own.
+    monkeypatch.setattr(spelling, "GROUP_LETTERS", 1 << 9)
+    kinds = ["ab" + "".join(letters) for letters in itertools.product("abcdefghijkl", repeat=3)][:1500]
+    words = [w for i, w in enumerate(kinds) for _ in range(3 + i * 7 % 11)]
+    found = {r.word: tuple(r)[1:] for r in spelling.group_spellings(spark.createDataFrame([(w,) for w in words], "word string")).collect()}
+    assert found == expected(words)
+
+
 def test_words_of_texts(spark):
     docs = spark.createDataFrame([(1, "Äb CD-cd É9x", "own"), (2, None, "own"), (3, "", "own")], "doc_id int, text string, word string")
     assert [tuple(r) for r in spelling.word_rows(docs).collect()] == [(1, "Äb"), (1, "cd"), (1, "cd"), (1, "É"), (1, "x")]

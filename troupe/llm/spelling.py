@@ -75,6 +75,8 @@ def _near_in_group(key: tuple, group: pa.Table) -> pa.Table:
     counts in the group of the last one only if the first half differs.
     """
     base, side = key[0].as_py(), key[1].as_py()
+    # A word of a shared half comes once for each slice that was dealt to this group.
+    group = group.group_by(["word", "n"]).aggregate([("home", "any")]).rename_columns(["word", "n", "home"])
     group = group.sort_by([("n", "descending"), ("word", "ascending")])
     words, n = group["word"].to_pylist(), group["n"].to_numpy()
     home = np.flatnonzero(group["home"].to_numpy(zero_copy_only=False))
