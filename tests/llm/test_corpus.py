@@ -149,6 +149,20 @@ def test_top_k_matches_brute_force(spark):
     assert len(found) == 30
 
 
+def test_top_k_over_several_blocks_sends_no_table_to_all(spark, monkeypatch):
+    monkeypatch.setattr(top_k, "ROWS", 64)
+    monkeypatch.setattr(top_k, "MOST_ROWS", 64)
+    vectors = np.random.default_rng(2).integers(-9, 10, (400, 5))
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "id long, weights array<long>")
+    result = top_k.top_k(table.where("id % 50 = 0"), table, 3)
+    found = {(r.query_id, r.rank): (r.id, r.score) for r in result.collect()}
+    for q in range(0, 400, 50):
+        best = sorted(((-int(vectors[q] @ v), i) for i, v in enumerate(vectors) if i != q))[:3]
+        assert [found[q, k + 1] for k in range(3)] == [(i, -s) for s, i in best]
+    plan = result._jdf.queryExecution().executedPlan().toString()
+    assert len(found) == 24 and "Broadcast" not in plan
+
+
 def test_token_files_give_back_single_documents(spark, odd, tmp_dir):
     from tokenizers import Tokenizer
 
