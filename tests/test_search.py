@@ -78,3 +78,20 @@ def test_title_mentions(spark, scale):
         for phrase, posts in hits.items() for work in phrases[phrase]
     }
     assert want and {tuple(r) for r in search.title_mentions(spark, base).collect()} == want
+
+
+def test_titles_that_share_their_rarest_word(spark, tmp_dir):
+    # Made up for the test: many titles around one word, said in part, twice, and across other words.
+    films = [(f"f{i}", f"Red moon {i}", None, []) for i in range(50)] + [("g", "moon moon", None, []), ("h", "The red moon", None, []), ("i", "...", None, [])]
+    spark.createDataFrame(films, "work_id string, name string, storyline string, cast_ids array<string>").write.parquet(f"{tmp_dir}/films.parquet")
+    spark.createDataFrame([], "work_id string, name string, cast_ids array<string>").write.parquet(f"{tmp_dir}/series.parquet")
+    said = ["red moon 7, red moon 8", "Moon, moon moon!", "the RED moon 7", "red the moon 7", "moon", None]
+    posts = spark.createDataFrame(list(enumerate(said)), "msg_id long, text string").selectExpr(
+        "msg_id", "timestamp('2024-01-01') AS created_at", "timestamp('2024-01-01') AS received_at",
+        "struct(1L AS id, 'a' AS name, 'a' AS screen_name) AS user", "text", "'en' AS lang",
+    )
+    posts.write.parquet(f"{tmp_dir}/posts.parquet")
+    result = search.title_mentions(spark, tmp_dir)
+    assert {(r.work_id, r.messages, r.authors) for r in result.collect()} == {("f7", 2, 1), ("f8", 1, 1), ("g", 1, 1), ("h", 1, 1)}
+    plan = result._jdf.queryExecution().executedPlan().toString()
+    assert "received_at" not in plan  # messages aren't joined with themselves for every title that they may hold
