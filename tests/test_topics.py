@@ -47,3 +47,11 @@ def test_word_vectors_keep_neighbours_close(spark):
     words = sorted(vectors)
     far = [cos(vectors[rng.choice(words)], vectors[rng.choice(words)]) for _ in range(200)]
     assert np.mean(close) > np.mean(far)
+
+
+def test_word_vectors_send_no_vocabulary_to_all(spark, tmp_dir):
+    lines = [(i, "own", i, f"word{i} near{i % 3} end") for i in range(9)]
+    spark.createDataFrame(lines, "line_id long, book_id string, line_no int, value string").write.parquet(f"{tmp_dir}/book_lines.parquet")
+    vectors = topics.word_vectors(spark, tmp_dir)
+    assert vectors.count() == 13
+    assert "Broadcast" not in vectors._jdf.queryExecution().executedPlan().toString()

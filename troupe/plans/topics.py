@@ -72,7 +72,8 @@ def word_vectors(spark: SparkSession, base_dir: str, vector_size: int = 50, wind
     nears = pairs.groupBy("near").agg(F.sum("n").alias("_near"))
     total = pairs.agg(F.sum("n")).first()[0] or 1
     shared = F.log(F.col("n") * F.lit(float(total)) / F.col("_word") / F.col("_near"))
-    weighted = pairs.join(words, "word").join(nears, "near").select(
+    # Both sides of these joins grow with the vocabulary, so neither is sent to every executor.
+    weighted = pairs.join(words.hint("merge"), "word").join(nears.hint("merge"), "near").select(
         "word", F.greatest(shared, F.lit(1e-6)).alias("_weight"), F.xxhash64("near").alias("_bits")
     )
     signed = (F.sum(F.when(F.getbit("_bits", F.lit(d)) == 1, F.col("_weight")).otherwise(-F.col("_weight"))) for d in range(vector_size))
