@@ -11,6 +11,7 @@ import regex
 
 from tests.conftest import assert_same_as_sql, duck, sf_dir
 from troupe.plans import feed
+from troupe.streaming import messages
 
 ORACLE_CASES = [
     (feed.late_post_report, feed.LATE_POST_REPORT_SQL),
@@ -176,3 +177,17 @@ def test_post_log_keeps_every_row(spark):
     log = feed.post_log(spark, base)
     assert log.columns == ["msg_id", "ts", "author", "text"]
     assert log.count() == len(_posts(base))
+
+
+def test_window_texts_shuffle_messages_once(spark):
+    # Made up for the test: one author's messages, a second apart, over several stretches of windows.
+    rows = [(i, f"2024-01-01 00:{i // 60:02}:{i % 60:02}", f"m{i}") for i in range(400)]
+    texts = spark.createDataFrame(rows, "msg_id long, at string, text string").selectExpr(
+        "timestamp(at) AS created_at", "msg_id", "timestamp(at) AS received_at", "'a' AS author", "text"
+    )
+    windows = messages.window_texts(texts)
+    start = 1_704_067_200
+    found = {int(r.s): r.text for r in windows.selectExpr("unix_seconds(window_start) AS s", "text").collect()}
+    assert found == {start + w: " ".join(f"m{i}" for i in range(max(0, w), min(400, w + 30))) for w in range(-28, 400, 2)}
+    plan = windows._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Aggregate") == 1 and "Repartition" not in plan

@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from troupe.functions.text import code_points, contains_all, contains_any, normalize_keywords
 from troupe.sources.tables import read_table
 
+STRETCH_LENGTHS = 4  # window lengths whose messages are gathered together
+
 
 def load_keywords(spark: SparkSession, base_dir: str, list_name: str | None = None) -> list[str]:
     """Tracked keywords of one list (or all lists), trimmed and lower-cased, empty ones and repeats dropped."""
@@ -137,22 +139,30 @@ def _window_end(length_us: int) -> Column:
 def window_texts(texts: DataFrame, key: str = "author", length: str = "30 seconds", slide: str = "2 seconds") -> DataFrame:
     """Per window and key, the texts ordered by (created_at, msg_id, received_at), joined by spaces.
 
-    Each slide-sized pane first sorts its own messages; a window then
-    concatenates its panes in time order, so no window re-sorts messages.
+    Messages are gathered for stretches of several windows, so that few cross the shuffle
+    twice; the windows of a stretch are then cut from its sorted messages in place.
     """
-    order_item = F.struct("created_at", "msg_id", "received_at", "text")
     length_us, slide_us = _micros(seconds_of(length)), _micros(seconds_of(slide))
-    panes = texts.groupBy(_pane(slide_us).alias("_pane"), key).agg(
-        F.transform(F.array_sort(F.collect_list(order_item)), lambda i: i["text"]).alias("_texts")
-    )
-    spread = _spread(panes, length_us, slide_us, [key, "_pane", "_texts"])
-    windows = spread.groupBy("window_start", key).agg(
-        F.array_sort(F.collect_list(F.struct("_pane", "_texts"))).alias("_parts")
-    )
-    return windows.select(
-        "window_start", _window_end(length_us), key,
-        F.array_join(F.flatten(F.transform("_parts", lambda p: p["_texts"])), " ").alias("text"),
+    per_window = length_us // slide_us
+    stretch = STRETCH_LENGTHS * per_window
+    first = F.col("_pane") - F.lit(per_window - 1)
+    stretches = F.sequence(F.floor(first / stretch), F.floor(F.col("_pane") / stretch))
+    message = F.struct("created_at", "msg_id", "received_at", "text", "_pane").alias("_message")
+    rows = texts.withColumn("_pane", _pane(slide_us)).select(key, message, F.explode(stretches).alias("_stretch"))
+    gathered = rows.groupBy("_stretch", key).agg(F.array_sort(F.collect_list("_message")).alias("_messages"))
+
+    def covering(pane: Column) -> Column:
+        start = F.col("_stretch") * stretch
+        return F.sequence(F.greatest(pane - (per_window - 1), start), F.least(pane, start + (stretch - 1)))
+
+    panes = F.array_distinct(F.transform("_messages", lambda m: m["_pane"]))
+    windows = gathered.select(key, "_messages", F.explode(F.array_distinct(F.flatten(F.transform(panes, covering)))).alias("_w"))
+    inside = F.filter("_messages", lambda m: m["_pane"].between(F.col("_w"), F.col("_w") + (per_window - 1)))
+    windows = windows.select(
+        F.timestamp_micros(F.col("_w") * F.lit(slide_us)).alias("window_start"), key,
+        F.array_join(F.transform(inside, lambda m: m["text"]), " ").alias("text"),
     )
+    return windows.select("window_start", _window_end(length_us), key, "text")
 
 
 def minute_start(ts: str | Column = "created_at") -> Column:
