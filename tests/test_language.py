@@ -36,3 +36,17 @@ def test_job_writes_accuracy_and_predictions(spark, tmp_dir):
     assert acc == stored >= 0.9
     preds = spark.read.parquet(f"{tmp_dir}/post_language_classifier")
     assert preds.columns == ["msg_id", "predicted"] and preds.count() > 0
+
+
+def test_messages_are_stored_without_trigrams(spark, tmp_dir):
+    # Made up for the test: short messages in two languages.
+    rows = [(i, f"2024-01-01 00:00:{i:02}", "guten tag" if i % 2 else "good day", "de" if i % 2 else "en") for i in range(40)]
+    posts = spark.createDataFrame(rows, "msg_id long, at string, text string, lang string").selectExpr(
+        "msg_id", "timestamp(at) AS created_at", "timestamp(at) AS received_at", "struct(1L AS id, 'a' AS name, 'a' AS screen_name) AS user", "text", "lang"
+    )
+    posts.write.parquet(f"{tmp_dir}/posts.parquet")
+    labels = language.post_language_classifier(spark, tmp_dir)
+    assert {(r.msg_id % 2, r.predicted) for r in labels.collect()} == {(0, "en"), (1, "de")}
+    plan = labels._jdf.queryExecution().executedPlan().toString()
+    stored = [line for line in plan.splitlines() if "ExistingRDD" in line]
+    assert stored and not any("grams" in line for line in stored)

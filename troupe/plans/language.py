@@ -57,10 +57,11 @@ def fit(spark: SparkSession, base_dir: str, fraction: float = 0.2, rows: DataFra
     rows = rows if rows is not None else messages(spark, base_dir)
     labelled = rows.where(F.col("lang").isin(*LANGUAGES))
     # Fitting reads the training rows several times (label index, then the model); keep them
-    # in executor memory, spilling to disk, only while fitting.
-    training = labelled.where(~held_out(fraction=fraction)).persist(StorageLevel.MEMORY_AND_DISK)
+    # in executor memory, spilling to disk, only while fitting. Their trigrams take many times
+    # the room of the text, so they are made anew when read.
+    training = labelled.where(~held_out(fraction=fraction)).select("text", "lang").persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        return language_pipeline().fit(training)
+        return language_pipeline().fit(training.withColumn("grams", char_trigrams("text")))
     finally:
         training.unpersist()
 
@@ -91,10 +92,10 @@ def post_language_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
     """Predicted language of every message with text, including those without a label.
 
     The deduplicated messages are stored once with ``checkpoint()`` (below the shared
-    checkpoint folder) and read by both the fit and the predictions.
+    checkpoint folder), without their trigrams, and read by both the fit and the predictions.
     """
     ensure_checkpoint_dir(spark)
-    rows = messages(spark, base_dir).checkpoint()
+    rows = messages(spark, base_dir).drop("grams").checkpoint().withColumn("grams", char_trigrams("text"))
     model = fit(spark, base_dir, rows=rows)
     return predict(model, rows)
 
