@@ -305,3 +305,18 @@ def test_language_model_learns_from_long_texts(spark):
 def test_digest_of_an_empty_text(spark):
     row = exact_dedup.exact_duplicate_report(spark, sf_dir("sf0.001")).where("group_size > 1").first()
     assert len(row.text_sha256) == len(hashlib.sha256(b"").hexdigest())
+
+
+def test_network_slopes_match_differences():
+    network = language_model.Network(np.arange(40, 0, -1).astype(float))
+    random = np.random.default_rng(4)
+    network.weights = {k: random.standard_normal(v.shape) * 0.3 for k, v in network.weights.items()}  # as doubles, for exact differences
+    states, words = random.standard_normal((60, language_model.HIDDEN)), random.integers(0, 45, 60)
+    slopes = {k: np.zeros_like(v) for k, v in network.weights.items()}
+    scores, back = network.output(states, words, slopes)
+    assert np.allclose(scores, network.output(states, words)[0]) and (scores < 0).all()
+    for held, slope in [(network.weights[k], slopes[k]) for k in ("class", "class_bias", "word", "word_bias")] + [(states, back)]:
+        at = tuple(random.integers(0, n) for n in held.shape)
+        held[at] += 1e-5
+        assert abs((network.output(states, words)[0].sum() - scores.sum()) / 1e-5 - slope[at]) < 1e-3
+        held[at] -= 1e-5

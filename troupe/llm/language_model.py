@@ -61,9 +61,17 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-x))
 
 
-def _log_softmax(x: np.ndarray) -> np.ndarray:
-    x = x - x.max(axis=1, keepdims=True)
-    return x - np.log(np.exp(x).sum(axis=1, keepdims=True))
+def _chosen(x: np.ndarray, own: np.ndarray, errors: bool) -> np.ndarray:
+    """Log of each row's softmax at place ``own``; ``x`` is overwritten, with the slopes of these logs if ``errors``."""
+    rows = np.arange(len(x))
+    x -= x.max(axis=1, keepdims=True)
+    logs = x[rows, own]
+    np.exp(x, out=x)
+    total = x @ np.ones(x.shape[1], x.dtype)
+    if errors:
+        x *= (-1 / total)[:, None]
+        x[rows, own] += 1
+    return logs - np.log(total)
 
 
 def vocabulary_size(words: int) -> int:
@@ -113,32 +121,30 @@ class Network:
     def output(self, states: np.ndarray, words: np.ndarray, slopes: dict | None = None) -> tuple[np.ndarray, np.ndarray | None]:
         """Natural log probability of each word after its state; with ``slopes``, adds to them and returns those of the states."""
         w, of = self.weights, self.word_class[np.minimum(words, self.other)]
-        rows = np.arange(len(words))
-        classes = _log_softmax(states @ w["class"] + w["class_bias"])
-        scores = classes[rows, of]
-        back = None
+        order = np.argsort(of, kind="stable")  # rows of one class lie together from here on
+        states, words, of = states[order], words[order], of[order]
+        error = states @ w["class"]
+        error += w["class_bias"]
+        scores, back = _chosen(error, of, slopes is not None), None
         if slopes is not None:
-            error = -np.exp(classes)
-            error[rows, of] += 1
             slopes["class"] += states.T @ error
             slopes["class_bias"] += error.sum(axis=0)
             back = error @ w["class"].T
-        order = np.argsort(of, kind="stable")
-        cuts = np.searchsorted(of[order], np.arange(len(self.class_start)))
+        cuts = np.searchsorted(of, np.arange(len(self.class_start)))
         for k, (a, b) in enumerate(zip(cuts, cuts[1:])):
             if a == b:
                 continue
-            at, members = order[a:b], slice(self.class_start[k], self.class_start[k + 1])
-            inside = _log_softmax(states[at] @ w["word"][members].T + w["word_bias"][members])
-            own = words[at] - members.start
-            scores[at] += inside[np.arange(b - a), own]
+            members = slice(self.class_start[k], self.class_start[k + 1])
+            error = states[a:b] @ w["word"][members].T
+            error += w["word_bias"][members]
+            scores[a:b] += _chosen(error, words[a:b] - members.start, slopes is not None)
             if slopes is not None:
-                error = -np.exp(inside)
-                error[np.arange(b - a), own] += 1
-                slopes["word"][members] += error.T @ states[at]
+                slopes["word"][members] += error.T @ states[a:b]
                 slopes["word_bias"][members] += error.sum(axis=0)
-                back[at] += error @ w["word"][members]
-        return scores, back
+                back[a:b] += error @ w["word"][members]
+        place = np.empty_like(order)
+        place[order] = np.arange(len(order))
+        return scores[place], None if back is None else back[place]
 
     def train(self, words: np.ndarray, lengths: np.ndarray, begun: float = 0.0, share: float = 1.0) -> None:
         """One pass of truncated backpropagation over whole texts, laid end to end in parallel lanes.
@@ -172,10 +178,23 @@ class Network:
             past += len(back)
             for k, (mean, square) in moments.items():
                 rows = read_ if k == "input" else slice(None)
-                slope = slopes[k] / len(back)
-                mean[rows] += 0.1 * (slope - mean[rows])
-                square[rows] += 0.01 * (slope * slope - square[rows])
-                self.weights[k][rows] += rate * (mean[rows] / (1 - 0.9**turn)) / (np.sqrt(square[rows] / (1 - 0.99**turn)) + 1e-8)
+                slope = slopes[k]
+                slope /= len(back)
+                average, spread = mean[rows], square[rows]  # copies for the input rows, else the moments themselves
+                average *= 0.9
+                average += 0.1 * slope
+                slope *= slope
+                slope *= 0.01
+                spread *= 0.99
+                spread += slope
+                if k == "input":
+                    mean[rows], square[rows] = average, spread
+                np.multiply(spread, 1 / (1 - 0.99**turn), out=slope)
+                np.sqrt(slope, out=slope)
+                slope += 1e-8
+                np.divide(average, slope, out=slope)
+                slope *= rate / (1 - 0.9**turn)
+                self.weights[k][rows] += slope
 
     def _backward(self, steps: list[tuple], outer: list[np.ndarray], slopes: dict) -> tuple[np.ndarray, np.ndarray]:
         """Adds to the slopes of ``hidden``; returns the input rows that were read, and their slopes."""
@@ -183,12 +202,15 @@ class Network:
         for (state, word, update, reset, new, kept), slope in zip(reversed(steps), reversed(outer), strict=True):
             slope[: len(later)] += later
             inner = slope * (1 - update) * (1 - new * new)
-            gates = np.concatenate([slope * (state - new) * update * (1 - update), inner * kept * reset * (1 - reset)], axis=1)
-            through = np.concatenate([gates, inner * reset], axis=1)
-            words.append(word)
-            inputs.append(np.concatenate([gates, inner], axis=1))
+            through = np.empty((len(slope), 3 * HIDDEN), np.float32)
+            through[:, :HIDDEN] = slope * (state - new) * update * (1 - update)
+            through[:, HIDDEN : 2 * HIDDEN] = inner * kept * reset * (1 - reset)
+            through[:, 2 * HIDDEN :] = inner * reset
             slopes["hidden"] += state.T @ through
             later = (slope * update + through @ self.weights["hidden"].T) * (word != END)[:, None]
+            through[:, 2 * HIDDEN :] = inner
+            words.append(word)
+            inputs.append(through)
         words = np.concatenate(words)
         order = np.argsort(words, kind="stable")
         rows, at = np.unique(words[order], return_index=True)
