@@ -11,6 +11,7 @@ import os
 import random
 import re
 import string
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -307,6 +308,17 @@ def test_digest_of_an_empty_text(spark):
     assert len(row.text_sha256) == len(hashlib.sha256(b"").hexdigest())
 
 
+def test_hashing_long_texts_takes_little_memory():
+    # Made up for the test: 8 MB of words.
+    texts = pa.array([" ".join(f"word{i * 97 + k:06}" for k in range(1_000)) for i in range(760)])
+    tracemalloc.start()
+    for _ in language_model._hashes(texts):
+        pass
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 100e6
+
+
 def test_network_slopes_match_differences():
     network = language_model.Network(np.arange(40, 0, -1).astype(float))
     random = np.random.default_rng(4)
