@@ -102,6 +102,19 @@ def test_account_and_tumbling_windows(spark):
     assert got_t == {k: (sum(len(x[3]) for x in v) + len(v) - 1, len(v)) for k, v in tumbling.items()}
 
 
+def test_more_messages_are_ranked_by_more_tasks(spark, tmp_path, monkeypatch):
+    # Made up for the test: 40 accounts with a message each second.
+    made = spark.range(4_000).selectExpr(
+        "id AS msg_id", "timestamp_seconds(id div 40) AS created_at", "timestamp_seconds(id) AS received_at",
+        "named_struct('id', id % 40, 'name', 'a') AS user", "repeat('x', int(id % 7)) AS text", "'en' AS lang",
+    )
+    made.write.parquet(f"{tmp_path}/posts.parquet")
+    want = sorted(feed.account_activity(spark, str(tmp_path)).collect())
+    monkeypatch.setattr(messages, "TASK_ROWS", 1_000)
+    found = feed.account_activity(spark, str(tmp_path))
+    assert found.rdd.getNumPartitions() == 60 and sorted(found.collect()) == want
+
+
 def test_tags_mentions_and_words(spark):
     base = sf_dir("sf0.01")
     rows = _posts(base)

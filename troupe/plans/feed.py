@@ -7,6 +7,8 @@ transforms from ``troupe.streaming.messages``.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -94,15 +96,23 @@ def posts_matching_all_terms(spark: SparkSession, base_dir: str, list_name: str
     return msg.match_all(posts(spark, base_dir), keywords)
 
 
+def scores_in_windows(
+    spark: SparkSession, base_dir: str, key: str, keywords: Iterable[str] = (), length: str = "30 seconds", slide: str = "2 seconds"
+) -> DataFrame:
+    """``window_scores`` of all messages, whose number (from the files' metadata) sets that of the tasks."""
+    p = posts(spark, base_dir)
+    return msg.window_scores(msg.author_texts(p, key, keywords), key, length, slide, p.count())
+
+
 def author_window_chars(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per sliding 30 s window (2 s slide) and display name: the joined texts' length."""
-    scores = msg.window_scores(msg.author_texts(posts(spark, base_dir)), "author")
+    scores = scores_in_windows(spark, base_dir, "author")
     return scores.select("window_start", "window_end", "author", "score")
 
 
 def author_window_message_count(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per sliding 30 s window and display name: the number of messages."""
-    scores = msg.window_scores(msg.author_texts(posts(spark, base_dir)), "author")
+    scores = scores_in_windows(spark, base_dir, "author")
     return scores.select("window_start", "window_end", "author", "n")
 
 
@@ -117,8 +127,7 @@ def author_activity(spark: SparkSession, base_dir: str, keywords: tuple[str, ...
     ``window_start, window_end, author, score, rank``; with keywords, only messages
     holding one of them count.
     """
-    texts = msg.author_texts(posts(spark, base_dir), "author", [k.strip() for k in keywords if k.strip()])
-    return rank_authors(msg.window_scores(texts, "author"))
+    return rank_authors(scores_in_windows(spark, base_dir, "author", [k.strip() for k in keywords if k.strip()]))
 
 
 def rank_authors(scores: DataFrame) -> DataFrame:
@@ -128,7 +137,7 @@ def rank_authors(scores: DataFrame) -> DataFrame:
 
 def window_top_authors(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
     """The ``k`` authors with the highest character score in each sliding 30 s window."""
-    return top_authors(msg.window_scores(msg.author_texts(posts(spark, base_dir)), "author"), k)
+    return top_authors(scores_in_windows(spark, base_dir, "author"), k)
 
 
 def top_authors(scores: DataFrame, k: int) -> DataFrame:
@@ -138,7 +147,7 @@ def top_authors(scores: DataFrame, k: int) -> DataFrame:
 
 def account_activity(spark: SparkSession, base_dir: str) -> DataFrame:
     """Accounts (user ids, not names) ranked by characters in each sliding 30 s window."""
-    return rank_accounts(msg.window_scores(msg.author_texts(posts(spark, base_dir), "user_id"), "user_id"))
+    return rank_accounts(scores_in_windows(spark, base_dir, "user_id"))
 
 
 def rank_accounts(scores: DataFrame) -> DataFrame:
@@ -148,7 +157,7 @@ def rank_accounts(scores: DataFrame) -> DataFrame:
 
 def tumbling_author_chars(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per 30 s tumbling window and display name: joined length and message count."""
-    scores = msg.window_scores(msg.author_texts(posts(spark, base_dir)), "author", "30 seconds", "30 seconds")
+    scores = scores_in_windows(spark, base_dir, "author", length="30 seconds", slide="30 seconds")
     return scores.select("window_start", "author", "score", "n")
 
 

@@ -8,6 +8,7 @@ starts at multiples of the slide since the epoch.
 from __future__ import annotations
 
 from collections.abc import Iterable
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from troupe.functions.text import code_points, contains_all, contains_any, norma
 from troupe.sources.tables import read_table
 
 STRETCH_LENGTHS = 4  # window lengths whose messages are gathered together
+TASK_ROWS = 1 << 21  # rows of panes, copied to their windows, that a task sums and ranks at most on average
 
 
 def load_keywords(spark: SparkSession, base_dir: str, list_name: str | None = None) -> list[str]:
@@ -85,12 +87,17 @@ def pane_sums(texts: DataFrame, key: str, slide: str = "2 seconds") -> DataFrame
     return panes.select(F.timestamp_micros(F.col("_pane") * F.lit(slide_us)).alias("created_at"), key, "n", "chars")
 
 
-def scores_of_panes(panes: DataFrame, key: str, length: str = "30 seconds", slide: str = "2 seconds") -> DataFrame:
-    """Per window and key, ``n`` and ``score`` from the sums of its panes; a pane may come in several rows."""
+def scores_of_panes(
+    panes: DataFrame, key: str, length: str = "30 seconds", slide: str = "2 seconds", at_most: int = 0
+) -> DataFrame:
+    """Per window and key, ``n`` and ``score`` from the sums of its panes; a pane may come in several rows.
+
+    ``at_most`` bounds the rows of ``panes``, if known; tasks then grow in number with them, not in size.
+    """
     length_us, slide_us = _micros(seconds_of(length)), _micros(seconds_of(slide))
     if length_us % slide_us:
         raise ValueError("window length must be a multiple of the slide")
-    spread = _spread(panes.withColumn("_pane", _pane(slide_us)), length_us, slide_us, [key, "n", "chars"])
+    spread = _spread(panes.withColumn("_pane", _pane(slide_us)), length_us, slide_us, [key, "n", "chars"], at_most)
     windows = spread.groupBy("window_start", key).agg(F.sum("n").alias("n"), F.sum("chars").alias("_chars"))
     return windows.select(
         "window_start", _window_end(length_us), key, "n", (F.col("_chars") + F.col("n") - 1).alias("score"),
@@ -98,17 +105,17 @@ def scores_of_panes(panes: DataFrame, key: str, length: str = "30 seconds", slid
 
 
 def window_scores(
-    texts: DataFrame, key: str, length: str = "30 seconds", slide: str | None = "2 seconds"
+    texts: DataFrame, key: str, length: str = "30 seconds", slide: str | None = "2 seconds", at_most: int = 0
 ) -> DataFrame:
     """Per window and key: ``n`` messages and ``score`` = total chars + n - 1.
 
     The score is the code-point length of the key's window texts joined by single spaces,
     computed without building the string. Messages are first summed into slide-sized panes
     and each pane is then spread over the windows covering it, so each message crosses the
-    shuffle once instead of once per window.
+    shuffle once instead of once per window. ``at_most`` bounds the number of messages, if known.
     """
     slide = slide or length
-    return scores_of_panes(pane_sums(texts, key, slide), key, length, slide)
+    return scores_of_panes(pane_sums(texts, key, slide), key, length, slide, at_most)
 
 
 def _pane(slide_us: int) -> Column:
@@ -117,19 +124,22 @@ def _pane(slide_us: int) -> Column:
     return ((micros - F.pmod(micros, F.lit(slide_us))) / F.lit(slide_us)).cast("long")
 
 
-def _spread(panes: DataFrame, length_us: int, slide_us: int, cols: list[str]) -> DataFrame:
+def _spread(panes: DataFrame, length_us: int, slide_us: int, cols: list[str], at_most: int = 0) -> DataFrame:
     """Copy each pane row to every window covering it, hash-partitioned by window start.
 
     Rows of one window from different panes sit in different partitions, so a map-side
     partial sum would merge nothing; one exchange on ``window_start`` instead serves both
-    the per-window sums and any later ranking within windows.
+    the per-window sums and any later ranking within windows. Adaptive execution would merge its
+    partitions into about one for each core, so many rows (``at_most`` before copying) get a fixed number.
     """
     per_window = length_us // slide_us
     first = F.col("_pane") - F.lit(per_window - 1)
     spread = panes.select(F.explode(F.sequence(first, F.col("_pane"))).alias("_w"), *cols)
-    return spread.select(F.timestamp_micros(F.col("_w") * F.lit(slide_us)).alias("window_start"), *cols).repartition(
-        "window_start"
-    )
+    spread = spread.select(F.timestamp_micros(F.col("_w") * F.lit(slide_us)).alias("window_start"), *cols)
+    tasks = ceil(at_most * per_window / TASK_ROWS)
+    if tasks > panes.sparkSession.sparkContext.defaultParallelism:
+        return spread.repartition(tasks, "window_start")
+    return spread.repartition("window_start")
 
 
 def _window_end(length_us: int) -> Column:
