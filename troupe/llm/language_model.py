@@ -170,8 +170,7 @@ class Network:
 
         The pass is ``share`` of all training, of which ``begun`` lies behind; the rate falls in
         the second half. Every word is predicted once. Lanes end with a text, so their lengths
-        differ; where few are left, the weights change after several windows, so that each change
-        rests on about as many words.
+        differ; where few are left, a window counts as much less as it has fewer words.
         """
         lanes = min(LANES, ceil(len(words) / LANE_WORDS))
         starts = np.cumsum(lengths) - lengths
@@ -181,11 +180,11 @@ class Network:
         first, sizes = first[order], sizes[order]
         running = np.searchsorted(-sizes, -np.arange(sizes[0]), side="left")
         state, past = np.zeros((HIDDEN, len(first)), np.float32), 0
-        room = np.empty((12, HIDDEN, len(first) * (WINDOW + 1)), np.float32)
+        room = np.empty((12, HIDDEN, len(first) * WINDOW), np.float32)
         moments = {k: [np.zeros_like(v), np.zeros_like(v)] for k, v in self.weights.items()}
-        for turn, (start, stop) in enumerate(_spans(running, len(first) * WINDOW), 1):
+        for turn, start in enumerate(range(0, len(running), WINDOW), 1):
             seen, states, targets = [], [], []
-            for t in range(start, stop):
+            for t in range(start, min(start + WINDOW, len(running))):
                 n = running[t]
                 before = words[first[:n] + t - 1] if t else np.full(n, END)
                 state, step = self.step(state[:, :n] * (before != END), before)  # a new text starts afresh
@@ -220,7 +219,7 @@ class Network:
     def _backward(self, steps: list[tuple], slope: np.ndarray, slopes: dict, room: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Adds to the slopes of ``hidden``; returns the input rows that were read, and their slopes.
 
-        ``slope`` has those of the states after all steps; they pass back through a window of steps.
+        ``slope`` has those of the states after all steps, and is added to.
         Work on all steps at once happens in ``room``, since new memory costs more than the work.
         """
         ends = np.cumsum([len(step[0]) for step in steps])
@@ -242,8 +241,7 @@ class Network:
         going_on, hidden, later = word != END, self.weights["hidden"], slope[:, :0]
         for t in range(len(steps) - 1, -1, -1):
             lanes = slice(ends[t] - len(steps[t][0]), ends[t])
-            if (t + 1) % WINDOW:
-                slope[:, lanes][:, : later.shape[1]] += later
+            slope[:, lanes][:, : later.shape[1]] += later
             np.multiply(slope[:, lanes], factors[:, :, lanes], out=through[:, :, lanes])
             later = slope[:, lanes] * update[:, lanes]
             later += hidden @ flat[:, lanes]
