@@ -332,3 +332,20 @@ def test_network_slopes_match_differences():
         held[at] += 1e-5
         assert abs((network.output(states, words)[0].sum() - scores.sum()) / 1e-5 - slope[at]) < 1e-3
         held[at] -= 1e-5
+
+
+@pytest.mark.parametrize("size", [0.3, 60.0])
+def test_network_scores_match_plain_softmax(size):
+    network = language_model.Network(np.arange(40, 0, -1).astype(float))
+    random = np.random.default_rng(5)
+    network.weights = {k: random.standard_normal(v.shape) * size for k, v in network.weights.items()}  # large ones overflow unless shifted
+    states, words, w = random.standard_normal((600, language_model.HIDDEN)), random.integers(0, 45, 600), network.weights
+    found, starts = network.output(states, words)[0], network.class_start
+    for state, word, score in zip(states, words, found, strict=True):
+        own = network.word_class[min(word, network.other)]
+        scores = state @ w["class"] + w["class_bias"]
+        want = scores[own] - np.logaddexp.reduce(scores)
+        if word < network.other:
+            scores = w["word"] @ state + w["word_bias"]
+            want += scores[word] - np.logaddexp.reduce(scores[starts[own] : starts[own + 1]])
+        assert score == pytest.approx(want, abs=1e-6)

@@ -27,8 +27,9 @@ RATE = 0.01
 WARM_UP = 10  # windows until a lesson learns at full rate
 PART_BYTES = 16 << 20  # of texts, scored together
 OUTPUT_ROWS = 1 << 15  # words whose probabilities are taken together
-CLASS_ROWS = 1 << 10  # words whose classes are judged together, so that the scores stay in a processor's cache
+CLASS_ROWS = 1 << 8  # words whose classes are judged together, so that the scores stay in a processor's cache
 SAFE = 60.0  # scores up to here, of either sign, have exponentials that neither overflow nor vanish
+UPDATED = 1 << 15  # weights changed at a time, for the same reason
 BLOCK_ROWS = 1 << 14  # rows of weights averaged together
 END = 0
 END_HASH = np.int64(-1)
@@ -58,18 +59,32 @@ def word_counts(texts: DataFrame) -> DataFrame:
     return texts.select("text").mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("count"))
 
 
-def _chosen(x: np.ndarray, own: np.ndarray, errors: bool) -> np.ndarray:
-    """Log of each row's softmax at place ``own``; ``x`` is overwritten, with the slopes of these logs if ``errors``."""
-    rows = np.arange(len(x))
-    if not -SAFE < x.min() <= x.max() < SAFE:
-        x -= x.max(axis=1, keepdims=True)
-    logs = x[rows, own]
-    np.exp(x, out=x)
-    total = x @ np.ones(x.shape[1], x.dtype)
-    if errors:
-        x *= (-1 / total)[:, None]
-        x[rows, own] += 1
-    return logs - np.log(total)
+def _chosen(given: np.ndarray, weights: np.ndarray, own: np.ndarray, safe: bool, slopes: tuple | None, back: np.ndarray) -> np.ndarray:
+    """Log of the softmax of ``weights @ given`` at place ``own``, for each column of ``given``.
+
+    The last column of ``weights`` has the biases. With ``slopes`` (of weights, of biases), adds to them
+    and to ``back``, which has those of ``given``. The exponentials themselves are never divided by their
+    sums: ``given`` and ``back`` are, since they hold far fewer numbers.
+    """
+    scores = given.T @ weights.T
+    if not safe:
+        scores -= scores.max(axis=1, keepdims=True)
+    flat, at = scores.reshape(-1), np.arange(0, scores.size, len(weights))
+    at += own
+    logs = flat[at]
+    np.exp(scores, out=scores)
+    total = scores @ np.ones(len(weights), scores.dtype)
+    if slopes is not None:
+        flat[at] -= total
+        scale = -1 / total
+        slope = scores.T @ (given * scale).T
+        slopes[0][:] += slope[:, :-1]
+        slopes[1][:] += slope[:, -1]
+        change = (scores @ weights[:, :-1]).T
+        change *= scale
+        back += change
+    logs -= np.log(total)
+    return logs
 
 
 def vocabulary_size(words: int) -> int:
@@ -102,7 +117,7 @@ class Network:
         # Classes of equal sums of root frequencies: frequent words are in small ones.
         reach = np.cumsum(np.sqrt(frequencies[:-1]))
         own = np.unique((reach / reach[-1] * isqrt(self.other)).astype(np.int64), return_inverse=True)[1]
-        self.word_class = np.append(own, own[-1] + 1)
+        self.word_class = np.append(own, own[-1] + 1).astype(np.uint16)  # short numbers are sorted much faster
         self.class_start = np.searchsorted(own, np.arange(own[-1] + 2))
         classes = self.word_class[-1] + 1
         small = lambda *shape: (random.standard_normal(shape) * 0.1).astype(np.float32)
@@ -138,32 +153,25 @@ class Network:
         order = np.argsort(of, kind="stable")  # rows of one class lie together from here on
         words, of = words[order], of[order]
         given = np.ones((HIDDEN + 1, len(states)), states.dtype)  # the last row stands for the biases
-        given[:HIDDEN] = states.T[:, order]
-        by_class, by_word = np.vstack([w["class"], w["class_bias"]]), np.column_stack([w["word"], w["word_bias"]])
-        scores, back = np.empty(len(states), states.dtype), None if slopes is None else np.empty_like(given)
-        room = np.empty((CLASS_ROWS, by_class.shape[1]), states.dtype)
+        np.take(states.T, order, axis=1, out=given[:HIDDEN], mode="clip")
+        by_class, by_word = np.column_stack([w["class"].T, w["class_bias"]]), np.column_stack([w["word"], w["word_bias"]])
+        reach = np.abs(given).max(initial=0)
+        safe_class, safe_word = (reach * (np.abs(x) @ np.ones(HIDDEN + 1, x.dtype)).max() < SAFE for x in (by_class, by_word))
+        scores, back, slope = np.empty(len(states), states.dtype), np.zeros_like(given[:HIDDEN]), None
         for a in range(0, len(states), CLASS_ROWS):
-            rows = slice(a, min(a + CLASS_ROWS, len(states)))
-            error = np.matmul(given[:, rows].T, by_class, out=room[: rows.stop - a])
-            scores[rows] = _chosen(error, of[rows], slopes is not None)
+            rows = slice(a, a + CLASS_ROWS)
             if slopes is not None:
-                slope = given[:, rows] @ error
-                slopes["class"] += slope[:HIDDEN]
-                slopes["class_bias"] += slope[HIDDEN]
-                back[:, rows] = by_class @ error.T
-        cuts = np.searchsorted(of, np.arange(len(self.class_start)))
-        for k in np.flatnonzero(np.diff(cuts)):
-            rows, members = slice(cuts[k], cuts[k + 1]), slice(self.class_start[k], self.class_start[k + 1])
-            error = given[:, rows].T @ by_word[members].T
-            scores[rows] += _chosen(error, words[rows] - members.start, slopes is not None)
+                slope = slopes["class"].T, slopes["class_bias"]
+            scores[rows] = _chosen(given[:, rows], by_class, of[rows], safe_class, slope, back[:, rows])
+        cuts, starts = np.searchsorted(of, np.arange(len(self.class_start))), self.class_start
+        for k in np.flatnonzero((np.diff(cuts) > 0) & (np.diff(starts) > 1)):  # a word alone in its class is certain
+            rows, members = slice(cuts[k], cuts[k + 1]), slice(starts[k], starts[k + 1])
             if slopes is not None:
-                slope = error.T @ given[:, rows].T
-                slopes["word"][members] += slope[:, :HIDDEN]
-                slopes["word_bias"][members] += slope[:, HIDDEN]
-                back[:, rows] += by_word[members].T @ error.T
+                slope = slopes["word"][members], slopes["word_bias"][members]
+            scores[rows] += _chosen(given[:, rows], by_word[members], words[rows] - members.start, safe_word, slope, back[:, rows])
         place = np.empty_like(order)
         place[order] = np.arange(len(order))
-        return scores[place], None if back is None else back[:HIDDEN, place].T
+        return scores[place], None if slopes is None else np.take(back, place, axis=1).T
 
     def train(self, words: np.ndarray, lengths: np.ndarray, begun: float = 0.0, share: float = 1.0) -> None:
         """One pass of truncated backpropagation over whole texts, laid end to end in parallel lanes.
@@ -196,25 +204,27 @@ class Network:
             read_, slopes["input"] = self._backward(seen, back.T, slopes, room[:, :, : len(back)])
             rate = RATE * min(1.0, turn / WARM_UP, 2 * (1 - begun - share * past / len(words))) * len(back) / (len(first) * WINDOW)
             past += len(back)
+            unit = 0.1 / np.sqrt(1 - 0.99**turn).item()  # moments are sums here, and become means by factors
             for k, (mean, square) in moments.items():
-                rows = read_ if k == "input" else slice(None)
-                slope = slopes[k]
-                slope /= len(back)
-                average, spread = mean[rows], square[rows]  # copies for the input rows, else the moments themselves
-                average *= 0.9
-                average += 0.1 * slope
-                slope *= slope
-                slope *= 0.01
-                spread *= 0.99
-                spread += slope
-                if k == "input":
-                    mean[rows], square[rows] = average, spread
-                np.multiply(spread, 1 / (1 - 0.99**turn), out=slope)
-                np.sqrt(slope, out=slope)
-                slope += 1e-8
-                np.divide(average, slope, out=slope)
-                slope *= rate / (1 - 0.9**turn)
-                self.weights[k][rows] += slope
+                size = UPDATED // slopes[k][0].size + 1
+                for at in range(0, len(slopes[k]), size):
+                    slope, rows = slopes[k][at : at + size], slice(at, at + size)
+                    if k == "input":
+                        rows = read_[rows]
+                    slope /= len(back)
+                    average, spread = mean[rows], square[rows]  # copies for the input rows, else the moments themselves
+                    average *= 0.9
+                    average += slope
+                    slope *= slope
+                    spread *= 0.99
+                    spread += slope
+                    if k == "input":
+                        mean[rows], square[rows] = average, spread
+                    np.sqrt(spread, out=slope)
+                    slope += 1e-8 / unit
+                    np.divide(average, slope, out=slope)
+                    slope *= rate * 0.1 / (1 - 0.9**turn) / unit
+                    self.weights[k][rows] += slope
 
     def _backward(self, steps: list[tuple], slope: np.ndarray, slopes: dict, room: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Adds to the slopes of ``hidden``; returns the input rows that were read, and their slopes.
