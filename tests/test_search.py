@@ -36,6 +36,32 @@ def test_concordance_across_chunks(spark, monkeypatch, width, chunk_lines):
     assert len(found) == len(want) and set(found) == want
 
 
+def test_concordance_shuffles_lines_once_and_uncut(spark):
+    found = concordance.concordance(spark, sf_dir("sf0.001"))
+    assert found.collect()
+    plan = found._jdf.queryExecution().executedPlan().toString().partition("Initial Plan")[0]
+    assert plan.count("FileScan") == plan.count("ReusedExchange") == 1
+    assert "regexp_extract_all" not in re.search("REPARTITION_BY_COL.*FileScan", plan, re.DOTALL).group()
+
+
+def test_concordance_of_odd_lines(spark, monkeypatch):
+    monkeypatch.setattr(concordance, "CHUNK_LINES", 4)
+    # Made up for the test: lines without text, book or number, and one line that comes twice.
+    rows = [
+        (1, "a", "One"), (2, "a", None), (3, "a", ""), (5, "a", " \t "), (9, "a", "two\u2003--"), (9, "b", "alone"),
+        (10, "a", "three"), (10, "a", "three"), (17, "a", "four"), (18, None, "lost"), (None, "a", "lost"),
+    ]
+    found = concordance.concordance_of(spark.createDataFrame(rows, "line_id long, book_id string, value string"), 3)
+    assert sorted(map(tuple, found.collect())) == [
+        ("alone", "b", 9, 0, "", ""),
+        ("four", "a", 17, 0, "-- three three", ""),
+        ("one", "a", 1, 0, "", "two -- three"),
+        ("three", "a", 10, 0, "One two --", "three four"),
+        ("three", "a", 10, 0, "two -- three", "four"),
+        ("two", "a", 9, 0, "One", "-- three three"),
+    ]
+
+
 def all_works(spark, base):
     films = {("film", r.work_id): (r.name, r.storyline) for r in read_table(spark, base, "films").collect()}
     return films | {("series", r.work_id): (r.name, None) for r in read_table(spark, base, "series").collect()}

concordance: shuffle the book lines once, before they are cut into tokens

Symptom: concordance shuffled about ten times the size of its input table, in two exchanges over the same lines.
Evidence: over 700,000 lines (22 MB) it wrote 214 MB and read 214 MB: 140 MB of token arrays for the entries and 73 MB of the same lines' first and last tokens for the edges of chunks.
Fix: lines are dealt out as plain text and cut into tokens after the shuffle. The edges of chunks come from the same exchange, and only the first and last lines of a chunk are cut into tokens for them.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 776 -> 762 s, shuffle 2.14 -> 0.42 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.23 GB, longest task 24 -> 15 s, peak JVM execution memory of a task 210 -> 71 MB; at 6 GB of input CPU 4114 -> 3353 s, shuffle 12.87 -> 2.53 GB, spill 0.00 -> 0.00 GB, read 2.74 -> 1.37 GB, longest task 28 -> 11 s, peak JVM execution memory of a task 211 -> 336 MB; with hot keys, at 1 GB of input CPU 869 -> 756 s, shuffle 2.14 -> 0.42 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.23 GB, longest task 28 -> 13 s, peak JVM execution memory of a task 210 -> 71 MB.

@@ -23,11 +23,15 @@ def concordance_of(lines: DataFrame, width: int) -> DataFrame:
     next to it in its chunk, and at the edge of the chunk from the chunks next to it, of which
     only the first and last ``width`` tokens are passed on. So a book of any size is spread
     over many tasks, and one row per chunk follows the order of a whole book.
+
+    Lines are dealt out as they are and cut into tokens afterwards, which take several times the
+    room. The chunks' edges and the entries select the same rows, so one shuffle serves both.
     """
-    tokens = F.regexp_extract_all("value", F.lit(r"(?U)\S+"), 0)
     chunk = F.floor(F.col("line_id") / CHUNK_LINES).alias("_chunk")
-    lines = lines.select("book_id", "line_id", chunk, tokens.alias("_tokens")).where(F.size("_tokens") > 0)
-    lines = lines.withColumns({"_head": F.slice("_tokens", 1, width), "_tail": _last(F.col("_tokens"), width)})
+    written = F.col("value").rlike(r"(?U)\S") & F.col("book_id").isNotNull() & F.col("_chunk").isNotNull()
+    lines = lines.select("book_id", "line_id", chunk, "value").where(written)
+    lines = lines.repartition("book_id", "_chunk").sortWithinPartitions("book_id", "_chunk", "line_id")
+    in_chunk = Window.partitionBy("book_id", "_chunk").orderBy("line_id")
 
     def joined(rows: DataFrame, window: Window) -> DataFrame:
         """Add the ``width`` tokens before and after each row, as far as its window reaches."""
@@ -35,8 +39,18 @@ def concordance_of(lines: DataFrame, width: int) -> DataFrame:
         after = F.flatten(F.collect_list("_head").over(window.rowsBetween(1, width)))
         return rows.withColumns({"_before": _last(before, width), "_after": F.slice(after, 1, width)})
 
-    near = joined(lines, Window.partitionBy("book_id", "_chunk").orderBy("line_id"))
-    edges = near.groupBy("book_id", "_chunk").agg(
+    def in_context(lines: DataFrame) -> DataFrame:
+        """The lines' tokens, with those around each line in its chunk."""
+        tokens = F.regexp_extract_all("value", F.lit(r"(?U)\S+"), 0)
+        rows = lines.select("book_id", "line_id", "_chunk", tokens.alias("_tokens"))
+        rows = rows.withColumns({"_head": F.slice("_tokens", 1, width), "_tail": _last(F.col("_tokens"), width)})
+        return joined(rows, in_chunk)
+
+    near = in_context(lines)
+    # Every line has a token, so the first and last ``width`` lines of a chunk hold its edges.
+    outer = (F.dense_rank().over(in_chunk) <= width) | F.lead("line_id", width).over(in_chunk).isNull()
+    ends = in_context(lines.withColumn("_outer", outer).where("_outer"))
+    edges = ends.groupBy("book_id", "_chunk").agg(
         F.min_by(F.slice(F.concat("_head", "_after"), 1, width), "line_id").alias("_head"),
         F.max_by(_last(F.concat("_before", "_tail"), width), "line_id").alias("_tail"),
     )
