@@ -115,6 +115,22 @@ def test_more_messages_are_ranked_by_more_tasks(spark, tmp_path, monkeypatch):
     assert found.rdd.getNumPartitions() == 60 and sorted(found.collect()) == want
 
 
+@pytest.mark.parametrize("key", ["author", "user_id"])
+def test_scores_do_not_depend_on_how_windows_are_dealt_out(spark, monkeypatch, key):
+    # Made up for the test: times on both sides of 1970 and far off, repeated messages, missing names, ids and texts.
+    posts = spark.range(600).selectExpr(
+        "id div 2 AS msg_id", "timestamp_millis((id div 2) * 1700 - 200000 + if(id % 50 = 0, 90000000000000, 0)) AS created_at",
+        "timestamp_seconds(id) AS received_at", "named_struct('id', nullif(id % 5, 3), 'name', nullif(char(97 + id % 4), 'b')) AS user",
+        "nullif(repeat('x', int(id % 7)), 'xx') AS text",
+    )
+    texts = messages.author_texts(posts, key)
+    want = sorted(messages.window_scores(texts, key).collect(), key=str)
+    for task_rows in (messages.TASK_ROWS, 1_000):
+        monkeypatch.setattr(messages, "TASK_ROWS", task_rows)
+        found = messages.window_scores(texts, key, at_most=600)
+        assert sorted(found.drop("_place").collect(), key=str) == want
+
+
 def test_tags_mentions_and_words(spark):
     base = sf_dir("sf0.01")
     rows = _posts(base)

@@ -7,6 +7,7 @@ import pytest
 from tests.conftest import sf_dir
 from troupe.cli import RESULTS
 from troupe.plans import catalog, feed, quality
+from troupe.streaming import messages
 
 # Jobs whose plans legitimately hold Python (a per-task summary) or Spark ML stages.
 PYTHON_IN_TASKS = {"approx_heavy_words"}
@@ -57,6 +58,14 @@ def test_window_ranking_reuses_the_window_exchange(spark):
     assert plan.count("Exchange hashpartitioning") == 2
 
 
+@pytest.mark.parametrize("query", [feed.author_activity])
+def test_messages_are_copied_to_their_windows_after_the_shuffle(spark, monkeypatch, query):
+    for task_rows in (messages.TASK_ROWS, 100):
+        monkeypatch.setattr(messages, "TASK_ROWS", task_rows)
+        plan = _plan(query(spark, sf_dir("sf0.001")))
+        assert plan.count("Exchange ") == 2 and "Generate explode" in plan.partition("Exchange ")[0]
+
+
 @pytest.mark.parametrize("query", [quality.performers_without_credits, catalog.people_in_both_catalogs])
 def test_one_sided_joins_reduce_the_looked_up_side(spark, query):
     """A performer in a tenth of all casts reaches the join as one row."""

author_activity: copy messages to their windows after the shuffle

Symptom: author_activity shuffled several times the size of its input, since every sum of a 2-second pane crossed the network once for each of the 15 windows that hold it.
Evidence: over 1.17 million posts (0.08 GB) it wrote and read 300 MB, 273 MB of it copies: 1.02 million sums became 15.3 million rows before the exchange.
Fix: the sums are dealt out by stretches of 15 windows, so each crosses the exchange at most twice, and are copied to their windows behind it. The same partitions serve the sums and the ranking. Stretches go to tasks in turn, and characters and messages travel as one number where only the score is needed. The other scores of authors in sliding windows share this step; streams keep theirs.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 886 -> 948 s, shuffle 4.12 -> 0.87 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 0.64 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 906 -> 671 MB; at 6 GB of input CPU 4610 -> 4753 s, shuffle 25.44 -> 5.20 GB, spill 22.40 -> 0.00 GB, read 3.89 -> 3.89 GB, longest task 50 -> 23 s, peak JVM execution memory of a task 3087 -> 1275 MB; with hot keys, at 1 GB of input CPU 985 -> 816 s, shuffle 4.12 -> 0.87 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 0.64 GB, longest task 16 -> 10 s, peak JVM execution memory of a task 906 -> 671 MB.

@@ -131,7 +131,7 @@ def author_activity(spark: SparkSession, base_dir: str, keywords: tuple[str, ...
 
 
 def rank_authors(scores: DataFrame) -> DataFrame:
-    ranked = ranking.rank_within(scores, "window_start", desc=["score"], asc=["author"])
+    ranked = ranking.rank_within(scores, msg.window_groups(scores), desc=["score"], asc=["author"])
     return ranked.select("window_start", "window_end", "author", "score", "rank")
 
 
@@ -141,7 +141,7 @@ def window_top_authors(spark: SparkSession, base_dir: str, k: int = 10) -> DataF
 
 
 def top_authors(scores: DataFrame, k: int) -> DataFrame:
-    top = ranking.top_k_per_group(scores, "window_start", k, desc=["score"], asc=["author"])
+    top = ranking.top_k_per_group(scores, msg.window_groups(scores), k, desc=["score"], asc=["author"])
     return top.select("window_start", "rank", "author", "score")
 
 

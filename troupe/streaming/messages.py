@@ -93,15 +93,21 @@ def scores_of_panes(
     """Per window and key, ``n`` and ``score`` from the sums of its panes; a pane may come in several rows.
 
     ``at_most`` bounds the rows of ``panes``, if known; tasks then grow in number with them, not in size.
+    The column ``_place`` is then added if windows of authors overlap: it tells which of them share a task.
     """
     length_us, slide_us = _micros(seconds_of(length)), _micros(seconds_of(slide))
     if length_us % slide_us:
         raise ValueError("window length must be a multiple of the slide")
-    spread = _spread(panes.withColumn("_pane", _pane(slide_us)), length_us, slide_us, [key, "n", "chars"], at_most)
-    windows = spread.groupBy("window_start", key).agg(F.sum("n").alias("n"), F.sum("chars").alias("_chars"))
-    return windows.select(
-        "window_start", _window_end(length_us), key, "n", (F.col("_chars") + F.col("n") - 1).alias("score"),
-    )
+    sizes = panes.select(_pane(slide_us).alias("_pane"), key, "n", (F.col("chars") + F.col("n")).alias("_size"))
+    spread = (_deal if at_most and length_us > slide_us and key == "author" else _spread)(sizes, length_us, slide_us, [key, "n", "_size"], at_most)
+    groups = window_groups(spread)
+    windows = spread.groupBy(*groups, key).agg(F.sum("n").alias("n"), F.sum("_size").alias("_size"))
+    return windows.select(*groups, _window_end(length_us), key, "n", (F.col("_size") - 1).alias("score"))
+
+
+def window_groups(scores: DataFrame) -> list[str]:
+    """The columns to group scores by, so that a ranking within windows needs no other shuffle."""
+    return [c for c in ("_place", "window_start") if c in scores.columns]
 
 
 def window_scores(
@@ -142,6 +148,29 @@ def _spread(panes: DataFrame, length_us: int, slide_us: int, cols: list[str], at
     return spread.repartition("window_start")
 
 
+def _deal(panes: DataFrame, length_us: int, slide_us: int, cols: list[str], at_most: int) -> DataFrame:
+    """As ``_spread``, but rows cross the exchange before they are copied to their windows.
+
+    It deals out stretches of as many windows as cover a pane, so a row crosses it at most twice.
+    Stretches go in turn to a number of tasks set by ``at_most``; those that fit one task are left
+    to adaptive execution. Sums and rankings need no other exchange if they group by ``_place`` too.
+    """
+    per_window = length_us // slide_us
+    pane, stretch = F.col("_pane"), F.col("_stretch")
+    first = pane - F.lit(per_window - 1)
+    stretches = F.sequence(F.floor(first / per_window), F.floor(pane / per_window))
+    dealt = panes.select(F.explode(stretches).alias("_stretch"), "_pane", *cols)
+    tasks = ceil(at_most * per_window / TASK_ROWS)
+    if tasks > 1:
+        tasks = max(tasks, panes.sparkSession.sparkContext.defaultParallelism)
+        dealt = dealt.withColumn("_place", F.pmod(stretch, F.lit(tasks)).cast("int")).repartitionById(tasks, "_place")
+    else:
+        dealt = dealt.withColumn("_place", stretch).repartition("_place")
+    covering = F.sequence(F.greatest(first, stretch * per_window), F.least(pane, stretch * per_window + (per_window - 1)))
+    spread = dealt.select("_place", F.explode(covering).alias("_w"), *cols)
+    return spread.select("_place", F.timestamp_micros(F.col("_w") * F.lit(slide_us)).alias("window_start"), *cols)
+
+
 def _window_end(length_us: int) -> Column:
     return F.timestamp_micros(F.unix_micros("window_start") + F.lit(length_us)).alias("window_end")
 
