@@ -58,7 +58,7 @@ def test_window_ranking_reuses_the_window_exchange(spark):
     assert plan.count("Exchange hashpartitioning") == 2
 
 
-@pytest.mark.parametrize("query", [feed.author_activity])
+@pytest.mark.parametrize("query", [feed.author_activity, feed.account_activity])
 def test_messages_are_copied_to_their_windows_after_the_shuffle(spark, monkeypatch, query):
     for task_rows in (messages.TASK_ROWS, 100):
         monkeypatch.setattr(messages, "TASK_ROWS", task_rows)

@@ -151,7 +151,7 @@ def account_activity(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def rank_accounts(scores: DataFrame) -> DataFrame:
-    ranked = ranking.rank_within(scores, "window_start", desc=["score"], asc=["user_id"])
+    ranked = ranking.rank_within(scores, msg.window_groups(scores), desc=["score"], asc=["user_id"])
     return ranked.select("window_start", "user_id", "score", "rank")
 
 

@@ -93,13 +93,13 @@ def scores_of_panes(
     """Per window and key, ``n`` and ``score`` from the sums of its panes; a pane may come in several rows.
 
     ``at_most`` bounds the rows of ``panes``, if known; tasks then grow in number with them, not in size.
-    The column ``_place`` is then added if windows of authors overlap: it tells which of them share a task.
+    The column ``_place`` is then added if windows overlap: it tells which of them share a task.
     """
     length_us, slide_us = _micros(seconds_of(length)), _micros(seconds_of(slide))
     if length_us % slide_us:
         raise ValueError("window length must be a multiple of the slide")
     sizes = panes.select(_pane(slide_us).alias("_pane"), key, "n", (F.col("chars") + F.col("n")).alias("_size"))
-    spread = (_deal if at_most and length_us > slide_us and key == "author" else _spread)(sizes, length_us, slide_us, [key, "n", "_size"], at_most)
+    spread = (_deal if at_most and length_us > slide_us else _spread)(sizes, length_us, slide_us, [key, "n", "_size"], at_most)
     groups = window_groups(spread)
     windows = spread.groupBy(*groups, key).agg(F.sum("n").alias("n"), F.sum("_size").alias("_size"))
     return windows.select(*groups, _window_end(length_us), key, "n", (F.col("_size") - 1).alias("score"))
