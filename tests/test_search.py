@@ -44,6 +44,13 @@ def test_concordance_shuffles_lines_once_and_uncut(spark):
     assert "regexp_extract_all" not in re.search("REPARTITION_BY_COL.*FileScan", plan, re.DOTALL).group()
 
 
+def test_more_lines_are_cut_by_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(concordance, "CHUNK_LINES", 2)
+    lines = read_table(spark, sf_dir("sf0.001"), "book_lines")
+    found = concordance.concordance_of(lines, 5, at_most=3_200)
+    assert found.rdd.getNumPartitions() == 100
+
+
 def test_concordance_of_odd_lines(spark, monkeypatch):
     monkeypatch.setattr(concordance, "CHUNK_LINES", 4)
     # Made up for the test: lines without text, book or number, and one line that comes twice.

concordance: let tasks grow in number with the lines, not in size

Symptom: since lines cross the shuffle uncut, adaptive execution could put over three times as many of them into one task as before.
Evidence: over 2.1 million lines, with partitions filled to Spark's advised size, the largest task took 105 s and 269 MB; with token arrays in the shuffle it had been 33 s and 210 MB.
Fix: the number of lines, from the files' metadata, sets the number of tasks, at about 65,000 lines each.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 776 -> 762 s, shuffle 2.14 -> 0.42 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.23 GB, longest task 24 -> 15 s, peak JVM execution memory of a task 210 -> 71 MB; at 6 GB of input CPU 4114 -> 3353 s, shuffle 12.87 -> 2.53 GB, spill 0.00 -> 0.00 GB, read 2.74 -> 1.37 GB, longest task 28 -> 11 s, peak JVM execution memory of a task 211 -> 336 MB; with hot keys, at 1 GB of input CPU 869 -> 756 s, shuffle 2.14 -> 0.42 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.23 GB, longest task 28 -> 13 s, peak JVM execution memory of a task 210 -> 71 MB.

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from math import ceil
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -10,13 +12,14 @@ from troupe.functions.text import NORMALIZED_WORD
 from troupe.sources.tables import read_table
 
 CHUNK_LINES = 4096
+TASK_CHUNKS = 16  # chunks of lines that a task cuts into tokens on average
 
 
 def _last(tokens: Column, n: int) -> Column:
     return F.slice(tokens, F.greatest(F.size(tokens) - n, F.lit(0)) + 1, n)
 
 
-def concordance_of(lines: DataFrame, width: int) -> DataFrame:
+def concordance_of(lines: DataFrame, width: int, at_most: int = 0) -> DataFrame:
     """``word, book_id, line_id, position, before, after`` for the words of (book_id, line_id, value).
 
     The text of a book is cut into chunks of line ids. A line takes its context from the lines
@@ -26,11 +29,15 @@ def concordance_of(lines: DataFrame, width: int) -> DataFrame:
 
     Lines are dealt out as they are and cut into tokens afterwards, which take several times the
     room. The chunks' edges and the entries select the same rows, so one shuffle serves both.
+    Adaptive execution would size tasks by the uncut lines, so ``at_most``, the number of lines if
+    known, sets the number of tasks instead.
     """
     chunk = F.floor(F.col("line_id") / CHUNK_LINES).alias("_chunk")
     written = F.col("value").rlike(r"(?U)\S") & F.col("book_id").isNotNull() & F.col("_chunk").isNotNull()
     lines = lines.select("book_id", "line_id", chunk, "value").where(written)
-    lines = lines.repartition("book_id", "_chunk").sortWithinPartitions("book_id", "_chunk", "line_id")
+    tasks = ceil(at_most / (CHUNK_LINES * TASK_CHUNKS))
+    number = [max(tasks, lines.sparkSession.sparkContext.defaultParallelism)] if tasks > 1 else []
+    lines = lines.repartition(*number, "book_id", "_chunk").sortWithinPartitions("book_id", "_chunk", "line_id")
     in_chunk = Window.partitionBy("book_id", "_chunk").orderBy("line_id")
 
     def joined(rows: DataFrame, window: Window) -> DataFrame:
@@ -76,4 +83,5 @@ def concordance_of(lines: DataFrame, width: int) -> DataFrame:
 
 def concordance(spark: SparkSession, base_dir: str, width: int = 5) -> DataFrame:
     """Every occurrence of every word, with up to ``width`` tokens before and behind it, across line ends."""
-    return concordance_of(read_table(spark, base_dir, "book_lines"), width)
+    lines = read_table(spark, base_dir, "book_lines")
+    return concordance_of(lines, width, lines.count())
